@@ -1,8 +1,9 @@
 """Text cleanup expressions.
 
 Raw extracts carry padding (tabs, non-breaking spaces), empty strings and spreadsheet
-style missing-value tokens. ``trim`` only removes ASCII spaces, so stripping uses an
-explicit Unicode white-space class that Java regular expressions accept.
+style missing-value tokens. Plain ``trim`` only removes ASCII spaces, so stripping passes
+the full set of Unicode white-space characters to ``trim(BOTH ... FROM ...)``: a single
+native string operation, far cheaper than a regular expression in every column.
 
 Each ``*_sql`` function takes SQL expression text and returns SQL expression text; the
 plain functions take a column name and return a ``Column``.
@@ -26,12 +27,17 @@ UNICODE_SPACE = (
 # Values that mean "no value" in the extracts, compared after stripping white space.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
 
+# The same characters one by one, as stripped from both ends of a value.
+SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+_SPACE_LITERAL = "'" + "".join(f"\\u{ord(c):04x}" for c in SPACE_CHARS) + "'"
+
 EDGE_SPACE = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
 INNER_SPACE = f"{UNICODE_SPACE}+"
 
 
 def strip_sql(e: str) -> str:
-    return f"regexp_replace(CAST({e} AS STRING), {literal(EDGE_SPACE)}, '')"
+    return f"trim(BOTH {_SPACE_LITERAL} FROM CAST({e} AS STRING))"
 
 
 def is_missing_sql(e: str) -> str:

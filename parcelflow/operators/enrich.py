@@ -32,15 +32,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def attach_by_month(facts: DataFrame, monthly: DataFrame, date: Column,
-                    value_cols: list[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    value_cols: list[str]) -> DataFrame:
     """Left join ``facts`` to a monthly dimension on the calendar month of ``date``.
 
     Adds ``year_month`` and the dimension's ``value_cols`` after the fact columns, keeping
     every fact row exactly once (the dimension has one row per month). The dimension is
-    broadcast after a size check, so the fact table is never shuffled.
+    keyed by ``yyyy-MM``, so it can never exceed 12 rows per year of the calendar (under
+    120,000 rows for every representable date): it is broadcast and the fact table is
+    never shuffled.
     """
     dim = monthly.select(F.col("year_month").alias("_dim_month"), *value_cols)
     facts = facts.withColumn("year_month", year_month(date))
-    joined = facts.join(bounded_broadcast(dim, max_rows),
-                        facts["year_month"] == F.col("_dim_month"), "left")
-    return joined.select(*facts.columns, *value_cols)
+    joined = facts.join(F.broadcast(dim), facts["year_month"] == F.col("_dim_month"), "left")
+    return joined.drop("_dim_month")

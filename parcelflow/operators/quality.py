@@ -4,9 +4,10 @@ A rule is data: an output flag name, the columns it needs, a function that build
 predicate as a Spark ``Column``, and the constant it takes when a needed column is
 absent. Flags are never null: a comparison with a null counts as false.
 
-A predicate receives a resolver ``ref(name)`` that returns the table column or, for a
-flag built by an earlier rule, that flag's expression. All flags are then added in one
-projection, so the plan is analysed once however many rules there are.
+A predicate is SQL expression text built by a function of a resolver ``ref(name)``,
+which returns the quoted column or, for a flag of an earlier rule, that flag's
+expression. All flags are added in one projection, so the plan is analysed once however
+many rules there are.
 """
 
 from __future__ import annotations
@@ -25,44 +26,49 @@ from parcelflow.functions.sql import ident, in_list
 class Rule:
     flag: str
     needs: tuple[str, ...]
-    predicate: Callable[[Callable[[str], Column]], Column]
+    predicate: Callable[[Callable[[str], str]], str]
     absent: bool = False
     removes_row: bool = False
 
 
-def rule_columns(rules: Sequence[Rule], columns: Sequence[str]) -> dict[str, Column]:
-    """The never-null flag expression of each rule, in rule order.
+def rule_sql(rules: Sequence[Rule], columns: Sequence[str]) -> dict[str, str]:
+    """The never-null flag expression (SQL text) of each rule, in rule order.
 
     A rule whose input column is absent takes its constant. Rules may refer to flags of
     earlier rules; those references resolve to the earlier expressions.
     """
-    built: dict[str, Column] = {}
+    built: dict[str, str] = {}
 
-    def ref(name: str) -> Column:
-        return built[name] if name in built else F.col(name)
+    def ref(name: str) -> str:
+        return f"({built[name]})" if name in built else ident(name)
 
     for rule in rules:
         if any(c not in columns and c not in built for c in rule.needs):
-            built[rule.flag] = F.lit(rule.absent)
+            built[rule.flag] = "true" if rule.absent else "false"
         else:
-            built[rule.flag] = F.coalesce(rule.predicate(ref), F.lit(False))
+            built[rule.flag] = f"coalesce({rule.predicate(ref)}, false)"
     return built
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add one boolean column per rule, all in a single projection."""
-    return df.withColumns(rule_columns(rules, df.columns))
+    flags = rule_sql(rules, df.columns)
+    return df.selectExpr("*", *[f"{sql} AS {ident(name)}" for name, sql in flags.items()])
 
 
-def any_flag(flags: Sequence[str], ref: Callable[[str], Column] = F.col) -> Column:
-    """True when any of the named boolean columns (or resolved flags) is true."""
-    return reduce(lambda a, b: a | b, [ref(f) for f in flags], F.lit(False))
+def any_flag_sql(flags: Sequence[str], ref: Callable[[str], str] = ident) -> str:
+    """SQL text: true when any of the named flags is true."""
+    return "(" + " OR ".join(ref(f) for f in flags) + ")" if flags else "false"
+
+
+def any_flag(flags: Sequence[str]) -> Column:
+    """True when any of the named boolean columns is true."""
+    return F.expr(any_flag_sql(flags))
 
 
 def flag_counts(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """One aggregate row: ``rows`` and one count per flag, in a single pass."""
-    return df.agg(F.count(F.lit(1)).alias("rows"),
-                  *[F.count_if(F.col(f)).alias(f) for f in flags])
+    return df.selectExpr("count(1) AS rows", *[f"count_if({ident(f)}) AS {ident(f)}" for f in flags])
 
 
 def unpivot_counts(counts: DataFrame, names: Sequence[str], name_col: str,

@@ -45,4 +45,5 @@ def apply_declared_types(df: DataFrame, type_of: Callable[[str], str],
     the scan and whatever follows into one whole-stage-codegen stage.
     """
     keep = set(keep)
-    return df.select(*[F.col(c) if c in keep else typed_column(c, type_of(c)) for c in df.columns])
+    return df.selectExpr(*[ident(c) if c in keep else f"{typed_sql(c, type_of(c))} AS {ident(c)}"
+                           for c in df.columns])

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from parcelflow.functions import parse_date
 from parcelflow.functions.dates import parse_date_sql
 from parcelflow.functions.sql import ident
-from parcelflow.functions.text import EDGE_SPACE, fill_category_sql, full_name_sql, is_missing_sql
+from parcelflow.functions.text import fill_category_sql, full_name_sql, is_missing_sql, strip_sql
 from parcelflow.operators.enrich import attach_by_month
-from parcelflow.operators.quality import Rule, any_flag, apply_rules
+from parcelflow.operators.quality import Rule, any_flag, any_flag_sql, apply_rules
 from parcelflow.operators.typing import apply_declared_types, typed_sql
 from parcelflow.plans import schema
 from parcelflow.plans.rates import monthly_rates
@@ -53,17 +53,18 @@ def coordinate_rules(lat: str = "Latitude", lon: str = "Longitude") -> list[Rule
     """The five coordinate checks; all take their defaults when either column is absent."""
     both = (lat, lon)
 
-    def inside(c):
-        return c(lat).between(*CA_LAT) & c(lon).between(*CA_LON)
+    def outside(c):
+        return (f"NOT ({c(lat)} BETWEEN {CA_LAT[0]} AND {CA_LAT[1]} "
+                f"AND {c(lon)} BETWEEN {CA_LON[0]} AND {CA_LON[1]})")
 
     return [
-        Rule("missing_coordinates_flag", both, lambda c: c(lat).isNull() | c(lon).isNull(), True),
-        Rule("zero_coordinates_flag", both, lambda c: (c(lat) == 0) | (c(lon) == 0)),
-        Rule("longitude_positive_flag", both, lambda c: c(lon) > 0),
+        Rule("missing_coordinates_flag", both, lambda c: f"{c(lat)} IS NULL OR {c(lon)} IS NULL", True),
+        Rule("zero_coordinates_flag", both, lambda c: f"{c(lat)} = 0 OR {c(lon)} = 0"),
+        Rule("longitude_positive_flag", both, lambda c: f"{c(lon)} > 0"),
         Rule("implausible_ca_coordinates_flag", both,
-             lambda c: c(lat).isNotNull() & c(lon).isNotNull() & ~inside(c)),
+             lambda c: f"{c(lat)} IS NOT NULL AND {c(lon)} IS NOT NULL AND {outside(c)}"),
         Rule("invalid_coordinates_flag", COORDINATE_FLAGS[:4],
-             lambda c: any_flag(COORDINATE_FLAGS[:4], c)),
+             lambda c: any_flag_sql(COORDINATE_FLAGS[:4], c)),
     ]
 
 
@@ -74,9 +75,7 @@ def status_rule(columns: list[str]) -> Rule:
     """
     col = "StandardStatus" if "StandardStatus" in columns else "MlsStatus"
     return Rule("sold_status_not_closed_flag", (col,),
-                lambda c: F.coalesce(
-                    ~F.lower(F.regexp_replace(c(col).cast("string"), EDGE_SPACE, "")).isin("closed", "sold"),
-                    F.lit(True)),
+                lambda c: f"coalesce(NOT lower({strip_sql(c(col))}) IN ('closed', 'sold'), true)",
                 False, True)
 
 
@@ -86,26 +85,26 @@ def sale_rules(columns: list[str]) -> list[Rule]:
                 "purchase_before_listing_flag")
     return [
         Rule("invalid_close_price_flag", ("ClosePrice",),
-             lambda c: c("ClosePrice").isNull() | (c("ClosePrice") <= 0), True, True),
+             lambda c: f"{c('ClosePrice')} IS NULL OR {c('ClosePrice')} <= 0", True, True),
         Rule("invalid_living_area_flag", ("LivingArea",),
-             lambda c: c("LivingArea").isNull() | (c("LivingArea") <= 0), True, True),
+             lambda c: f"{c('LivingArea')} IS NULL OR {c('LivingArea')} <= 0", True, True),
         Rule("invalid_days_on_market_flag", ("DaysOnMarket",),
-             lambda c: c("DaysOnMarket").isNull() | (c("DaysOnMarket") < 0), True, True),
-        Rule("invalid_bedrooms_flag", ("BedroomsTotal",), lambda c: c("BedroomsTotal") < 0,
+             lambda c: f"{c('DaysOnMarket')} IS NULL OR {c('DaysOnMarket')} < 0", True, True),
+        Rule("invalid_bedrooms_flag", ("BedroomsTotal",), lambda c: f"{c('BedroomsTotal')} < 0",
              False, True),
         Rule("invalid_bathrooms_flag", ("BathroomsTotalInteger",),
-             lambda c: c("BathroomsTotalInteger") < 0, False, True),
-        Rule("missing_close_date_flag", ("CloseDate",), lambda c: c("CloseDate").isNull(),
+             lambda c: f"{c('BathroomsTotalInteger')} < 0", False, True),
+        Rule("missing_close_date_flag", ("CloseDate",), lambda c: f"{c('CloseDate')} IS NULL",
              True, True),
         Rule("missing_listing_contract_date_flag", ("ListingContractDate",),
-             lambda c: c("ListingContractDate").isNull(), True, True),
+             lambda c: f"{c('ListingContractDate')} IS NULL", True, True),
         Rule("listing_after_close_flag", ("ListingContractDate", "CloseDate"),
-             lambda c: c("ListingContractDate") > c("CloseDate")),
+             lambda c: f"{c('ListingContractDate')} > {c('CloseDate')}"),
         Rule("purchase_after_close_flag", ("PurchaseContractDate", "CloseDate"),
-             lambda c: c("PurchaseContractDate") > c("CloseDate")),
+             lambda c: f"{c('PurchaseContractDate')} > {c('CloseDate')}"),
         Rule("purchase_before_listing_flag", ("PurchaseContractDate", "ListingContractDate"),
-             lambda c: c("PurchaseContractDate") < c("ListingContractDate")),
-        Rule("negative_timeline_flag", timeline, lambda c: any_flag(timeline, c), False, True),
+             lambda c: f"{c('PurchaseContractDate')} < {c('ListingContractDate')}"),
+        Rule("negative_timeline_flag", timeline, lambda c: any_flag_sql(timeline, c), False, True),
         *coordinate_rules(),
         status_rule(columns),
     ]
@@ -156,21 +155,21 @@ def flag_enriched(enriched: DataFrame) -> DataFrame:
     select = []
     for c in cols:
         if c in ("year_month", "rate_30yr_fixed") or c in schema.KEEP_COLUMNS:
-            select.append(F.col(c))
+            select.append(ident(c))
             continue
         typed = typed_sql(c, schema.declared_type(c))
         if c in categories:
             typed = fill_category_sql(typed)
         elif c == "ListAgentFullName" and {"ListAgentFirstName", "ListAgentLastName"} <= set(cols):
             typed = _full_name("ListAgentFirstName", "ListAgentLastName")
-        select.append(F.expr(typed).alias(c))
+        select.append(f"{typed} AS {ident(c)}")
     for d, flag in zip(schema.DATE_COLUMNS, PARSE_FLAGS):
         if d in cols:
             raw = ident(d)
-            select.append(F.expr(f"NOT {is_missing_sql(raw)} AND ({parse_date_sql(raw)}) IS NULL").alias(flag))
+            select.append(f"NOT {is_missing_sql(raw)} AND ({parse_date_sql(raw)}) IS NULL AS {flag}")
     if {"BuyerAgentFirstName", "BuyerAgentLastName"} <= set(cols):
-        select.append(F.expr(_full_name("BuyerAgentFirstName", "BuyerAgentLastName")).alias("BuyerAgentFullName"))
-    projected = enriched.select(*select)
+        select.append(f"{_full_name('BuyerAgentFirstName', 'BuyerAgentLastName')} AS BuyerAgentFullName")
+    projected = enriched.selectExpr(*select)
     return apply_rules(projected, sale_rules(projected.columns))
 
 
