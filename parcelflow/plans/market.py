@@ -17,8 +17,13 @@ from parcelflow.functions.text import fill_category_sql, strip_sql
 from parcelflow.plans.listings import residential_new_listings
 from parcelflow.plans.sold import analysis_ready_sales, flagged_sales, geo_valid_rows
 
-PRICE = F.col("ClosePrice")
-PPSF = F.col("ClosePrice") / F.col("LivingArea")
+def price() -> F.Column:
+    return F.col("ClosePrice")
+
+
+def ppsf() -> F.Column:
+    """Price per square foot."""
+    return F.col("ClosePrice") / F.col("LivingArea")
 
 
 def median(c) -> F.Column:
@@ -41,8 +46,8 @@ def monthly_market_summary(spark: SparkSession, root: str) -> DataFrame:
     to_list = F.when(F.col("ListPrice") > 0, F.col("ClosePrice") / F.col("ListPrice"))
     return s.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("sales"),
-        median(PRICE).alias("median_close_price"),
-        median(PPSF).alias("median_price_per_sqft"),
+        median(price()).alias("median_close_price"),
+        median(ppsf()).alias("median_price_per_sqft"),
         F.avg("DaysOnMarket").alias("mean_days_on_market"),
         median(to_list).alias("median_sale_to_list"),
         F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
@@ -51,7 +56,7 @@ def monthly_market_summary(spark: SparkSession, root: str) -> DataFrame:
 def affordability_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly payment on 80% of the median price over 30 years at the month's rate."""
     s = res_sales(spark, root)
-    m = s.groupBy("year_month").agg(median(PRICE).alias("median_close_price"),
+    m = s.groupBy("year_month").agg(median(price()).alias("median_close_price"),
                                     F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
     i = F.col("rate_30yr_fixed") / 1200
     loan = 0.8 * F.col("median_close_price")
@@ -65,8 +70,8 @@ def county_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     r = s.rollup("CountyOrParish", "year_month").agg(
         F.grouping_id().alias("_g"),
         F.count(F.lit(1)).alias("sales"),
-        F.sum(PRICE).alias("volume"),
-        median(PRICE).alias("median_close_price"))
+        F.sum(price()).alias("volume"),
+        median(price()).alias("median_close_price"))
     level = F.when(F.col("_g") == 0, "county_month").when(F.col("_g") == 1, "county").otherwise("all")
     return r.select(level.alias("level"), "CountyOrParish", "year_month", "sales", "volume",
                     "median_close_price")
@@ -75,7 +80,7 @@ def county_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
 def median_price_yoy_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Monthly median price per county against the same month a year earlier."""
     s = res_sales(spark, root)
-    m = s.groupBy("CountyOrParish", "year_month").agg(median(PRICE).alias("median_close_price"))
+    m = s.groupBy("CountyOrParish", "year_month").agg(median(price()).alias("median_close_price"))
     prior = m.select("CountyOrParish",
                      F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 12),
                                    "yyyy-MM").alias("year_month"),
@@ -96,7 +101,7 @@ def rolling_3m_median_by_city(spark: SparkSession, root: str) -> DataFrame:
     spread = s.select("city", "ClosePrice", F.explode(F.array(
         *[F.date_format(F.add_months(start, k), "yyyy-MM") for k in range(3)])).alias("window_month"))
     windows = spread.groupBy("city", "window_month").agg(
-        F.count(F.lit(1)).alias("sales_3m"), median(PRICE).alias("median_3m"))
+        F.count(F.lit(1)).alias("sales_3m"), median(price()).alias("median_3m"))
     active = s.select("city", F.col("year_month").alias("window_month")).distinct()
     return windows.join(active, ["city", "window_month"], "left_semi").select(
         "city", F.col("window_month").alias("year_month"), "sales_3m", "median_3m")
@@ -107,8 +112,8 @@ def city_price_per_sqft(spark: SparkSession, root: str) -> DataFrame:
     s = res_sales(spark, root).where(F.col("LivingArea") > 0)
     return s.groupBy(F.upper(F.col("City")).alias("city")).agg(
         F.count(F.lit(1)).alias("sales"),
-        F.percentile(PPSF, 0.25).alias("p25"), median(PPSF).alias("median"),
-        F.percentile(PPSF, 0.75).alias("p75"))
+        F.percentile(ppsf(), 0.25).alias("p25"), median(ppsf()).alias("median"),
+        F.percentile(ppsf(), 0.75).alias("p75"))
 
 
 def postal_code_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -117,14 +122,14 @@ def postal_code_summary(spark: SparkSession, root: str) -> DataFrame:
     first5 = F.substring(F.expr(strip_sql(ident("PostalCode"))), 1, 5)
     postal5 = F.when(first5.rlike(r"^[0-9]{5}$"), first5).otherwise(F.lit("Unknown"))
     return s.groupBy(postal5.alias("postal5")).agg(
-        F.count(F.lit(1)).alias("sales"), median(PRICE).alias("median_close_price"),
-        median(F.when(F.col("LivingArea") > 0, PPSF)).alias("median_price_per_sqft"))
+        F.count(F.lit(1)).alias("sales"), median(price()).alias("median_close_price"),
+        median(F.when(F.col("LivingArea") > 0, ppsf())).alias("median_price_per_sqft"))
 
 
 def office_market_share(spark: SparkSession, root: str) -> DataFrame:
     """Each listing office's share of residential sales and volume, ranked by volume."""
     s = res_sales(spark, root)
-    per = s.groupBy("ListOfficeName").agg(F.count(F.lit(1)).alias("sales"), F.sum(PRICE).alias("volume"))
+    per = s.groupBy("ListOfficeName").agg(F.count(F.lit(1)).alias("sales"), F.sum(price()).alias("volume"))
     # The window runs over one row per office, not over sales.
     everything = Window.partitionBy()
     return per.select(
@@ -138,7 +143,7 @@ def top_list_agents_by_county(spark: SparkSession, root: str, top: int = 10) ->
     """Top listing agents by closed residential volume per county (ties share a rank)."""
     s = res_sales(spark, root)
     per = s.groupBy("CountyOrParish", F.col("ListAgentFullName").alias("agent")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum(PRICE).alias("volume"))
+        F.count(F.lit(1)).alias("sales"), F.sum(price()).alias("volume"))
     rank = F.rank().over(Window.partitionBy("CountyOrParish").orderBy(F.desc("volume")))
     return per.withColumn("rank", rank).where(F.col("rank") <= top)
 
@@ -156,7 +161,7 @@ def price_band_histogram(spark: SparkSession, root: str, width: float = 250_000,
                          top: float = 5_000_000) -> DataFrame:
     """Residential sales per county in fixed price bands, the last band open-ended."""
     s = res_sales(spark, root)
-    band = F.least(F.floor(PRICE / width) * width, F.lit(top)).cast("double")
+    band = F.least(F.floor(price() / width) * width, F.lit(top)).cast("double")
     return s.groupBy("CountyOrParish", band.alias("band_low")).agg(F.count(F.lit(1)).alias("sales"))
 
 
@@ -166,14 +171,14 @@ def geo_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     cell_lat = F.floor(F.col("Latitude") * 10) / 10
     cell_lon = F.floor(F.col("Longitude") * 10) / 10
     return s.groupBy(cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon")).agg(
-        F.count(F.lit(1)).alias("sales"), median(PRICE).alias("median_close_price"))
+        F.count(F.lit(1)).alias("sales"), median(price()).alias("median_close_price"))
 
 
 def office_cobroke_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Residential sales and volume per (listing office, buyer office) pair."""
     s = res_sales(spark, root)
     return s.groupBy("ListOfficeName", "BuyerOfficeName").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum(PRICE).alias("volume")).withColumn(
+        F.count(F.lit(1)).alias("sales"), F.sum(price()).alias("volume")).withColumn(
         "in_house", F.col("ListOfficeName") == F.col("BuyerOfficeName"))
 
 
@@ -181,8 +186,8 @@ def lease_rent_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rents of closed residential leases per city and bedroom count."""
     s = analysis_ready_sales(spark, root).where(F.col("PropertyType") == "ResidentialLease")
     return s.groupBy(F.upper(F.col("City")).alias("city"), F.col("BedroomsTotal").alias("bedrooms")).agg(
-        F.count(F.lit(1)).alias("leases"), median(PRICE).alias("median_rent"),
-        median(F.when(F.col("LivingArea") > 0, PPSF)).alias("median_rent_per_sqft"))
+        F.count(F.lit(1)).alias("leases"), median(price()).alias("median_rent"),
+        median(F.when(F.col("LivingArea") > 0, ppsf())).alias("median_rent_per_sqft"))
 
 
 # Divisors that turn an association fee of each frequency into a monthly fee.
@@ -203,7 +208,7 @@ def monthly_hoa_by_city(spark: SparkSession, root: str) -> DataFrame:
 def approx_price_quantiles_by_county(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile prices per county (bounded-memory sketch)."""
     s = res_sales(spark, root)
-    q = F.percentile_approx(PRICE, [0.1, 0.5, 0.9], accuracy)
+    q = F.percentile_approx(price(), [0.1, 0.5, 0.9], accuracy)
     return s.groupBy("CountyOrParish").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "CountyOrParish", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p90"))
@@ -233,7 +238,7 @@ def price_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     and property subtype. Group quartiles are a small aggregate joined back on the group
     key; adaptive execution broadcasts it when its measured size allows."""
     s = res_sales(spark, root).where(F.col("LivingArea") > 0).select(
-        "source_file", "ListingKey", "CountyOrParish", "PropertySubType", PPSF.alias("ppsf"))
+        "source_file", "ListingKey", "CountyOrParish", "PropertySubType", ppsf().alias("ppsf"))
     q = s.groupBy("CountyOrParish", "PropertySubType").agg(
         F.percentile("ppsf", 0.25).alias("q1"), F.percentile("ppsf", 0.75).alias("q3"))
     j = s.join(q, ["CountyOrParish", "PropertySubType"])
