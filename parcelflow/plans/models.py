@@ -183,12 +183,15 @@ def listing_features(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("BedroomsTotal", F.lit(0.0)).alias("bedrooms"),
         F.coalesce("BathroomsTotalInteger", F.lit(0.0)).alias("bathrooms"),
         F.coalesce(F.col("ListPrice") / F.col("OriginalListPrice"), F.lit(1.0)).alias("price_ratio"),
+        F.log1p(F.greatest(F.coalesce("DaysOnMarket", F.lit(0.0)), F.lit(0.0))).alias("ln_days_on_market"),
         (F.col("PropertyType") == "Residential").cast("double").alias("residential"),
         F.coalesce(F.month("ListingContractDate"), F.lit(0)).cast("double").alias("list_month"))
     return f
 
 
-FEATURES = ("ln_price", "ln_area", "bedrooms", "bathrooms", "price_ratio", "residential", "list_month")
+# Listing facts known while a listing is active; closing fields would leak the outcome.
+FEATURES = ("ln_price", "ln_area", "bedrooms", "bathrooms", "price_ratio", "ln_days_on_market",
+            "residential", "list_month")
 
 
 def fit_close_model(train: DataFrame):

@@ -20,8 +20,23 @@ EXTRACT_COLUMNS = ("feed", "extract_month", "page_id", "ListingKey", "MlsStatus"
                    "ClosePrice", "ListPrice", "ListingContractDate")
 
 
+def bind_output(spark: SparkSession, out_root: str, checkpoint: str) -> None:
+    """Tie ``out_root`` to one checkpoint: batch folders are named by batch id, so a second
+    query with its own checkpoint would overwrite them. Raise when that is attempted."""
+    marker = f"{out_root}/_checkpoint"
+    try:
+        bound = [r[0] for r in spark.read.text(marker).collect()]
+    except Exception:
+        bound = []
+    if bound and bound[0] != checkpoint:
+        raise ValueError(f"{out_root} is written by the stream checkpointed at {bound[0]}")
+    if not bound:
+        spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+
+
 def start(spark: SparkSession, landing: str, checkpoint: str, out_root: str,
           files_per_trigger: int = 4, available_now: bool = True):
+    bind_output(spark, out_root, checkpoint)
     schema = spark.read.parquet(landing).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing))
