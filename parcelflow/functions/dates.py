@@ -19,18 +19,23 @@ ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
+# An ISO date, optionally followed by T and a time; group 1 is the date part.
+ISO_DATE_OR_DATETIME = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+)
 
 
-def parse_date_sql(e: str) -> str:
-    s = strip_sql(e)
-    return (f"CASE WHEN {s} RLIKE {literal(ISO_DATE)} THEN try_to_date({s}, 'yyyy-MM-dd') "
-            f"WHEN {s} RLIKE {literal(US_DATE)} THEN try_to_date({s}, 'M/d/yyyy') "
-            f"WHEN {s} RLIKE {literal(ISO_DATETIME)} THEN try_to_date(substr({s}, 1, 10), 'yyyy-MM-dd') END")
+def parse_date_sql(e: str, stripped: bool = False) -> str:
+    """The ISO shapes share one pattern whose date part is parsed; ``M/d/yyyy`` is the
+    other. A value that matches neither extracts as empty text, which parses as null."""
+    s = e if stripped else strip_sql(e)
+    return (f"coalesce(try_to_date(regexp_extract({s}, {literal(ISO_DATE_OR_DATETIME)}, 1), 'yyyy-MM-dd'), "
+            f"try_to_date(regexp_extract({s}, {literal(US_DATE)}, 0), 'M/d/yyyy'))")
 
 
 def parse_iso_date_sql(e: str) -> str:
-    s = strip_sql(e)
-    return f"CASE WHEN {s} RLIKE {literal(ISO_DATE)} THEN try_to_date({s}, 'yyyy-MM-dd') END"
+    return f"try_to_date(regexp_extract({strip_sql(e)}, {literal(ISO_DATE)}, 0), 'yyyy-MM-dd')"
 
 
 def parse_date(name: str) -> Column:

@@ -9,8 +9,8 @@ from parcelflow.functions.sql import ident
 from parcelflow.functions.text import strip_sql
 
 
-def parse_yes_no_sql(e: str) -> str:
-    s = f"lower({strip_sql(e)})"
+def parse_yes_no_sql(e: str, stripped: bool = False) -> str:
+    s = f"lower({e if stripped else strip_sql(e)})"
     return f"CASE WHEN {s} = 'true' THEN true WHEN {s} = 'false' THEN false END"
 
 

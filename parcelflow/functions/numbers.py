@@ -18,14 +18,15 @@ from parcelflow.functions.text import strip_sql
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_number_sql(e: str) -> str:
-    s = strip_sql(e)
-    v = f"CASE WHEN {s} RLIKE {literal(PLAIN_DECIMAL)} THEN try_cast({s} AS DOUBLE) END"
-    # NaN and infinities fail the comparison, so only finite values survive.
-    return f"CASE WHEN abs({v}) < double('Infinity') THEN {v} END"
+def parse_number_sql(e: str, stripped: bool = False) -> str:
+    """The input is referenced once: the whole-value match of the decimal pattern (empty
+    when it does not match) is cast, and the two infinities are turned into null."""
+    s = e if stripped else strip_sql(e)
+    v = f"try_cast(regexp_extract({s}, {literal(PLAIN_DECIMAL)}, 0) AS DOUBLE)"
+    return f"nullif(nullif({v}, double('Infinity')), double('-Infinity'))"
 
 
-def parse_money_sql(e: str) -> str:
+def parse_money_sql(e: str, stripped: bool = False) -> str:
     return parse_number_sql(f"translate(CAST({e} AS STRING), '$,', '')")
 
 

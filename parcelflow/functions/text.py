@@ -37,23 +37,33 @@ INNER_SPACE = f"{UNICODE_SPACE}+"
 
 
 def strip_sql(e: str) -> str:
+    """Strip Unicode white space from both ends; ``e`` is evaluated once."""
     return f"trim(BOTH {_SPACE_LITERAL} FROM CAST({e} AS STRING))"
 
 
-def is_missing_sql(e: str) -> str:
-    s = strip_sql(e)
-    return f"coalesce({s} = '' OR {s} IN ({in_list(MISSING_TOKENS)}), true)"
+def is_missing_sql(e: str, stripped: bool = False) -> str:
+    """Null, empty or a missing-value token after stripping. ``stripped``: ``e`` is already
+    stripped (parsers below take the same flag)."""
+    s = e if stripped else strip_sql(e)
+    return f"coalesce({s} IN ('', {in_list(MISSING_TOKENS)}), true)"
 
 
-def null_if_missing_sql(e: str) -> str:
-    return f"CASE WHEN NOT {is_missing_sql(e)} THEN CAST({e} AS STRING) END"
+def null_if_missing_sql(e: str, stripped_value: str | None = None) -> str:
+    """``e`` unchanged unless missing; ``stripped_value`` may give its stripped form."""
+    missing = is_missing_sql(stripped_value, True) if stripped_value else is_missing_sql(e)
+    return f"CASE WHEN NOT {missing} THEN CAST({e} AS STRING) END"
 
 
-def fill_category_sql(e: str, label: str = "Unknown") -> str:
-    s = strip_sql(e)
+def fill_category_sql(e: str, label: str = "Unknown", stripped: bool = False) -> str:
+    s = e if stripped else strip_sql(e)
     return f"CASE WHEN coalesce({s}, '') = '' THEN {literal(label)} ELSE {s} END"
 
 
+def fill_missing_sql(s: str, label: str = "Unknown") -> str:
+    """A stripped raw value with missing values (tokens included) replaced by ``label``."""
+    return f"CASE WHEN {is_missing_sql(s, True)} THEN {literal(label)} ELSE {s} END"
+
+
 def full_name_sql(first: str, last: str, label: str = "Unknown") -> str:
     return f"concat_ws(' ', {fill_category_sql(first, label)}, {fill_category_sql(last, label)})"
 

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions import is_missing_text
-from parcelflow.operators.quality import unpivot_counts
+from parcelflow.functions.sql import ident
+from parcelflow.functions.text import is_missing_sql
+from parcelflow.operators.quality import counted, unpivot_counts
 
 PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 PERCENTILE_LABELS = ("1%", "5%", "25%", "50%", "75%", "95%", "99%")
@@ -43,10 +45,11 @@ def missing_report(df: DataFrame, columns: Sequence[str] | None = None,
     ``threshold``. By default a value is missing when it is null, blank or a
     missing-value token."""
     columns = list(columns if columns is not None else df.columns)
-    missing = missing or is_missing_text
-    counts = df.agg(F.count(F.lit(1)).alias("rows"),
-                    *[F.count_if(missing(c)).alias(c) for c in columns])
-    report = unpivot_counts(counts, columns, "column", "missing_count", "missing_pct")
+    if missing is None:
+        report = counted(df, columns, lambda c: is_missing_sql(ident(c)), "column", "missing_count", "missing_pct")
+    else:
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(missing(c)).alias(c) for c in columns])
+        report = unpivot_counts(counts, columns, "column", "missing_count", "missing_pct")
     return (report.withColumn("flag_gt_90pct_missing",
                               F.coalesce(F.col("missing_pct") > F.lit(threshold), F.lit(False)))
             .orderBy("position").drop("position"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators.quality import flag_report, geo_report
+from parcelflow.functions.sql import ident
+from parcelflow.operators.quality import counted, flag_report, geo_report
 from parcelflow.plans import schema
 from parcelflow.plans.sold import (
     ANALYSIS_READY_COLUMNS,
@@ -20,7 +21,7 @@ from parcelflow.plans.sold import (
     REMOVAL_FLAGS,
     all_flag_names,
     analysis_ready_rows,
-    flagged_sales,
+    flagged_table,
     geo_valid_rows,
     removed,
 )
@@ -38,20 +39,13 @@ def dropped_columns(flagged: DataFrame, protected=schema.PROTECTED_COLUMNS,
     columns come first in table order, then listed ones in list order.
     """
     cols = flagged.columns
-    counts = flagged.agg(F.count(F.lit(1)).alias("rows"),
-                         *[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)])
     listed_pos = {c: i for i, c in enumerate(listed)}
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"),
-                 F.col(f"m{i}").alias("missing"),
-                 F.lit(c not in protected and not c.endswith("_flag")).alias("may_be_sparse"),
-                 F.lit(listed_pos.get(c)).cast("int").alias("listed_position"))
-        for i, c in enumerate(cols)
-    ])
-    pct = F.try_divide(F.col("missing"), F.col("rows").cast("double"))
-    report = (counts.select("rows", F.inline(entries))
-              .withColumn("missing_pct", pct)
-              .withColumn("sparse", F.col("may_be_sparse") & F.coalesce(F.col("missing_pct") > threshold, F.lit(False)))
+    nulls = counted(flagged, cols, lambda c: f"{ident(c)} IS NULL", "column", "missing", "missing_pct")
+    may_be_sparse = F.col("column").isin([c for c in cols if c not in protected and not c.endswith("_flag")])
+    listed_position = F.element_at(F.create_map(*[x for c, i in listed_pos.items() for x in (F.lit(c), F.lit(i))]),
+                                   F.col("column"))
+    report = (nulls.withColumn("listed_position", listed_position)
+              .withColumn("sparse", may_be_sparse & F.coalesce(F.col("missing_pct") > threshold, F.lit(False)))
               .where(F.col("sparse") | F.col("listed_position").isNotNull()))
     return (report
             .withColumn("reason", F.when(F.col("sparse"), F.lit(schema.SPARSE_REASON))
@@ -98,7 +92,7 @@ def clean_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     Returns the one-row summary of row and column counts.
     """
     flagged_path = f"{out_dir}/flagged"
-    flagged_sales(spark, root).write.mode("overwrite").parquet(flagged_path)
+    flagged_table(spark, root).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     flags = all_flag_names(flagged.columns)
 
@@ -153,46 +147,46 @@ def clean_sold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_quality_flags(spark: SparkSession, root: str) -> DataFrame:
-    flagged = flagged_sales(spark, root)
+    flagged = flagged_table(spark, root)
     return flagged.select("source_file", "ListingKey", "ListAgentFullName", "BuyerAgentFullName",
                           *all_flag_names(flagged.columns))
 
 
 def sold_analysis_ready(spark: SparkSession, root: str) -> DataFrame:
-    return analysis_ready_rows(flagged_sales(spark, root)).select(*ANALYSIS_READY_COLUMNS)
+    return analysis_ready_rows(flagged_table(spark, root)).select(*ANALYSIS_READY_COLUMNS)
 
 
 def sold_geo_valid(spark: SparkSession, root: str) -> DataFrame:
-    return geo_valid_rows(flagged_sales(spark, root)).select(*GEO_VALID_COLUMNS)
+    return geo_valid_rows(flagged_table(spark, root)).select(*GEO_VALID_COLUMNS)
 
 
 def sold_flag_report(spark: SparkSession, root: str) -> DataFrame:
-    flagged = flagged_sales(spark, root)
+    flagged = flagged_table(spark, root)
     return flag_report(flagged, all_flag_names(flagged.columns))
 
 
 def sold_geo_report(spark: SparkSession, root: str) -> DataFrame:
-    return geo_report(flagged_sales(spark, root), list(COORDINATE_FLAGS))
+    return geo_report(flagged_table(spark, root), list(COORDINATE_FLAGS))
 
 
 def dropped_columns_report(spark: SparkSession, root: str) -> DataFrame:
-    return dropped_columns(flagged_sales(spark, root))
+    return dropped_columns(flagged_table(spark, root))
 
 
 def cleaned_types(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the analysis-ready table with their Spark SQL types after cleaning."""
-    flagged = flagged_sales(spark, root)
+    flagged = flagged_table(spark, root)
     dropped = [r["column"] for r in dropped_columns(flagged).collect()]
     return cleaned_type_report(spark, flagged, dropped)
 
 
 def removed_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_rows(flagged_sales(spark, root))
+    return quarantine_rows(flagged_table(spark, root))
 
 
 def flag_rates_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Each flag's count per monthly sold file, zero counts included."""
-    flagged = flagged_sales(spark, root)
+    flagged = flagged_table(spark, root)
     flags = all_flag_names(flagged.columns)
     per_file = flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f) for f in flags])
@@ -204,7 +198,7 @@ def flag_rates_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_by_office(spark: SparkSession, root: str) -> DataFrame:
     """Rows, removed rows and rows without usable coordinates per listing office."""
-    flagged = flagged_sales(spark, root)
+    flagged = flagged_table(spark, root)
     out = flagged.groupBy("ListOfficeName").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(removed(flagged)).alias("removed"),

@@ -225,17 +225,26 @@ def late_sales_restatement(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest record per key
 
-def sold_latest(spark: SparkSession, root: str) -> DataFrame:
+def sold_latest(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """One typed sold row per listing: latest file month, then largest close price
-    (nulls last); ``copies`` counts the key's input rows."""
-    typed = type_sold(tables.sold_extracts(spark, root))
+    (nulls last); ``copies`` counts the key's input rows. ``columns`` limits the typed
+    payload to what the caller needs (all columns by default)."""
+    raw = tables.sold_extracts(spark, root)
+    if columns is not None:
+        keep = ["ListingKey", "source_file", "ClosePrice", *[c for c in columns if c not in
+                                                             ("ListingKey", "source_file", "ClosePrice")]]
+        raw = raw.select(*keep)
+    typed = type_sold(raw)
     order = [file_month("source_file"), F.col("ClosePrice").isNotNull(), F.col("ClosePrice")]
     return latest_per_key(typed, "ListingKey", order)
 
 
+LATEST_COLUMNS = ["source_file", "CloseDate", "ClosePrice", "PropertyType", "City", "ListOfficeName"]
+
+
 def sold_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
-    return sold_latest(spark, root).select("ListingKey", "source_file", "copies", "CloseDate",
-                                           "ClosePrice", "PropertyType", "City", "ListOfficeName")
+    return sold_latest(spark, root, LATEST_COLUMNS).select(
+        "ListingKey", "source_file", "copies", "CloseDate", "ClosePrice", "PropertyType", "City", "ListOfficeName")
 
 
 # ---------------------------------------------------------------- current sold table

@@ -91,14 +91,21 @@ def listing_status_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
 
 
-def current_listings(listed: DataFrame) -> DataFrame:
-    """One typed row per listing from its latest file month, with ``copies``."""
-    typed = type_listings(listed).withColumn("MlsStatus", F.expr(strip_sql(ident("MlsStatus"))))
+def current_listings(listed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per listing from its latest file month, with ``copies``.
+
+    ``columns`` limits the typed payload to what the caller needs (all by default)."""
+    if columns is not None:
+        listed = listed.select("ListingKey", "source_file", *[c for c in columns if c not in ("ListingKey", "source_file")])
+    typed = type_listings(listed)
+    if "MlsStatus" in typed.columns:
+        typed = typed.withColumn("MlsStatus", F.expr(strip_sql(ident("MlsStatus"))))
     return latest_per_key(typed, "ListingKey", [file_month("source_file")])
 
 
 def listing_current_status(spark: SparkSession, root: str) -> DataFrame:
-    return current_listings(tables.listing_extracts(spark, root)).select(
+    return current_listings(tables.listing_extracts(spark, root),
+                            ["MlsStatus", "ListingContractDate", "ListPrice"]).select(
         "ListingKey", "source_file", "MlsStatus", "ListingContractDate", "ListPrice", "copies")
 
 
@@ -106,9 +113,9 @@ def listing_to_sale(spark: SparkSession, root: str) -> DataFrame:
     """Each listing followed to its sale: sold or not, close date, days to close and the
     sale-to-list price ratio. Both sides hold one row per key, so this is a plain
     shuffle join on the key with no skew."""
-    listings = current_listings(tables.listing_extracts(spark, root)).select(
+    listings = current_listings(tables.listing_extracts(spark, root), ["ListingContractDate", "ListPrice"]).select(
         "ListingKey", "ListingContractDate", F.col("ListPrice").alias("_list_price"))
-    sales = sold_latest(spark, root).select(
+    sales = sold_latest(spark, root, ["CloseDate", "ClosePrice"]).select(
         "ListingKey", F.lit(True).alias("_sold"), F.col("CloseDate").alias("close_date"),
         F.col("ClosePrice").alias("_close_price"))
     m = listings.join(sales, "ListingKey", "left")
@@ -134,7 +141,8 @@ def listing_conversion_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
     """How often and how deeply current listings cut their price, per listing month."""
-    cur = current_listings(tables.listing_extracts(spark, root))
+    cur = current_listings(tables.listing_extracts(spark, root),
+                           ["ListingContractDate", "ListPrice", "OriginalListPrice"])
     cur = cur.withColumn("listed_month", year_month("ListingContractDate")).where(
         F.col("listed_month").isNotNull())
     reduced = (F.col("ListPrice") < F.col("OriginalListPrice"))
@@ -149,6 +157,8 @@ def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
 
 def residential_new_listings(spark: SparkSession, root: str) -> DataFrame:
     """Current residential listings with their filled county and listing month."""
-    cur = current_listings(tables.listing_extracts(spark, root)).where(F.col("PropertyType") == "Residential")
+    cur = current_listings(tables.listing_extracts(spark, root),
+                           ["PropertyType", "CountyOrParish", "ListingContractDate"]).where(
+        F.col("PropertyType") == "Residential")
     return cur.select(F.expr(fill_category_sql(ident("CountyOrParish"))).alias("CountyOrParish"),
                       year_month("ListingContractDate").alias("month"))

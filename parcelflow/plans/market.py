@@ -15,7 +15,7 @@ from parcelflow.functions import year_month
 from parcelflow.functions.sql import ident
 from parcelflow.functions.text import fill_category_sql, strip_sql
 from parcelflow.plans.listings import residential_new_listings
-from parcelflow.plans.sold import analysis_ready_sales, flagged_sales, geo_valid_rows
+from parcelflow.plans.sold import analysis_ready_sales, flagged_table, geo_valid_rows
 
 def price() -> F.Column:
     return F.col("ClosePrice")
@@ -167,7 +167,7 @@ def price_band_histogram(spark: SparkSession, root: str, width: float = 250_000,
 
 def geo_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     """Residential map-ready sales and median price per tenth-degree cell."""
-    s = residential(geo_valid_rows(flagged_sales(spark, root)))
+    s = residential(geo_valid_rows(flagged_table(spark, root)))
     cell_lat = F.floor(F.col("Latitude") * 10) / 10
     cell_lon = F.floor(F.col("Longitude") * 10) / 10
     return s.groupBy(cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon")).agg(

@@ -17,7 +17,7 @@ from parcelflow.functions.text import INNER_SPACE, strip_sql
 from parcelflow.operators.dedup import latest_per_key
 from parcelflow.operators.stats import connected_components, r_squared, solve_normal_equations
 from parcelflow.plans.market import res_sales
-from parcelflow.plans.sold import flagged_sales, geo_valid_rows
+from parcelflow.plans.sold import flagged_table, geo_valid_rows
 from parcelflow.sources import tables
 
 PLACEHOLDER_ADDRESSES = ("UNDISCLOSED ADDRESS",)
@@ -157,7 +157,7 @@ def geo_clusters(spark: SparkSession, root: str, k: int = 12, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    s = geo_valid_rows(flagged_sales(spark, root)).select("source_file", "ListingKey", "Latitude", "Longitude")
+    s = geo_valid_rows(flagged_table(spark, root)).select("source_file", "ListingKey", "Latitude", "Longitude")
     points = VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol="features").transform(s)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
     return model.transform(points).select("source_file", "ListingKey", "Latitude", "Longitude",

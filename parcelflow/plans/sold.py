@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from parcelflow.functions import parse_date
 from parcelflow.functions.dates import parse_date_sql
 from parcelflow.functions.sql import ident
-from parcelflow.functions.text import fill_category_sql, full_name_sql, is_missing_sql, strip_sql
+from parcelflow.functions.text import fill_missing_sql, is_missing_sql, strip_sql
 from parcelflow.operators.enrich import attach_by_month
+from parcelflow.operators.materialize import materialized
 from parcelflow.operators.quality import Rule, any_flag, any_flag_sql, apply_rules
-from parcelflow.operators.typing import apply_declared_types, typed_sql
+from parcelflow.operators.typing import apply_declared_types, stripped_name, typed_from_stripped_sql, with_stripped
 from parcelflow.plans import schema
 from parcelflow.plans.rates import monthly_rates
 from parcelflow.sources import tables
@@ -152,37 +153,46 @@ def flag_enriched(enriched: DataFrame) -> DataFrame:
     and the 17 rule flags. Two projections over the scan; no shuffle."""
     cols = enriched.columns
     categories = set(schema.CATEGORY_COLUMNS)
+    parsed = [c for c in cols if c not in ("year_month", "rate_30yr_fixed") and c not in schema.KEEP_COLUMNS]
+    staged = with_stripped(enriched, {c: schema.declared_type(c) for c in parsed})
+
+    def s(c: str) -> str:
+        return ident(stripped_name(c))
+
+    def name_of(first: str, last: str) -> str:
+        return f"concat_ws(' ', {fill_missing_sql(s(first))}, {fill_missing_sql(s(last))})"
+
     select = []
     for c in cols:
-        if c in ("year_month", "rate_30yr_fixed") or c in schema.KEEP_COLUMNS:
+        if c not in parsed:
             select.append(ident(c))
-            continue
-        typed = typed_sql(c, schema.declared_type(c))
-        if c in categories:
-            typed = fill_category_sql(typed)
+        elif c in categories:
+            select.append(f"{fill_missing_sql(s(c))} AS {ident(c)}")
         elif c == "ListAgentFullName" and {"ListAgentFirstName", "ListAgentLastName"} <= set(cols):
-            typed = _full_name("ListAgentFirstName", "ListAgentLastName")
-        select.append(f"{typed} AS {ident(c)}")
+            select.append(f"{name_of('ListAgentFirstName', 'ListAgentLastName')} AS {ident(c)}")
+        else:
+            select.append(f"{typed_from_stripped_sql(c, schema.declared_type(c))} AS {ident(c)}")
     for d, flag in zip(schema.DATE_COLUMNS, PARSE_FLAGS):
         if d in cols:
-            raw = ident(d)
-            select.append(f"NOT {is_missing_sql(raw)} AND ({parse_date_sql(raw)}) IS NULL AS {flag}")
+            select.append(f"NOT {is_missing_sql(s(d), True)} AND ({parse_date_sql(s(d), stripped=True)}) IS NULL AS {flag}")
     if {"BuyerAgentFirstName", "BuyerAgentLastName"} <= set(cols):
-        select.append(f"{_full_name('BuyerAgentFirstName', 'BuyerAgentLastName')} AS BuyerAgentFullName")
-    projected = enriched.selectExpr(*select)
+        select.append(f"{name_of('BuyerAgentFirstName', 'BuyerAgentLastName')} AS BuyerAgentFullName")
+    projected = staged.selectExpr(*select)
     return apply_rules(projected, sale_rules(projected.columns))
 
 
-def _full_name(first: str, last: str) -> str:
-    return full_name_sql(typed_sql(first, "string"), typed_sql(last, "string"))
-
-
 def flagged_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Every sold row, enriched, typed, filled and flagged."""
+    """Every sold row, enriched, typed, filled and flagged (computed, not stored)."""
     return flag_enriched(enrich_with_rates(tables.sold_extracts(spark, root),
                                            tables.rate_observations(spark, root)))
 
 
+def flagged_table(spark: SparkSession, root: str) -> DataFrame:
+    """The flagged sales as a written table, rebuilt only when a source file changes."""
+    sources = [tables.table_path(root, tables.SOLD), tables.table_path(root, tables.RATES)]
+    return materialized(spark, "flagged_sales", sources, lambda: flagged_sales(spark, root))
+
+
 def removed(df: DataFrame) -> F.Column:
     """True for rows that cleaning removes (any of the nine removal flags)."""
     return any_flag([f for f in REMOVAL_FLAGS if f in df.columns])
@@ -216,8 +226,8 @@ GEO_VALID_COLUMNS = (
 
 
 def analysis_ready_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Analysis-ready sales, all flagged columns available (callers project what they need)."""
-    return analysis_ready_rows(flagged_sales(spark, root))
+    """Analysis-ready sales from the written flagged table, all its columns available."""
+    return analysis_ready_rows(flagged_table(spark, root))
 
 
 def residential_sales(spark: SparkSession, root: str) -> DataFrame:

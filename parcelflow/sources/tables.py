@@ -10,9 +10,28 @@ PAGES = "api_pages"
 RATES = "rate_observations"
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    A table stored as a few large row groups scans as fewer tasks than the session can
+    run at once, leaving all typing work to one core. Only then are its rows spread
+    round-robin over the available cores; a large table, whose scan already yields at
+    least that many splits, is never reshuffled.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` to the default parallelism only when its scan has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def sold_extracts(spark: SparkSession, root: str) -> DataFrame:
