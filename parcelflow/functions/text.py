@@ -91,3 +91,8 @@ def fill_category(name: str, label: str = "Unknown") -> Column:
 def full_name(first: str, last: str, label: str = "Unknown") -> Column:
     """Join filled first and last names with one space, e.g. ``Unknown Lee``."""
     return F.expr(full_name_sql(ident(first), ident(last), label))
+
+
+def in_set_ignore_case(name: str, values) -> Column:
+    """True when the stripped, lower-cased value is one of ``values`` (given in lower case)."""
+    return F.expr(f"lower({strip_sql(ident(name))}) IN ({in_list(values)})")
