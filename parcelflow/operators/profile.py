@@ -15,6 +15,7 @@ from parcelflow.functions import is_missing_text
 from parcelflow.functions.sql import ident
 from parcelflow.functions.text import is_missing_sql
 from parcelflow.operators.quality import counted, unpivot_counts
+from parcelflow.operators.quantiles import aggregate_with_percentiles
 
 PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 PERCENTILE_LABELS = ("1%", "5%", "25%", "50%", "75%", "95%", "99%")
@@ -61,14 +62,13 @@ def numeric_summary(df: DataFrame, values: dict[str, Column],
     """One row per statistic (count, mean, std, min, percentiles, max), one double column
     per measure. Percentiles are exact with linear interpolation; std is the sample one."""
     names = list(values)
-    aggs = []
+    aggs, specs = [], {}
     for i, name in enumerate(names):
         v = values[name]
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"),
-                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 F.max(v).alias(f"hi{i}"),
-                 F.percentile(v, F.array(*[F.lit(p) for p in percentiles])).alias(f"p{i}")]
-    agg = df.agg(*aggs)
+                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        specs.update({f"p{i}_{k}": (v, p) for k, p in enumerate(percentiles)})
+    agg = aggregate_with_percentiles(df, [], aggs, specs)
     stats = ["count", "mean", "std", "min", *labels, "max"]
 
     def stat_value(stat: str, i: int) -> Column:
@@ -82,7 +82,7 @@ def numeric_summary(df: DataFrame, values: dict[str, Column],
             return F.col(f"lo{i}")
         if stat == "max":
             return F.col(f"hi{i}")
-        return F.col(f"p{i}")[list(labels).index(stat)]
+        return F.col(f"p{i}_{list(labels).index(stat)}")
 
     rows = F.array(*[
         F.struct(F.lit(k).alias("position"), F.lit(stat).alias("statistic"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parcelflow.plans import duckdb_text as d
+from parcelflow.plans.schema import declared_type
 
 _FILE_MONTH = "regexp_extract(source_file, '([0-9]{6})', 1)"
 
@@ -124,3 +125,96 @@ SELECT p.feed, p.window_start, count(DISTINCT p.page_no) AS pages, count(*) AS f
        coalesce((SELECT sum(n) FROM f WHERE f.feed = p.feed AND f.window_start = p.window_start), 0)::BIGINT AS records,
        (SELECT count(*) FROM closes c WHERE c.feed = p.feed AND c.window_start = p.window_start) > 0 AS complete
 FROM p GROUP BY p.feed, p.window_start"""
+
+
+# Column lists of the landed extracts, in table order (the missing-value reports follow it).
+SOLD_COLUMNS = (
+    "source_file", "ListingKey", "ListingId", "ListingKeyNumeric", "MlsStatus", "PropertyType",
+    "PropertySubType", "CloseDate", "ClosePrice", "ListPrice", "OriginalListPrice",
+    "PurchaseContractDate", "ListingContractDate", "ContractStatusChangeDate", "DaysOnMarket",
+    "LivingArea", "BuildingAreaTotal", "AboveGradeFinishedArea", "TaxAnnualAmount", "TaxYear",
+    "CoveredSpaces", "FireplacesTotal", "BusinessType", "ElementarySchoolDistrict",
+    "MiddleOrJuniorSchoolDistrict", "BelowGradeFinishedArea", "LotSizeAcres", "LotSizeSquareFeet",
+    "LotSizeArea", "LotSizeDimensions", "BedroomsTotal", "MainLevelBedrooms", "BathroomsTotalInteger",
+    "YearBuilt", "Stories", "Levels", "ParkingTotal", "GarageSpaces", "Flooring", "ViewYN",
+    "WaterfrontYN", "BasementYN", "PoolPrivateYN", "AttachedGarageYN", "FireplaceYN",
+    "NewConstructionYN", "UnparsedAddress", "StreetNumberNumeric", "City", "CountyOrParish",
+    "StateOrProvince", "PostalCode", "MLSAreaMajor", "SubdivisionName", "Latitude", "Longitude",
+    "ElementarySchool", "MiddleOrJuniorSchool", "HighSchool", "HighSchoolDistrict", "AssociationFee",
+    "AssociationFeeFrequency", "BuilderName", "ListAgentFirstName", "ListAgentLastName",
+    "ListAgentFullName", "ListAgentEmail", "ListAgentAOR", "ListOfficeName", "CoListAgentFirstName",
+    "CoListAgentLastName", "CoListOfficeName", "BuyerAgentMlsId", "BuyerAgentFirstName",
+    "BuyerAgentLastName", "BuyerAgentAOR", "BuyerOfficeName", "BuyerOfficeAOR",
+    "CoBuyerAgentFirstName", "OriginatingSystemName", "OriginatingSystemSubName",
+    "BuyerAgencyCompensation", "BuyerAgencyCompensationType",
+)
+LISTING_COLUMNS = (
+    "source_file", "ListingKey", "ListingId", "ListingKeyNumeric", "MlsStatus", "PropertyType",
+    "PropertySubType", "ListingContractDate", "ListPrice", "OriginalListPrice", "CloseDate",
+    "ClosePrice", "PurchaseContractDate", "ContractStatusChangeDate", "DaysOnMarket", "LivingArea",
+    "LotSizeAcres", "BedroomsTotal", "BathroomsTotalInteger", "YearBuilt", "UnparsedAddress", "City",
+    "CountyOrParish", "StateOrProvince", "PostalCode", "Latitude", "Longitude", "ListAgentFirstName",
+    "ListAgentLastName", "ListAgentFullName", "ListOfficeName", "BuyerOfficeName", "AssociationFee",
+    "NewConstructionYN",
+)
+
+
+def _missing_report(table: str, columns, where: str = "true") -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE {d.missing(c)}) AS {c}" for c in columns)
+    order = ", ".join(f"'{c}'" for c in columns)
+    return f"""
+WITH c AS (SELECT count(*) AS n, {counts} FROM {table} WHERE {where}),
+l AS (UNPIVOT c ON {', '.join(columns)} INTO NAME "column" VALUE missing_count)
+SELECT "column", missing_count, CASE WHEN n > 0 THEN missing_count / n END AS missing_pct,
+       coalesce(n > 0 AND missing_count / n > 0.9, false) AS flag_gt_90pct_missing
+FROM l ORDER BY list_position([{order}], "column")"""
+
+
+RESIDENTIAL_MISSING_SQL = _missing_report("sold_extracts", SOLD_COLUMNS, "PropertyType = 'Residential'")
+LISTING_MISSING_SQL = _missing_report("listing_extracts", LISTING_COLUMNS)
+
+CATEGORY_COLUMNS = ("PropertySubType", "CountyOrParish", "City", "PostalCode", "MLSAreaMajor", "ListOfficeName",
+                    "BuyerOfficeName", "ListAgentFirstName", "ListAgentLastName", "BuyerAgentFirstName",
+                    "BuyerAgentLastName", "MlsStatus")
+CATEGORY_FILL_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE {d.missing(c)}) AS filled_count,
+       count(DISTINCT {d.fill(c)}) AS distinct_after_fill FROM sold_extracts""" for c in CATEGORY_COLUMNS)
+
+_MEASURES = ("ClosePrice", "LivingArea", "DaysOnMarket")
+_STATS = (("count", "CAST(count({m}) AS DOUBLE)"), ("mean", "avg({m})"), ("std", "stddev_samp({m})"),
+          ("min", "min({m})"), ("1%", "quantile_cont({m}, 0.01)"), ("5%", "quantile_cont({m}, 0.05)"),
+          ("25%", "quantile_cont({m}, 0.25)"), ("50%", "quantile_cont({m}, 0.5)"),
+          ("75%", "quantile_cont({m}, 0.75)"), ("95%", "quantile_cont({m}, 0.95)"),
+          ("99%", "quantile_cont({m}, 0.99)"), ("max", "max({m})"))
+_per_stat = " UNION ALL ".join(
+    f"SELECT {i} AS k, '{name}' AS statistic, "
+    + ", ".join(f"(SELECT {agg.format(m=m)} FROM r) AS {m}" for m in _MEASURES)
+    for i, (name, agg) in enumerate(_STATS))
+SOLD_NUMERIC_SUMMARY_SQL = f"""
+WITH r AS (SELECT {', '.join(f'{d.number(m)} AS {m}' for m in _MEASURES)}
+           FROM sold_extracts WHERE PropertyType = 'Residential')
+SELECT statistic, ClosePrice, LivingArea, DaysOnMarket FROM ({_per_stat}) ORDER BY k"""
+
+_DRIFT_COLUMNS = [c for c in SOLD_COLUMNS if c != "source_file"]
+SCHEMA_DRIFT_SQL = f"""
+WITH per_file AS (SELECT source_file, count(*) AS rows, {', '.join(f'count({c}) AS {c}' for c in _DRIFT_COLUMNS)}
+                  FROM sold_extracts GROUP BY source_file),
+l AS (UNPIVOT per_file ON {', '.join(_DRIFT_COLUMNS)} INTO NAME "column" VALUE non_null),
+w AS (SELECT *, max(non_null) OVER (PARTITION BY "column") AS anywhere FROM l)
+SELECT source_file, "column", rows FROM w WHERE non_null = 0 AND anywhere > 0"""
+
+
+def _typed(c: str) -> str:
+    t = declared_type(c)
+    if c in ("source_file", "ListingKey", "ListingKeyNumeric"):
+        return c
+    if t == "double":
+        return f"{d.money(c)} AS {c}"
+    if t == "date":
+        return f"{d.date(c)} AS {c}"
+    if t == "boolean":
+        return f"{d.yes_no(c)} AS {c}"
+    return f"{d.text(c)} AS {c}"
+
+
+LISTING_TYPED_SQL = f"SELECT {', '.join(_typed(c) for c in LISTING_COLUMNS)} FROM listing_extracts"

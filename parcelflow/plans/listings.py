@@ -11,6 +11,7 @@ from parcelflow.functions import file_month, year_month
 from parcelflow.functions.sql import ident
 from parcelflow.functions.text import fill_category_sql, strip_sql
 from parcelflow.operators.dedup import latest_per_key
+from parcelflow.operators.quantiles import aggregate_with_percentiles
 from parcelflow.operators.quality import apply_rules
 from parcelflow.operators.typing import apply_declared_types, typed_column
 from parcelflow.plans import schema
@@ -132,11 +133,11 @@ def listing_to_sale(spark: SparkSession, root: str) -> DataFrame:
 def listing_conversion_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's new listings that sold, with the median days to close."""
     m = listing_to_sale(spark, root).where(F.col("listed_month").isNotNull())
-    out = m.groupBy("listed_month").agg(
-        F.count(F.lit(1)).alias("new_listings"),
-        F.count_if("sold").alias("sold"),
-        F.percentile("days_to_close", 0.5).alias("median_days_to_close"))
-    return out.withColumn("conversion", F.col("sold") / F.col("new_listings"))
+    out = aggregate_with_percentiles(
+        m, ["listed_month"], [F.count(F.lit(1)).alias("new_listings"), F.count_if("sold").alias("sold")],
+        {"median_days_to_close": (F.col("days_to_close"), 0.5)})
+    return out.select("listed_month", "new_listings", "sold", "median_days_to_close",
+                      (F.col("sold") / F.col("new_listings")).alias("conversion"))
 
 
 def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
@@ -147,10 +148,10 @@ def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
         F.col("listed_month").isNotNull())
     reduced = (F.col("ListPrice") < F.col("OriginalListPrice"))
     cut = F.when(reduced, 1 - F.col("ListPrice") / F.col("OriginalListPrice"))
-    out = cur.groupBy("listed_month").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_if(F.coalesce(reduced, F.lit(False))).alias("reduced"),
-        F.percentile(cut, 0.5).alias("median_cut"))
+    out = aggregate_with_percentiles(
+        cur, ["listed_month"],
+        [F.count(F.lit(1)).alias("listings"), F.count_if(F.coalesce(reduced, F.lit(False))).alias("reduced")],
+        {"median_cut": (cut, 0.5)})
     return out.select("listed_month", "listings", "reduced",
                       (F.col("reduced") / F.col("listings")).alias("reduced_share"), "median_cut")
 

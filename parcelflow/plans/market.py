@@ -2,8 +2,9 @@
 
 Every figure is a grouped aggregate: Spark combines partial aggregates on each partition
 before shuffling on the group key, so a hot county, office or city is reduced map-side.
-Medians and quartiles are exact (``percentile``, linear interpolation), whose partial
-state is a map of distinct values to counts, not a list of rows.
+Medians and quartiles are exact (linear interpolation, as ``percentile``) and come from
+the two-pass bucketed operator of ``operators.quantiles``, whose shuffles are keyed by
+(group, value bucket), so a hot group is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions import year_month
 from parcelflow.functions.sql import ident
 from parcelflow.functions.text import fill_category_sql, strip_sql
+from parcelflow.operators.quantiles import aggregate_with_percentiles, group_percentiles
 from parcelflow.plans.listings import residential_new_listings
 from parcelflow.plans.sold import analysis_ready_sales, flagged_table, geo_valid_rows
 
+
 def price() -> F.Column:
     return F.col("ClosePrice")
 
@@ -26,15 +28,10 @@ def ppsf() -> F.Column:
     return F.col("ClosePrice") / F.col("LivingArea")
 
 
-def median(c) -> F.Column:
-    return F.percentile(c, 0.5)
-
-
 def residential(df: DataFrame) -> DataFrame:
     return df.where(F.col("PropertyType") == "Residential")
 
 
-
 def res_sales(spark: SparkSession, root: str) -> DataFrame:
     return residential(analysis_ready_sales(spark, root))
 
@@ -44,20 +41,21 @@ def monthly_market_summary(spark: SparkSession, root: str) -> DataFrame:
     market, median sale-to-list ratio and the month's mortgage rate."""
     s = res_sales(spark, root)
     to_list = F.when(F.col("ListPrice") > 0, F.col("ClosePrice") / F.col("ListPrice"))
-    return s.groupBy("year_month").agg(
-        F.count(F.lit(1)).alias("sales"),
-        median(price()).alias("median_close_price"),
-        median(ppsf()).alias("median_price_per_sqft"),
-        F.avg("DaysOnMarket").alias("mean_days_on_market"),
-        median(to_list).alias("median_sale_to_list"),
-        F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
+    out = aggregate_with_percentiles(
+        s, ["year_month"],
+        [F.count(F.lit(1)).alias("sales"), F.avg("DaysOnMarket").alias("mean_days_on_market"),
+         F.max("rate_30yr_fixed").alias("rate_30yr_fixed")],
+        {"median_close_price": (price(), 0.5), "median_price_per_sqft": (ppsf(), 0.5),
+         "median_sale_to_list": (to_list, 0.5)})
+    return out.select("year_month", "sales", "median_close_price", "median_price_per_sqft",
+                      "mean_days_on_market", "median_sale_to_list", "rate_30yr_fixed")
 
 
 def affordability_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly payment on 80% of the median price over 30 years at the month's rate."""
     s = res_sales(spark, root)
-    m = s.groupBy("year_month").agg(median(price()).alias("median_close_price"),
-                                    F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
+    m = aggregate_with_percentiles(s, ["year_month"], [F.max("rate_30yr_fixed").alias("rate_30yr_fixed")],
+                                   {"median_close_price": (price(), 0.5)})
     i = F.col("rate_30yr_fixed") / 1200
     loan = 0.8 * F.col("median_close_price")
     payment = loan * i / (1 - F.pow(1 + i, -360))
@@ -67,20 +65,23 @@ def affordability_by_month(spark: SparkSession, root: str) -> DataFrame:
 def county_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Sales, volume and median price per county and month, per county, and overall."""
     s = res_sales(spark, root)
-    r = s.rollup("CountyOrParish", "year_month").agg(
-        F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("sales"),
-        F.sum(price()).alias("volume"),
-        median(price()).alias("median_close_price"))
-    level = F.when(F.col("_g") == 0, "county_month").when(F.col("_g") == 1, "county").otherwise("all")
-    return r.select(level.alias("level"), "CountyOrParish", "year_month", "sales", "volume",
-                    "median_close_price")
+    aggs = [F.count(F.lit(1)).alias("sales"), F.sum(price()).alias("volume")]
+    median_price = {"median_close_price": (price(), 0.5)}
+    cols = ["level", "CountyOrParish", "year_month", "sales", "volume", "median_close_price"]
+    none = F.lit(None).cast("string")
+    county_month = aggregate_with_percentiles(s, ["CountyOrParish", "year_month"], aggs, median_price).withColumn(
+        "level", F.lit("county_month"))
+    county = aggregate_with_percentiles(s, ["CountyOrParish"], aggs, median_price).withColumns(
+        {"level": F.lit("county"), "year_month": none})
+    overall = aggregate_with_percentiles(s, [], aggs, median_price).withColumns(
+        {"level": F.lit("all"), "CountyOrParish": none, "year_month": none})
+    return county_month.select(*cols).unionByName(county.select(*cols)).unionByName(overall.select(*cols))
 
 
 def median_price_yoy_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Monthly median price per county against the same month a year earlier."""
     s = res_sales(spark, root)
-    m = s.groupBy("CountyOrParish", "year_month").agg(median(price()).alias("median_close_price"))
+    m = group_percentiles(s, ["CountyOrParish", "year_month"], {"median_close_price": (price(), 0.5)})
     prior = m.select("CountyOrParish",
                      F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 12),
                                    "yyyy-MM").alias("year_month"),
@@ -100,8 +101,8 @@ def rolling_3m_median_by_city(spark: SparkSession, root: str) -> DataFrame:
     start = F.to_date(F.concat("year_month", F.lit("-01")))
     spread = s.select("city", "ClosePrice", F.explode(F.array(
         *[F.date_format(F.add_months(start, k), "yyyy-MM") for k in range(3)])).alias("window_month"))
-    windows = spread.groupBy("city", "window_month").agg(
-        F.count(F.lit(1)).alias("sales_3m"), median(price()).alias("median_3m"))
+    windows = aggregate_with_percentiles(spread, ["city", "window_month"], [F.count(F.lit(1)).alias("sales_3m")],
+                                         {"median_3m": (price(), 0.5)})
     active = s.select("city", F.col("year_month").alias("window_month")).distinct()
     return windows.join(active, ["city", "window_month"], "left_semi").select(
         "city", F.col("window_month").alias("year_month"), "sales_3m", "median_3m")
@@ -109,21 +110,23 @@ def rolling_3m_median_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def city_price_per_sqft(spark: SparkSession, root: str) -> DataFrame:
     """Residential price per square foot per city, with quartiles."""
-    s = res_sales(spark, root).where(F.col("LivingArea") > 0)
-    return s.groupBy(F.upper(F.col("City")).alias("city")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.percentile(ppsf(), 0.25).alias("p25"), median(ppsf()).alias("median"),
-        F.percentile(ppsf(), 0.75).alias("p75"))
+    s = res_sales(spark, root).where(F.col("LivingArea") > 0).withColumn("city", F.upper(F.col("City")))
+    return aggregate_with_percentiles(
+        s, ["city"], [F.count(F.lit(1)).alias("sales")],
+        {"p25": (ppsf(), 0.25), "median": (ppsf(), 0.5), "p75": (ppsf(), 0.75)}).select(
+        "city", "sales", "p25", "median", "p75")
 
 
 def postal_code_summary(spark: SparkSession, root: str) -> DataFrame:
     """Residential sales, median price and price per square foot per five-digit postal code."""
     s = res_sales(spark, root)
     first5 = F.substring(F.expr(strip_sql(ident("PostalCode"))), 1, 5)
-    postal5 = F.when(first5.rlike(r"^[0-9]{5}$"), first5).otherwise(F.lit("Unknown"))
-    return s.groupBy(postal5.alias("postal5")).agg(
-        F.count(F.lit(1)).alias("sales"), median(price()).alias("median_close_price"),
-        median(F.when(F.col("LivingArea") > 0, ppsf())).alias("median_price_per_sqft"))
+    s = s.withColumn("postal5", F.when(first5.rlike(r"^[0-9]{5}$"), first5).otherwise(F.lit("Unknown")))
+    return aggregate_with_percentiles(
+        s, ["postal5"], [F.count(F.lit(1)).alias("sales")],
+        {"median_close_price": (price(), 0.5),
+         "median_price_per_sqft": (F.when(F.col("LivingArea") > 0, ppsf()), 0.5)}).select(
+        "postal5", "sales", "median_close_price", "median_price_per_sqft")
 
 
 def office_market_share(spark: SparkSession, root: str) -> DataFrame:
@@ -152,9 +155,10 @@ def dom_percentiles_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Days on market quartiles and 90th percentile per raw property type."""
     s = analysis_ready_sales(spark, root)
     dom = F.col("DaysOnMarket")
-    return s.groupBy("PropertyType").agg(
-        F.count(F.lit(1)).alias("sales"),
-        *[F.percentile(dom, p).alias(f"p{int(p * 100)}") for p in (0.25, 0.5, 0.75, 0.9)])
+    return aggregate_with_percentiles(
+        s, ["PropertyType"], [F.count(F.lit(1)).alias("sales")],
+        {f"p{int(p * 100)}": (dom, p) for p in (0.25, 0.5, 0.75, 0.9)}).select(
+        "PropertyType", "sales", "p25", "p50", "p75", "p90")
 
 
 def price_band_histogram(spark: SparkSession, root: str, width: float = 250_000,
@@ -168,10 +172,11 @@ def price_band_histogram(spark: SparkSession, root: str, width: float = 250_000,
 def geo_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     """Residential map-ready sales and median price per tenth-degree cell."""
     s = residential(geo_valid_rows(flagged_table(spark, root)))
-    cell_lat = F.floor(F.col("Latitude") * 10) / 10
-    cell_lon = F.floor(F.col("Longitude") * 10) / 10
-    return s.groupBy(cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon")).agg(
-        F.count(F.lit(1)).alias("sales"), median(price()).alias("median_close_price"))
+    s = s.withColumns({"cell_lat": F.floor(F.col("Latitude") * 10) / 10,
+                       "cell_lon": F.floor(F.col("Longitude") * 10) / 10})
+    return aggregate_with_percentiles(s, ["cell_lat", "cell_lon"], [F.count(F.lit(1)).alias("sales")],
+                                      {"median_close_price": (price(), 0.5)}).select(
+        "cell_lat", "cell_lon", "sales", "median_close_price")
 
 
 def office_cobroke_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -185,9 +190,12 @@ def office_cobroke_pairs(spark: SparkSession, root: str) -> DataFrame:
 def lease_rent_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rents of closed residential leases per city and bedroom count."""
     s = analysis_ready_sales(spark, root).where(F.col("PropertyType") == "ResidentialLease")
-    return s.groupBy(F.upper(F.col("City")).alias("city"), F.col("BedroomsTotal").alias("bedrooms")).agg(
-        F.count(F.lit(1)).alias("leases"), median(price()).alias("median_rent"),
-        median(F.when(F.col("LivingArea") > 0, ppsf())).alias("median_rent_per_sqft"))
+    s = s.withColumns({"city": F.upper(F.col("City")), "bedrooms": F.col("BedroomsTotal")})
+    return aggregate_with_percentiles(
+        s, ["city", "bedrooms"], [F.count(F.lit(1)).alias("leases")],
+        {"median_rent": (price(), 0.5),
+         "median_rent_per_sqft": (F.when(F.col("LivingArea") > 0, ppsf()), 0.5)}).select(
+        "city", "bedrooms", "leases", "median_rent", "median_rent_per_sqft")
 
 
 # Divisors that turn an association fee of each frequency into a monthly fee.
@@ -199,10 +207,11 @@ def monthly_hoa_by_city(spark: SparkSession, root: str) -> DataFrame:
     s = res_sales(spark, root)
     freq = F.lower(F.expr(strip_sql(ident("AssociationFeeFrequency"))))
     divisor = F.create_map(*[x for k, v in FEE_FREQUENCY_DIVISORS.items() for x in (F.lit(k), F.lit(v))])[freq]
-    fee = F.when(F.col("AssociationFee") > 0, F.col("AssociationFee") / divisor)
-    return s.groupBy(F.upper(F.col("City")).alias("city")).agg(
-        F.count(F.lit(1)).alias("sales"), F.count(fee).alias("with_fee"),
-        median(fee).alias("median_monthly_fee"))
+    s = s.withColumns({"city": F.upper(F.col("City")),
+                       "_fee": F.when(F.col("AssociationFee") > 0, F.col("AssociationFee") / divisor)})
+    return aggregate_with_percentiles(
+        s, ["city"], [F.count(F.lit(1)).alias("sales"), F.count("_fee").alias("with_fee")],
+        {"median_monthly_fee": (F.col("_fee"), 0.5)}).select("city", "sales", "with_fee", "median_monthly_fee")
 
 
 def approx_price_quantiles_by_county(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -235,12 +244,12 @@ def supply_demand_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 def price_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     """Residential sales whose price per square foot lies outside 1.5 IQR of its county
-    and property subtype. Group quartiles are a small aggregate joined back on the group
-    key; adaptive execution broadcasts it when its measured size allows."""
+    and property subtype. Group quartiles are a small per-group table joined back on the
+    group key; adaptive execution broadcasts it when its measured size allows."""
     s = res_sales(spark, root).where(F.col("LivingArea") > 0).select(
         "source_file", "ListingKey", "CountyOrParish", "PropertySubType", ppsf().alias("ppsf"))
-    q = s.groupBy("CountyOrParish", "PropertySubType").agg(
-        F.percentile("ppsf", 0.25).alias("q1"), F.percentile("ppsf", 0.75).alias("q3"))
+    q = group_percentiles(s, ["CountyOrParish", "PropertySubType"],
+                          {"q1": (F.col("ppsf"), 0.25), "q3": (F.col("ppsf"), 0.75)})
     j = s.join(q, ["CountyOrParish", "PropertySubType"])
     iqr = F.col("q3") - F.col("q1")
     out = (F.col("ppsf") < F.col("q1") - 1.5 * iqr) | (F.col("ppsf") > F.col("q3") + 1.5 * iqr)
@@ -256,8 +265,11 @@ def numeric_summary_by_type(spark: SparkSession, root: str) -> DataFrame:
     s = analysis_ready_sales(spark, root).withColumn(
         "PropertyType", F.expr(fill_category_sql(ident("PropertyType"))))
     long = s.select("PropertyType", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("e"))
-    v = F.col("e.value")
-    return long.groupBy("PropertyType", F.col("e.measure").alias("measure")).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), median(v).alias("p50"), F.max(v).alias("max"))
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("e")).select(
+        "PropertyType", "e.measure", "e.value")
+    v = F.col("value")
+    return aggregate_with_percentiles(
+        long, ["PropertyType", "measure"],
+        [F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+         F.max(v).alias("max")],
+        {"p50": (v, 0.5)}).select("PropertyType", "measure", "n", "mean", "std", "min", "p50", "max")

@@ -62,13 +62,20 @@ CASES = {
     "build_listing_history": (listings.build_listing_history, history_sql.LISTING_HISTORY_SQL),
     "quarantine_bad_pages": (extracts.quarantine_bad_pages, history_sql.BAD_PAGES_SQL),
     "page_chain_audit": (extracts.page_chain_audit, history_sql.PAGE_AUDIT_SQL),
+    "profile_sold_history": (history.profile_sold_history, history_sql.RESIDENTIAL_MISSING_SQL),
+    "listing_missing_report": (history.listing_missing_report, history_sql.LISTING_MISSING_SQL),
+    "category_fill_counts": (history.category_fill_counts, history_sql.CATEGORY_FILL_SQL),
+    "sold_numeric_summary": (history.sold_numeric_summary, history_sql.SOLD_NUMERIC_SUMMARY_SQL),
+    "schema_drift_by_month": (history.schema_drift_by_month, history_sql.SCHEMA_DRIFT_SQL),
+    "listing_typed": (listings.listing_typed, history_sql.LISTING_TYPED_SQL),
 }
 
 # The odd tables hold nulls, repeated rows and repeated keys; the cleaning path sees them all.
 ODD_CASES = ("sold_flag_report", "sold_quality_flags", "sold_analysis_ready", "removed_sales_quarantine",
              "add_mortgage_rate", "monthly_rate_mean", "monthly_market_summary", "county_monthly_rollup",
              "duplicate_listing_keys", "extract_row_counts", "yn_value_counts", "page_chain_audit",
-             "quarantine_bad_pages", "late_sales_restatement")
+             "quarantine_bad_pages", "late_sales_restatement", "profile_sold_history", "sold_numeric_summary",
+             "category_fill_counts", "listing_typed")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
