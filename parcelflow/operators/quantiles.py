@@ -35,18 +35,25 @@ def group_percentiles(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple
     """``keys`` plus one double per ``specs`` entry ``name -> (value, p)``: the exact
     percentile ``p`` of the non-null values, linearly interpolated (as ``percentile``).
 
-    All specs run as one pipeline with the spec number as an extra key. A group whose
-    values are all null gets no row here (callers left-join onto their aggregate).
-    Null keys form a group of their own.
+    Specs over the same value share one histogram; all values run as one pipeline with
+    the value's slot as an extra key. A group whose values are all null gets no row here
+    (callers left-join onto their aggregate). Null keys form a group of their own.
     """
     keys = list(keys)
     names = list(specs)
+    slots: dict[str, int] = {}
+    values = []
+    for n in names:
+        label = str(specs[n][0])
+        if label not in slots:
+            slots[label] = len(values)
+            values.append(specs[n][0])
+    wanted = [(i, slots[str(specs[n][0])], float(specs[n][1])) for i, n in enumerate(names)]
     long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_s"), specs[n][0].cast("double").alias("_v")) for i, n in enumerate(names)
+        F.struct(F.lit(j).alias("_s"), v.cast("double").alias("_v")) for j, v in enumerate(values)
     ])).alias("_e")).select(*keys, "_e._s", "_e._v")
-    ps = F.array(*[F.lit(float(specs[n][1])) for n in names])
-    out = _percentiles(long.where(F.col("_v").isNotNull()), keys + ["_s"], F.element_at(ps, F.col("_s") + 1))
-    return out.groupBy(*keys).agg(*[F.max(F.when(F.col("_s") == i, F.col("_pct"))).alias(n)
+    out = _percentiles(long.where(F.col("_v").isNotNull()), keys, wanted)
+    return out.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, F.col("_pct"))).alias(n)
                                     for i, n in enumerate(names)])
 
 
@@ -76,30 +83,40 @@ def aggregate_with_percentiles(df: DataFrame, keys: Sequence[str], aggs: Sequenc
     return out.drop("_all") if keys == ["_all"] else out
 
 
-def _percentiles(vals: DataFrame, keys: list[str], p: Column) -> DataFrame:
-    """``keys`` and ``_pct`` for non-null ``_v``; ``p`` may vary by group."""
-    vals = vals.withColumn("_b", _bucket(F.col("_v"))).withColumn("_p", p)
-    gw = Window.partitionBy(*keys)
-    hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_p").alias("_p"))
+def _percentiles(vals: DataFrame, keys: list[str], wanted: list[tuple[int, int, float]]) -> DataFrame:
+    """``keys``, ``_q`` (spec number) and ``_pct`` from non-null ``_v`` in value slots ``_s``.
+
+    ``wanted`` lists (spec number, slot, p).
+    """
+    gkeys = keys + ["_s"]
+    vals = vals.withColumn("_b", _bucket(F.col("_v")))
+    gw = Window.partitionBy(*gkeys)
+    hist = vals.groupBy(*gkeys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     hist = (hist.withColumn("_end", F.sum("_c").over(gw.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_n", F.sum("_c").over(gw)))
-    h = (F.col("_n") - 1) * F.col("_p")
+    spec_list = F.array(*[F.struct(F.lit(q).alias("q"), F.lit(slot).alias("s"), F.lit(p).alias("p"))
+                          for q, slot, p in wanted])
+    mine = F.filter(spec_list, lambda x: x["s"] == F.col("_s"))
+    per_spec = hist.select(*gkeys, "_b", "_c", "_end", "_n", F.explode(mine).alias("_w"))
+    h = (F.col("_n") - 1) * F.col("_w.p")
     ranks = F.array(F.floor(h).cast("bigint"), F.ceil(h).cast("bigint"))
-    targets = (hist.select(*keys, "_b", "_c", "_end", "_n", "_p", F.posexplode(ranks).alias("_side", "_rank"))
+    targets = (per_spec.select(*gkeys, "_b", "_c", "_end", "_n", F.col("_w.q").alias("_q"),
+                               F.col("_w.p").alias("_p"), F.posexplode(ranks).alias("_side", "_rank"))
                .where((F.col("_rank") >= F.col("_end") - F.col("_c")) & (F.col("_rank") < F.col("_end")))
-               .select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys)], F.col("_b").alias("_tb"),
-                       "_side", (F.col("_rank") - (F.col("_end") - F.col("_c"))).alias("_r"), "_n", "_p"))
-    wanted = targets.select(*[f"_t{i}" for i in range(len(keys))], "_tb").distinct()
-    key_match = [F.col(k).eqNullSafe(F.col(f"_t{i}")) for i, k in enumerate(keys)] + [F.col("_b") == F.col("_tb")]
-    near = vals.join(wanted, key_match, "left_semi")
-    counts = near.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_k"))
-    bw = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+               .select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(gkeys)], F.col("_b").alias("_tb"),
+                       "_q", "_p", "_side", (F.col("_rank") - (F.col("_end") - F.col("_c"))).alias("_r"), "_n"))
+    wanted_buckets = targets.select(*[f"_t{i}" for i in range(len(gkeys))], "_tb").distinct()
+    key_match = [F.col(k).eqNullSafe(F.col(f"_t{i}")) for i, k in enumerate(gkeys)] + [F.col("_b") == F.col("_tb")]
+    near = vals.join(wanted_buckets, key_match, "left_semi")
+    counts = near.groupBy(*gkeys, "_b", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    bw = Window.partitionBy(*gkeys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_to", F.sum("_k").over(bw))
     pick = key_match + [F.col("_r") >= F.col("_to") - F.col("_k"), F.col("_r") < F.col("_to")]
-    chosen = counts.join(targets, pick).select(*keys, "_side", "_n", "_p", "_v")
-    per_group = chosen.groupBy(*keys).agg(F.max("_n").alias("_n"), F.max("_p").alias("_p"),
-                                          F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
-                                          F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"))
+    chosen = counts.join(targets, pick).select(*keys, "_q", "_p", "_side", "_n", "_v")
+    per_spec_value = chosen.groupBy(*keys, "_q").agg(
+        F.max("_n").alias("_n"), F.max("_p").alias("_p"),
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"))
     h = (F.col("_n") - 1) * F.col("_p")
     frac = h - F.floor(h)
-    return per_group.select(*keys, (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("_pct"))
+    return per_spec_value.select(*keys, "_q", (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("_pct"))

@@ -63,19 +63,24 @@ def affordability_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def county_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Sales, volume and median price per county and month, per county, and overall."""
-    s = res_sales(spark, root)
-    aggs = [F.count(F.lit(1)).alias("sales"), F.sum(price()).alias("volume")]
-    median_price = {"median_close_price": (price(), 0.5)}
-    cols = ["level", "CountyOrParish", "year_month", "sales", "volume", "median_close_price"]
+    """Sales, volume and median price per county and month, per county, and overall.
+
+    Each sale is expanded into its three grouping levels (as ``rollup`` does), so all
+    levels come out of one aggregation pipeline.
+    """
+    s = res_sales(spark, root).select("CountyOrParish", "year_month", "ClosePrice")
     none = F.lit(None).cast("string")
-    county_month = aggregate_with_percentiles(s, ["CountyOrParish", "year_month"], aggs, median_price).withColumn(
-        "level", F.lit("county_month"))
-    county = aggregate_with_percentiles(s, ["CountyOrParish"], aggs, median_price).withColumns(
-        {"level": F.lit("county"), "year_month": none})
-    overall = aggregate_with_percentiles(s, [], aggs, median_price).withColumns(
-        {"level": F.lit("all"), "CountyOrParish": none, "year_month": none})
-    return county_month.select(*cols).unionByName(county.select(*cols)).unionByName(overall.select(*cols))
+    levels = F.array(
+        F.struct(F.lit("county_month").alias("level"), F.col("CountyOrParish").alias("c"), F.col("year_month").alias("m")),
+        F.struct(F.lit("county").alias("level"), F.col("CountyOrParish").alias("c"), none.alias("m")),
+        F.struct(F.lit("all").alias("level"), none.alias("c"), none.alias("m")))
+    expanded = s.select(F.explode(levels).alias("_l"), "ClosePrice").select(
+        F.col("_l.level").alias("level"), F.col("_l.c").alias("CountyOrParish"), F.col("_l.m").alias("year_month"),
+        "ClosePrice")
+    out = aggregate_with_percentiles(
+        expanded, ["level", "CountyOrParish", "year_month"],
+        [F.count(F.lit(1)).alias("sales"), F.sum(price()).alias("volume")], {"median_close_price": (price(), 0.5)})
+    return out.select("level", "CountyOrParish", "year_month", "sales", "volume", "median_close_price")
 
 
 def median_price_yoy_by_county(spark: SparkSession, root: str) -> DataFrame:
