@@ -24,20 +24,34 @@ def _fs(spark: SparkSession, path: str):
 
 
 def source_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short hash of every file under ``paths`` with its size and modification time."""
+    """A short hash of every file under ``paths`` with its size and modification time.
+
+    Without access to the file system API (remote clients) the stamp covers the file
+    names the scan reads, which still changes when files are added or replaced.
+    """
     entries = []
-    for p in paths:
-        jpath, fs = _fs(spark, p)
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    try:
+        for p in paths:
+            jpath, fs = _fs(spark, p)
+            files = fs.listFiles(jpath, True)
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    except Exception:
+        entries = [f for p in paths for f in spark.read.parquet(p).inputFiles()]
     return hashlib.sha256("|".join(sorted(entries)).encode()).hexdigest()[:20]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    try:
+        jpath, fs = _fs(spark, path)
+        return bool(fs.exists(jpath))
+    except Exception:
+        try:
+            spark.read.text(path)
+            return True
+        except Exception:
+            return False
 
 
 def materialized(spark: SparkSession, name: str, sources: Sequence[str],

@@ -236,6 +236,11 @@ def agent_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """
     recs = _agent_records(tables.sold_extracts(spark, root), "sold").unionByName(
         _agent_records(tables.listing_extracts(spark, root), "listed"))
+    return resolve_agents(recs)
+
+
+def resolve_agents(recs: DataFrame) -> DataFrame:
+    """Agent identities for records with ``feed, first, last, office`` (see above)."""
     variants = recs.groupBy("feed", "first", "last", "office").agg(F.count(F.lit(1)).alias("records"))
     norm_last = F.upper(F.regexp_replace(F.expr(strip_sql(ident("last"))), INNER_SPACE, " "))
     tokens = F.split(F.upper(F.expr(strip_sql(ident("first")))), INNER_SPACE)

@@ -27,11 +27,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` to the default parallelism only when its scan has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Repartition ``df`` to the default parallelism only when its scan has fewer splits.
+
+    Sessions that expose no partition count (remote clients) keep the scan as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def sold_extracts(spark: SparkSession, root: str) -> DataFrame:
