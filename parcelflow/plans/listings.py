@@ -147,7 +147,7 @@ def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
     cur = cur.withColumn("listed_month", year_month("ListingContractDate")).where(
         F.col("listed_month").isNotNull())
     reduced = (F.col("ListPrice") < F.col("OriginalListPrice"))
-    cut = F.when(reduced, 1 - F.col("ListPrice") / F.col("OriginalListPrice"))
+    cut = F.when(reduced, 1 - F.try_divide(F.col("ListPrice"), F.col("OriginalListPrice")))
     out = aggregate_with_percentiles(
         cur, ["listed_month"],
         [F.count(F.lit(1)).alias("listings"), F.count_if(F.coalesce(reduced, F.lit(False))).alias("reduced")],

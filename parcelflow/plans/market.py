@@ -25,7 +25,7 @@ def price() -> F.Column:
 
 def ppsf() -> F.Column:
     """Price per square foot."""
-    return F.col("ClosePrice") / F.col("LivingArea")
+    return F.try_divide(F.col("ClosePrice"), F.col("LivingArea"))
 
 
 def residential(df: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def affordability_by_month(spark: SparkSession, root: str) -> DataFrame:
                                    {"median_close_price": (price(), 0.5)})
     i = F.col("rate_30yr_fixed") / 1200
     loan = 0.8 * F.col("median_close_price")
-    payment = loan * i / (1 - F.pow(1 + i, -360))
+    payment = F.try_divide(loan * i, 1 - F.pow(1 + i, -360))
     return m.select("year_month", "median_close_price", "rate_30yr_fixed", payment.alias("monthly_payment"))
 
 
@@ -93,7 +93,7 @@ def median_price_yoy_by_county(spark: SparkSession, root: str) -> DataFrame:
                      F.col("median_close_price").alias("prior_year_median"))
     out = m.join(prior, ["CountyOrParish", "year_month"], "left")
     return out.select("CountyOrParish", "year_month", "median_close_price", "prior_year_median",
-                      (F.col("median_close_price") / F.col("prior_year_median") - 1).alias("yoy_change"))
+                      (F.try_divide(F.col("median_close_price"), F.col("prior_year_median")) - 1).alias("yoy_change"))
 
 
 def rolling_3m_median_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +143,7 @@ def office_market_share(spark: SparkSession, root: str) -> DataFrame:
     return per.select(
         "ListOfficeName", "sales", "volume",
         (F.col("sales") / F.sum("sales").over(everything)).alias("sales_share"),
-        (F.col("volume") / F.sum("volume").over(everything)).alias("volume_share"),
+        F.try_divide(F.col("volume"), F.sum("volume").over(everything)).alias("volume_share"),
         F.rank().over(Window.orderBy(F.desc("volume"))).alias("rank"))
 
 

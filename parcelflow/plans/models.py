@@ -173,19 +173,27 @@ def listing_features(spark: SparkSession, root: str) -> DataFrame:
     """Current listings with numeric features and whether the listing sold."""
     from parcelflow.plans.listings import current_listings
 
-    cur = current_listings(tables.listing_extracts(spark, root))
+    cur = current_listings(tables.listing_extracts(spark, root),
+                           ["MlsStatus", "ListPrice", "OriginalListPrice", "LivingArea", "BedroomsTotal",
+                            "BathroomsTotalInteger", "DaysOnMarket", "PropertyType", "ListingContractDate"])
     sold_keys = tables.sold_extracts(spark, root).select("ListingKey").distinct().withColumn("_sold", F.lit(1.0))
+
+    def total(c):
+        """A feature that is never null or NaN (missing reads as 0)."""
+        return F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0))
+
+    price = F.greatest(F.col("ListPrice"), F.lit(0.0))
     f = cur.join(sold_keys, "ListingKey", "left").select(
         "ListingKey", "MlsStatus",
         F.coalesce(F.col("_sold"), F.lit(0.0)).alias("label"),
-        F.log1p(F.coalesce("ListPrice", F.lit(0.0))).alias("ln_price"),
-        F.log1p(F.coalesce("LivingArea", F.lit(0.0))).alias("ln_area"),
-        F.coalesce("BedroomsTotal", F.lit(0.0)).alias("bedrooms"),
-        F.coalesce("BathroomsTotalInteger", F.lit(0.0)).alias("bathrooms"),
-        F.coalesce(F.col("ListPrice") / F.col("OriginalListPrice"), F.lit(1.0)).alias("price_ratio"),
-        F.log1p(F.greatest(F.coalesce("DaysOnMarket", F.lit(0.0)), F.lit(0.0))).alias("ln_days_on_market"),
-        (F.col("PropertyType") == "Residential").cast("double").alias("residential"),
-        F.coalesce(F.month("ListingContractDate"), F.lit(0)).cast("double").alias("list_month"))
+        total(F.log1p(price)).alias("ln_price"),
+        total(F.log1p(F.greatest(F.col("LivingArea"), F.lit(0.0)))).alias("ln_area"),
+        total(F.col("BedroomsTotal")).alias("bedrooms"),
+        total(F.col("BathroomsTotalInteger")).alias("bathrooms"),
+        total(F.try_divide(F.col("ListPrice"), F.col("OriginalListPrice"))).alias("price_ratio"),
+        total(F.log1p(F.greatest(F.col("DaysOnMarket"), F.lit(0.0)))).alias("ln_days_on_market"),
+        total(F.col("PropertyType") == "Residential").alias("residential"),
+        total(F.month("ListingContractDate")).alias("list_month"))
     return f
 
 
