@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.sql import ident
-from parcelflow.operators.quality import counted, flag_report, geo_report
+from parcelflow.operators.quality import counted, flag_counts, flag_report, geo_report
 from parcelflow.plans import schema
 from parcelflow.plans.sold import (
     ANALYSIS_READY_COLUMNS,
@@ -96,21 +96,19 @@ def clean_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     flagged = spark.read.parquet(flagged_path)
     flags = all_flag_names(flagged.columns)
 
-    drop_report = dropped_columns(flagged)
-    drop_rows = drop_report.collect()
+    drop_rows = dropped_columns(flagged).collect()
     dropped = [r["column"] for r in drop_rows]
 
-    tiers = flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~removed(flagged)).alias("rows_clean"),
-        F.count_if(~removed(flagged) & ~F.col("invalid_coordinates_flag")).alias("rows_geo_valid"),
-    ).first()
+    ready = ~removed(flagged)
+    tiers = flagged.select(*flags, ready.alias("_clean"),
+                           (ready & ~F.col("invalid_coordinates_flag")).alias("_geo_valid"))
+    totals = flag_counts(tiers, flags + ["_clean", "_geo_valid"]).first()
     columns_in = len(flagged.columns) - 22
     summary = {
-        "rows_in": tiers["rows_in"],
-        "rows_removed": tiers["rows_in"] - tiers["rows_clean"],
-        "rows_clean": tiers["rows_clean"],
-        "rows_geo_valid": tiers["rows_geo_valid"],
+        "rows_in": totals["rows"],
+        "rows_removed": totals["rows"] - totals["_clean"],
+        "rows_clean": totals["_clean"],
+        "rows_geo_valid": totals["_geo_valid"],
         "columns_in": columns_in,
         "columns_dropped": len(dropped),
         "columns_final": columns_in + 22 - len(dropped),
@@ -120,14 +118,19 @@ def clean_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     geo_valid_rows(flagged).drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/geo_valid")
     quarantine_rows(flagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
-    flag_rep = flag_report(flagged, flags)
-    flag_rows = flag_rep.collect()
-    write_report(flag_rep, f"{out_dir}/reports/flag_counts")
-    write_report(geo_report(flagged, list(COORDINATE_FLAGS)), f"{out_dir}/reports/geographic_quality")
-    write_report(drop_report, f"{out_dir}/reports/dropped_columns")
+    # The four reports are small; they are built from the single count row above.
+    n = totals["rows"]
+    share = (lambda k: None if n == 0 else k / n)
+    flag_rows = sorted(((f, totals[f], share(totals[f])) for f in flags), key=lambda r: (-r[1], r[0]))
+    geo_rows = [(f, totals[f], share(totals[f])) for f in COORDINATE_FLAGS]
+    write_report(spark.createDataFrame(flag_rows, "flag string, true_count bigint, true_pct double"),
+                 f"{out_dir}/reports/flag_counts")
+    write_report(spark.createDataFrame(geo_rows, "geo_check string, issue_count bigint, issue_pct double"),
+                 f"{out_dir}/reports/geographic_quality")
+    write_report(spark.createDataFrame([tuple(r) for r in drop_rows], "column string, reason string, missing_pct double"),
+                 f"{out_dir}/reports/dropped_columns")
     write_report(cleaned_type_report(spark, flagged, dropped), f"{out_dir}/reports/data_types_after_cleaning")
-    lines = summary_lines(summary, [(r["flag"], r["true_count"], r["true_pct"]) for r in flag_rows])
-    write_text(spark, lines, f"{out_dir}/reports/cleaning_summary")
+    write_text(spark, summary_lines(summary, flag_rows), f"{out_dir}/reports/cleaning_summary")
     return spark.createDataFrame([tuple(summary.values())], SUMMARY_SCHEMA)
 
 

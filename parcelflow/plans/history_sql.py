@@ -218,3 +218,9 @@ def _typed(c: str) -> str:
 
 
 LISTING_TYPED_SQL = f"SELECT {', '.join(_typed(c) for c in LISTING_COLUMNS)} FROM listing_extracts"
+
+SOLD_LISTING_COVERAGE_SQL = """
+SELECT source_file, count(*) AS sales,
+       count(*) FILTER (WHERE ListingKey IN (SELECT ListingKey FROM listing_extracts)) AS with_listing,
+       count(*) FILTER (WHERE ListingKey IN (SELECT ListingKey FROM listing_extracts)) / count(*) AS coverage
+FROM sold_extracts GROUP BY source_file"""

@@ -163,3 +163,21 @@ def residential_new_listings(spark: SparkSession, root: str) -> DataFrame:
         F.col("PropertyType") == "Residential")
     return cur.select(F.expr(fill_category_sql(ident("CountyOrParish"))).alias("CountyOrParish"),
                       year_month("ListingContractDate").alias("month"))
+
+
+def sold_listing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly sold file: sales, sales whose listing key occurs in the listing history,
+    and that share. A low share means the listing feed misses listings that later sold.
+
+    Sold rows are first reduced to (file, key) counts, so repeated copies of one key are
+    combined before the join; the join is on distinct listing keys, so no key is hot.
+    """
+    sold = tables.sold_extracts(spark, root).groupBy("source_file", "ListingKey").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    listed = tables.listing_extracts(spark, root).select("ListingKey").distinct().withColumn(
+        "_listed", F.lit(True))
+    joined = sold.join(listed, "ListingKey", "left")
+    out = joined.groupBy("source_file").agg(
+        F.sum("_rows").cast("bigint").alias("sales"),
+        F.sum(F.when(F.col("_listed"), F.col("_rows")).otherwise(0)).cast("bigint").alias("with_listing"))
+    return out.withColumn("coverage", F.col("with_listing") / F.col("sales"))

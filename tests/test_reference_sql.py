@@ -68,6 +68,7 @@ CASES = {
     "sold_numeric_summary": (history.sold_numeric_summary, history_sql.SOLD_NUMERIC_SUMMARY_SQL),
     "schema_drift_by_month": (history.schema_drift_by_month, history_sql.SCHEMA_DRIFT_SQL),
     "listing_typed": (listings.listing_typed, history_sql.LISTING_TYPED_SQL),
+    "sold_listing_coverage": (listings.sold_listing_coverage, history_sql.SOLD_LISTING_COVERAGE_SQL),
 }
 
 # The odd tables hold nulls, repeated rows and repeated keys; the cleaning path sees them all.
@@ -75,7 +76,7 @@ ODD_CASES = ("sold_flag_report", "sold_quality_flags", "sold_analysis_ready", "r
              "add_mortgage_rate", "monthly_rate_mean", "monthly_market_summary", "county_monthly_rollup",
              "duplicate_listing_keys", "extract_row_counts", "yn_value_counts", "page_chain_audit",
              "quarantine_bad_pages", "late_sales_restatement", "profile_sold_history", "sold_numeric_summary",
-             "category_fill_counts", "listing_typed")
+             "category_fill_counts", "listing_typed", "sold_listing_coverage")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
