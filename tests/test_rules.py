@@ -1,4 +1,7 @@
-"""Quality rules on small literal sales, including absent columns and box edges."""
+"""Quality rules on small literal sales, including absent columns and box edges.
+
+The sales, names and addresses below are made up for the tests.
+"""
 
 from parcelflow.plans.sold import flag_enriched
 
