@@ -38,3 +38,22 @@ def test_listing_history_months_and_partitions(spark, data_root, scratch):
     listings.write_listing_history(some, path)
     parts = sorted(p for p in os.listdir(path) if p.startswith("extract_month="))
     assert parts == ["extract_month=202401", "extract_month=202402"]
+
+
+def test_profile_job_writes_every_report(spark, data_root, scratch):
+    from parcelflow.plans import history
+
+    root = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "profile")
+    report = history.profile_sold_job(spark, root, out)
+    sold = tables.sold_extracts(spark, root)
+
+    def read(name):
+        return spark.read.option("header", True).csv(os.path.join(out, name))
+
+    shape = read("shape").first()
+    assert int(shape.rows) == sold.count() and int(shape.columns) == len(sold.columns)
+    assert [r.column for r in read("dtypes").collect()] == sold.columns
+    assert sum(int(r["count"]) for r in read("property_type_counts").collect()) == sold.count()
+    assert [r.statistic for r in read("numeric_summary").collect()][:4] == ["count", "mean", "std", "min"]
+    assert read("missing_report").count() == len(sold.columns) == report.count()
