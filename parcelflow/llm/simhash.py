@@ -2,18 +2,19 @@
 
 A fingerprint is cut into so few segments that, within the allowed distance, one segment differs in
 one bit at most. Each segment is indexed once per bit with that bit deleted; two segments that
-differ in one bit at most share such a variant. An equality join on the variants therefore finds
-every pair within the distance, and the join's own condition verifies it.
+differ in one bit at most share such a variant. Joining fingerprints with equal variants therefore
+finds every pair within the distance, and comparing all bits verifies it. A group of copies emits
+about one link per member, not one per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.common import documents, text_slices, written
@@ -63,54 +64,66 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .mapInArrow(run, f"key {id_type}, fingerprint long").withColumnRenamed("key", key))
 
 
-def _without_bit(bit: int) -> F.Column:
-    mask = (1 << BITS) - 1 - (1 << bit)
-    return F.col("f").bitwiseAND(F.lit(mask - (1 << BITS) if mask >> 63 else mask))
-
-
-def _variants(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Each fingerprint with its variants: (deleted bit, the segment's other bits)."""
-    n_segments = max_bits // 2 + 1  # so that max_bits differences leave a segment with one at most
+def deletion_variants(fingerprint: Column, max_bits: int) -> Column:
+    """One number per bit: which bit is deleted, and the other bits of its segment."""
+    n_segments = max(2, max_bits // 2 + 1)  # so that max_bits differences leave a segment with one at most
     edges = [BITS * i // n_segments for i in range(n_segments + 1)]
     variants = []
     for low, high in zip(edges, edges[1:]):
+        segment = F.shiftrightunsigned(fingerprint, low)
         for bit in range(low, high):
-            keep = sum(1 << b for b in range(low, high) if b != bit)
-            keep = keep - (1 << BITS) if keep >> 63 else keep
-            variants.append(F.struct(F.lit(bit).cast("byte").alias("bit"),
-                                     F.col("f").bitwiseAND(F.lit(keep)).alias("rest")))
-    return marks.select("*", F.explode(F.array(*variants)).alias("v")).select("*", "v.bit", "v.rest").drop("v")
+            rest = (1 << (high - low)) - 1 - (1 << (bit - low))
+            variants.append(segment.bitwiseAND(F.lit(rest)) + F.lit(bit << 33))
+    return F.array(*variants)
+
+
+def links_in_runs(variants: np.ndarray, marks: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all ``marks`` of a run of equal ``variants`` that lie within ``max_bits``.
+
+    Every pair of a run is compared, but a pair that earlier links already connect is left out.
+    """
+    n = len(variants)
+    ends = np.searchsorted(variants, variants, side="right")
+    group, rows, found = np.arange(n), np.arange(n), []
+    for step in range(1, n):
+        rows = rows[rows + step < ends[rows]]
+        if not len(rows):
+            break
+        apart = (marks[rows] ^ marks[rows + step]).view(np.uint64)
+        near = rows[np.bitwise_count(apart) <= max_bits]
+        a, b = group[near], group[near + step]
+        new = a != b
+        if new.any():
+            found.append((near[new], near[new] + step))
+            group[np.maximum(a, b)[new]] = np.minimum(a, b)[new]
+            while (group != group[group]).any():
+                group = group[group]
+    if not found:
+        return marks[:0], marks[:0]
+    return tuple(marks[np.concatenate(side)] for side in zip(*found))
 
 
 def linked_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``f`` and ``group``, equal for fingerprints that links of ``max_bits`` or fewer connect.
+    """Pairs ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
-    ``marks`` holds distinct fingerprints ``f``. Neighbours at one bit are found first, by deleting
-    each bit of the whole fingerprint: a variant then has two owners at most. Only pairs that these
-    links leave apart are written by the wider join, which keeps dense groups of copies small.
+    ``marks`` holds distinct fingerprints ``f``. A run of equal variants is compared in one task; it
+    holds distinct fingerprints that agree in a whole segment but one bit, eight bytes each.
     """
-    if max_bits < 1:
-        return marks.select("f", F.col("f").alias("group"))
-    ones = (marks.select("f", F.explode(F.array(*[F.struct(F.lit(b).alias("bit"), _without_bit(b).alias("rest"))
-                                                  for b in range(BITS)])).alias("v"))
-            .groupBy("v").agg(F.min("f").alias("a"), F.max("f").alias("b")).where("a < b").select("a", "b"))
-    grouped = _grouped(marks, ones)
-    if max_bits == 1:
-        return grouped
-    left = _variants(grouped, max_bits)
-    right = left.select(F.col("f").alias("f2"), F.col("group").alias("group2"), "bit", "rest")
-    near = F.bit_count(F.col("f").bitwiseXOR(F.col("f2"))) <= max_bits
-    pairs = left.join(right, (left["bit"] == right["bit"]) & (left["rest"] == right["rest"])
-                      & (F.col("group") < F.col("group2")) & near).select("group", "group2")
-    merged = components(pairs)
-    return (grouped.join(merged, grouped["group"] == merged["node"], "left")
-            .select("f", F.coalesce("component", "group").alias("group")))
-
-
-def _grouped(marks: DataFrame, links: DataFrame) -> DataFrame:
-    found = components(links)
-    return written(marks.join(found, marks["f"] == found["node"], "left")
-                   .select("f", F.coalesce("component", "f").alias("group")), "simhash")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.zeros((2, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                kept = np.concatenate([kept, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]], 1)
+            # The last run may go on in the next batch.
+            cut = kept.shape[1] if batch is None else int(np.searchsorted(kept[0], kept[0, -1])) if kept.size else 0
+            a, b = links_in_runs(kept[0, :cut], kept[1, :cut], max_bits)
+            kept = kept[:, cut:]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    n_tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Few bytes become many rows here, so the split into tasks must not follow the bytes.
+    spread = marks.repartition(n_tasks, "f").select(F.explode(deletion_variants(F.col("f"), max_bits)).alias("v"), "f")
+    return (spread.repartition(n_tasks, "v").sortWithinPartitions("v").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -122,10 +135,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     have fingerprint 0 and link like others; a null key is never the smallest unless it is alone.
     """
     marks = written(fingerprints(docs, key, text, shingle_words), "simhash")
-    groups = linked_fingerprints(marks.select(F.col("fingerprint").alias("f")).distinct(), max_bits)
+    found = components(linked_fingerprints(marks.select(F.col("fingerprint").alias("f")).distinct(), max_bits))
     firsts = marks.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    # Smallest key per group from one row per fingerprint, then one row per fingerprint again.
-    groups = written(groups.join(firsts, groups["f"] == firsts["fingerprint"]).select("f", "group", "first"), "simhash")
+    groups = written(firsts.join(found, firsts["fingerprint"] == found["node"], "left")
+                     .select(F.col("fingerprint").alias("f"), F.coalesce("component", "fingerprint").alias("group"),
+                             "first"), "simhash")
     lowest = groups.groupBy("group").agg(F.min("first").alias("component"))
     named = groups.join(lowest, "group").select("f", "component")
     return marks.join(named, marks["fingerprint"] == named["f"]).select(key, "fingerprint", "component")
