@@ -122,7 +122,7 @@ def linked_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
 
     n_tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Few bytes become many rows here, so the split into tasks must not follow the bytes.
-    spread = marks.repartition(n_tasks, "f").select(F.explode(deletion_variants(F.col("f"), max_bits)).alias("v"), "f")
+    spread = marks.repartition(n_tasks).select(F.explode(deletion_variants(F.col("f"), max_bits)).alias("v"), "f")
     return (spread.repartition(n_tasks, "v").sortWithinPartitions("v").mapInArrow(run, "a long, b long"))
 
 
