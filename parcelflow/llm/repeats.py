@@ -6,10 +6,10 @@ sorts the ranks, and a position leaves as soon as its rank is unique:
 
 1. Each window of LENGTH bytes picks its smallest SEED-byte hash as anchor. Neighbouring windows
    share anchors, so a run of windows is one row. Equal windows pick equal anchors, so a run whose
-   seed is unique holds no repeat.
-2. The rank grows to all bytes of the run. Runs with equal ranks are repeats as a whole.
-3. The windows of runs that share a seed but not all bytes are ranked one by one, by the pair of
-   ranks of their first half and of the half at the offset behind it.
+   seed is unique holds no repeat; runs that are equal in all their bytes are repeats as a whole.
+2. The other runs are cut into steps of STEP windows, counted from the anchor. All windows of a step
+   share all but STEP - 1 bytes: the prefix by which steps are ranked next.
+3. Windows of steps that share this prefix, but not all bytes, are ranked by all their bytes.
 
 Ranks are 64-bit hashes of the prefixes, the same on every executor, so none are handed out.
 """
@@ -29,6 +29,7 @@ from parcelflow.llm.common import documents, text_slices, written
 
 LENGTH = 200
 SEED = 24
+STEP = 16
 BASE = 0x9E3779B97F4A7C13
 PLACE_BITS = 31  # an Arrow text is shorter than two gigabytes
 
@@ -83,11 +84,11 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(texts: Sequence[bytes], length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text number, first window, windows, and the ranks of the
-    seed and of all bytes of the run."""
+    """Runs of windows with one anchor: text number, first window, windows, the anchor's distance from
+    the first window, and the ranks of the seed and of all bytes of the run."""
     raw, sizes = b"".join(texts), np.array([len(t) for t in texts], np.int64)
     if len(raw) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     begins = np.cumsum(sizes) - sizes
     ranks = Ranks(raw)
     seeds = ranks.of_all(seed)
@@ -105,7 +106,8 @@ def runs(texts: Sequence[bytes], length: int, seed: int) -> tuple[np.ndarray, ..
     counts = np.diff(np.append(starts, len(anchors)))
     starts, counts = starts[inside[starts]], counts[inside[starts]]
     owner = np.searchsorted(begins, starts, side="right") - 1
-    return (owner, starts - begins[owner], counts, seeds[anchors[starts].astype(np.int64)].view(np.int64),
+    at = anchors[starts].astype(np.int64)
+    return (owner, starts - begins[owner], counts, at - starts, seeds[at].view(np.int64),
             (ranks.of(starts, counts + length - 1) + counts.astype(np.uint64)).view(np.int64))
 
 
@@ -114,29 +116,60 @@ def _ranked_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            owner, start, count, head, whole = runs(texts, length, seed)
-            rows = batch.column(0).to_numpy()[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows, start.astype(np.int32), count.astype(np.int32), head, whole)],
-                                             names=["row", "start", "windows", "head", "rest"])
-
-    return docs.select("row", "text").mapInArrow(run, "row long, start int, windows int, head long, rest long")
-
-
-def _ranked_windows(found: DataFrame, length: int) -> DataFrame:
-    """Each window of the runs listed in ``runs``, ranked by its two halves."""
-    half = length // 2
+            owner, *places, head, rest = runs(texts, length, seed)
+            columns = [batch.column(0).to_numpy()[owner], *(x.astype(np.int32) for x in places), head, rest]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns],
+                                             names=["row", "start", "windows", "anchor", "head", "rest"])
+
+    return docs.select("row", "text").mapInArrow(
+        run, "row long, start int, windows int, anchor int, head long, rest long")
+
+
+def steps(text: bytes, listed: Sequence[dict], length: int, step: int) -> tuple[list, ...]:
+    """Cut runs of a text into steps: first window, windows, the ranks of the bytes that all windows of
+    a full step share and of all bytes, and the bytes before and after the shared ones."""
+    ranks = Ranks(text)
+    start, windows, anchor = (np.array([r[c] for r in listed], np.int64) for c in ("start", "windows", "anchor"))
+    anchor += start
+    nearest, farthest = (anchor - start - windows + 1) // step, (anchor - start) // step
+    counts = farthest - nearest + 1
+    run = np.repeat(np.arange(len(listed)), counts)
+    number = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts) + nearest[run]
+    shared = anchor[run] - number * step  # the last window of a full step starts here
+    first = np.maximum(shared - step + 1, start[run])
+    stop = np.minimum(shared, (start + windows - 1)[run]) + 1
+    after = shared + length - step + 1
+    return (first.astype(np.int32), (stop - first).astype(np.int32),
+            ranks.of(shared, length - step + 1).view(np.int64),
+            (ranks.of(first, stop - first + length - 1) + (shared - first).astype(np.uint64)).view(np.int64),
+            [text[a:b] for a, b in zip(first.tolist(), shared.tolist())],
+            [text[a:b] for a, b in zip(after.tolist(), (stop + length - 1).tolist())])
+
+
+def _ranked_steps(found: DataFrame, length: int, step: int) -> DataFrame:
+    """The steps of the runs listed in ``runs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            for row, text, listed in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()):
-                ranks = Ranks(text)
-                starts = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in listed])
-                columns = [np.full(len(starts), row, np.int64), starts.astype(np.int32), np.ones(len(starts), np.int32),
-                           ranks.of(starts, half).view(np.int64), ranks.of(starts + half, length - half).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                                 names=["row", "start", "windows", "head", "rest"])
+            cuts = [steps(t, r, length, step) for t, r in zip(texts, batch.column(2).to_pylist())]
+            rows = np.repeat(batch.column(0).to_numpy(), [len(c[0]) for c in cuts])
+            numbers = [pa.array(np.concatenate([c[i] for c in cuts])) for i in range(4)]
+            edges = [pa.array([x for c in cuts for x in c[i]], pa.binary()) for i in (4, 5)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *numbers, *edges],
+                                             names=["row", "start", "windows", "head", "rest", "left", "right"])
+
+    return found.select("row", "text", "runs").mapInArrow(
+        run, "row long, start int, windows int, head long, rest long, left binary, right binary")
+
 
-    return found.select("row", "text", "runs").mapInArrow(run, "row long, start int, windows int, head long, rest long")
+def _ranked_windows(found: DataFrame, step: int) -> DataFrame:
+    """Each window of some steps, ranked by the shared bytes and then by its own on either side."""
+    single = found.select("row", "start", "head", "left", "right",
+                          F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("at"))
+    n_left = F.octet_length("left") - F.col("at")
+    own = F.xxhash64(F.substring("left", F.col("at") + 1, F.lit(step)), F.substring("right", F.lit(1), step - 1 - n_left))
+    return single.select("row", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("windows"), "head",
+                         own.alias("rest"))
 
 
 def _neighbours(ranked: DataFrame) -> DataFrame:
@@ -146,26 +179,26 @@ def _neighbours(ranked: DataFrame) -> DataFrame:
     for them where the same head also occurs with another rest.
     """
     order = W.partitionBy("head").orderBy("rest")
-    before, after = F.lag("rest").over(order), F.lead("rest").over(order)
-    least = F.first("rest").over(order)
-    pairs = ranked.select("row", "start", "windows", "rest", before.alias("before"), after.alias("after"),
-                          least.alias("least"))
+    pairs = ranked.select("*", F.lag("rest").over(order).alias("before"), F.lead("rest").over(order).alias("after"),
+                          F.first("rest").over(order).alias("least"))
     again = F.coalesce(F.col("rest") == F.col("after"), F.lit(False))
-    return pairs.select("row", "start", "windows",
-                        (again | F.coalesce(F.col("rest") == F.col("before"), F.lit(False))).alias("repeated"),
-                        (~again & (F.col("after").isNotNull() | (F.col("least") != F.col("rest")))).alias("open"))
+    return (pairs.withColumn("repeated", again | F.coalesce(F.col("rest") == F.col("before"), F.lit(False)))
+            .withColumn("open", ~again & (F.col("after").isNotNull() | (F.col("least") != F.col("rest"))))
+            .drop("before", "after", "least").where("repeated or open"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED, step: int = STEP) -> DataFrame:
     """For each ``row`` of ``docs`` (``row``, ``text``) that holds repeats: ``spans``, an array of
     (start, windows), where ``windows`` windows of ``length`` bytes from ``start`` on occur elsewhere.
     """
-    listed = F.collect_list(F.struct("start", "windows"))
-    compared = written(_neighbours(_ranked_runs(docs, length, seed)).where("repeated or open"), "repeats")
-    unsure = compared.where("open").groupBy("row").agg(listed.alias("runs"))
-    single = _neighbours(_ranked_windows(docs.join(unsure, "row"), length)).where("repeated")
-    both = compared.where("repeated").select("row", "start", "windows").union(single.select("row", "start", "windows"))
-    return both.groupBy("row").agg(listed.alias("spans"))
+    spans = lambda found: found.where("repeated").select("row", "start", "windows")
+    by_run = written(_neighbours(_ranked_runs(docs, length, seed)).drop("head", "rest"), "repeats")
+    unsure = by_run.where("open").groupBy("row").agg(
+        F.collect_list(F.struct("start", "windows", "anchor")).alias("runs"))
+    by_step = written(_neighbours(_ranked_steps(docs.join(unsure, "row"), length, step)).drop("rest"), "repeats")
+    by_window = _neighbours(_ranked_windows(by_step.where("open"), step))
+    return (spans(by_run).union(spans(by_step)).union(spans(by_window)).groupBy("row")
+            .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
 
 
 def cut(text: bytes, spans: Sequence[dict] | None, length: int = LENGTH) -> tuple[bytes, int]:
@@ -193,7 +226,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         raise ValueError("the seed must have 2 bytes at least and no more than the length")
     id_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), F.xxhash64(key, text).alias("row"), docs[text].alias("text"))
-    spans = written(repeated_spans(rows.select("row", "text"), length, seed), "repeats")
+    spans = written(repeated_spans(rows.select("row", "text"), length, seed, min(STEP, length)), "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
