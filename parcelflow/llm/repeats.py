@@ -168,8 +168,9 @@ def _ranked_windows(found: DataFrame, step: int) -> DataFrame:
                           F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("at"))
     n_left = F.octet_length("left") - F.col("at")
     own = F.xxhash64(F.substring("left", F.col("at") + 1, F.lit(step)), F.substring("right", F.lit(1), step - 1 - n_left))
-    return single.select("row", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("windows"), "head",
-                         own.alias("rest"))
+    # Both ranks cover all bytes here, so that a prefix that many texts share is no hot key.
+    return single.select("row", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("windows"),
+                         F.xxhash64("head", own).alias("head"), own.alias("rest"))
 
 
 def _neighbours(ranked: DataFrame) -> DataFrame:
