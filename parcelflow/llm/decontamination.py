@@ -87,7 +87,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
                          **columns) -> DataFrame:
     """The rows of ``docs`` that share no passage with the benchmark, with all their columns."""
     found = _overlaps(docs, benchmark, key, text, columns.get("item", "item_id"), columns.get("item_text", "text"))
-    return docs.join(found.select("row").distinct(), F.xxhash64(docs[key], docs[text]) == F.col("row"), "left_anti")
+    rows = found.select("row").distinct()
+    return docs.join(rows, F.xxhash64(docs[key], docs[text]) == rows["row"], "left_anti")
 
 
 def read_benchmark(spark: SparkSession, root: str) -> DataFrame:
