@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import year_month
 
-# A dimension joined by broadcast must stay below this many rows; above it the join
-# falls back to a shuffle join so executors never receive an unbounded table.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def monthly_mean(series: DataFrame, date_col: str, value_col: str,
                  out_col: str) -> DataFrame:
@@ -25,12 +21,6 @@ def monthly_mean(series: DataFrame, date_col: str, value_col: str,
                  F.count_if(F.col(value_col).isNull()).alias("missing")))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` only after checking that its row count is within ``max_rows``."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def attach_by_month(facts: DataFrame, monthly: DataFrame, date: Column,
                     value_cols: list[str]) -> DataFrame:
     """Left join ``facts`` to a monthly dimension on the calendar month of ``date``.

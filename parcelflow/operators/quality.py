@@ -66,10 +66,6 @@ def any_flag(flags: Sequence[str]) -> Column:
     return F.expr(any_flag_sql(flags))
 
 
-# Aggregates wider than this are split: whole-stage code generation stops at 100 fields.
-AGGREGATE_CHUNK = 64
-
-
 def flag_counts(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """One aggregate row: ``rows`` and one count per flag, in a single pass."""
     return df.selectExpr("count(1) AS rows", *[f"count_if({ident(f)}) AS {ident(f)}" for f in flags])
@@ -91,22 +87,11 @@ def unpivot_counts(counts: DataFrame, names: Sequence[str], name_col: str,
 def counted(df: DataFrame, names: Sequence[str], condition_sql: Callable[[str], str],
             name_col: str, count_col: str, pct_col: str) -> DataFrame:
     """Rows per name where ``condition_sql(name)`` holds, with its share of all rows.
-
-    Each aggregate covers at most ``AGGREGATE_CHUNK`` names so it stays code-generated;
-    the chunks read disjoint columns, so together they scan the table's data once.
+    One aggregate counts all names in one scan.
     """
-    parts = []
-    for i in range(0, len(names), AGGREGATE_CHUNK):
-        chunk = list(names[i:i + AGGREGATE_CHUNK])
-        agg = df.selectExpr("count(1) AS rows",
-                            *[f"count_if({condition_sql(n)}) AS {ident(f'_c{j}')}" for j, n in enumerate(chunk)])
-        agg = agg.toDF("rows", *chunk)
-        parts.append(unpivot_counts(agg, chunk, name_col, count_col, pct_col)
-                     .withColumn("position", F.col("position") + i))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = df.selectExpr("count(1) AS rows", *[f"count_if({condition_sql(n)}) AS {ident(f'_c{i}')}"
+                                                 for i, n in enumerate(names)])
+    return unpivot_counts(counts.toDF("rows", *names), names, name_col, count_col, pct_col)
 
 
 def flag_report(df: DataFrame, flags: Sequence[str]) -> DataFrame:

@@ -253,7 +253,7 @@ def resolve_agents(recs: DataFrame) -> DataFrame:
     norm_last = F.upper(F.regexp_replace(F.expr(strip_sql(ident("last"))), INNER_SPACE, " "))
     tokens = F.split(F.upper(F.expr(strip_sql(ident("first")))), INNER_SPACE)
     given = F.filter(tokens, lambda t: ~t.rlike(r"^[A-Z]\.?$") & (t != ""))
-    v = variants.select("*", norm_last.alias("last_n"), F.element_at(given, 1).alias("first_n"),
+    v = variants.select("*", norm_last.alias("last_n"), F.try_element_at(given, F.lit(1)).alias("first_n"),
                         F.upper(F.expr(strip_sql(ident("office")))).alias("office_n")).where(
         F.col("last_n").isNotNull() & (F.col("last_n") != ""))
     named = v.where(F.col("first_n").isNotNull())

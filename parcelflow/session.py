@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Reports count every column of a wide table in one generated aggregate.
+    "spark.sql.codegen.maxFields": "400",
 }
 
 

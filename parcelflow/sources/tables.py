@@ -14,48 +14,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables up to this size on disk may be spread over the cores after the scan.
-SPREAD_MAX_BYTES = 1 << 30
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
-
-    A small table stored as a few large row groups scans as fewer tasks than the session
-    can run at once, leaving all typing work to one core. Only then are its rows spread
-    round-robin over the available cores; a table over ``SPREAD_MAX_BYTES``, or one whose
-    scan already yields enough splits, is never reshuffled.
-    """
-    path = table_path(root, name)
-    df = spark.read.parquet(path)
-    return spread(df, path)
-
-
-def _size_on_disk(spark: SparkSession, path: str) -> int | None:
-    try:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(jpath).getLength())
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Repartition ``df`` to the default parallelism only when its scan has fewer splits
-    and the data at ``path`` is small enough that one round-robin shuffle is cheap.
-
-    Sessions that expose no partition count or file sizes keep the scan as it is.
-    """
-    spark = df.sparkSession
-    size = _size_on_disk(spark, path) if path else None
-    if size is None or size > SPREAD_MAX_BYTES:
-        return df
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Read ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def sold_extracts(spark: SparkSession, root: str) -> DataFrame:

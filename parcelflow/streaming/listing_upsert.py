@@ -41,7 +41,9 @@ def start(spark: SparkSession, landing: str, checkpoint: str, table_root: str,
     current = table(spark, table_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current.merge(status_rows(batch), f"batch-{batch_id}")
+        # Batches count from 0 in every new checkpoint, whose own id tells them apart.
+        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        current.merge(status_rows(batch), f"batch-{stream_id}-{batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
