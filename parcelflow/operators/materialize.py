@@ -1,64 +1,19 @@
-"""Written intermediate tables in the shared checkpoint folder, reused while sources are unchanged.
+"""Intermediate tables written to the shared checkpoint folder.
 
-The flagged sales table feeds dozens of reports. Recomputing its typing for each report
-repeats the most expensive work, and a filter over its flags would otherwise be pushed
-below the typing with every parser inlined. Writing it once as Parquet cuts the lineage:
-reports read typed columns with column pruning and predicate pushdown. The table is
-keyed by a stamp of its source files (path, size, modification time), so a changed
-source gets a new table and an unchanged one is never rebuilt.
+Writing cuts the lineage, so later steps read typed columns with pruning and pushdown instead of
+repeating the typing, and a lost executor does not repeat it either. Every call writes its own
+copy: results follow the current rules and input, and jobs that run together do not meet.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from parcelflow.session import run_folder
 
-from parcelflow.session import checkpoint_root
 
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def source_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short hash of every file under ``paths`` with its size and modification time.
-
-    Without access to the file system API (remote clients) the stamp covers the file
-    names the scan reads, which still changes when files are added or replaced.
-    """
-    entries = []
-    try:
-        for p in paths:
-            jpath, fs = _fs(spark, p)
-            files = fs.listFiles(jpath, True)
-            while files.hasNext():
-                st = files.next()
-                entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    except Exception:
-        entries = [f for p in paths for f in spark.read.parquet(p).inputFiles()]
-    return hashlib.sha256("|".join(sorted(entries)).encode()).hexdigest()[:20]
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        jpath, fs = _fs(spark, path)
-        return bool(fs.exists(jpath))
-    except Exception:
-        try:
-            spark.read.text(path)
-            return True
-        except Exception:
-            return False
-
-
-def materialized(spark: SparkSession, name: str, sources: Sequence[str],
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """Read table ``name`` built from ``sources``, writing it first if this version of the
-    sources has no complete copy (the writer's ``_SUCCESS`` marker) yet."""
-    path = f"{checkpoint_root(spark)}/tables/{name}-{source_stamp(spark, sources)}"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own and read it back."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

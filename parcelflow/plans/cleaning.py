@@ -21,6 +21,7 @@ from parcelflow.plans.sold import (
     REMOVAL_FLAGS,
     all_flag_names,
     analysis_ready_rows,
+    flagged_sales,
     flagged_table,
     geo_valid_rows,
     removed,
@@ -92,7 +93,7 @@ def clean_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     Returns the one-row summary of row and column counts.
     """
     flagged_path = f"{out_dir}/flagged"
-    flagged_table(spark, root).write.mode("overwrite").parquet(flagged_path)
+    flagged_sales(spark, root).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     flags = all_flag_names(flagged.columns)
 

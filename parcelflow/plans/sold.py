@@ -188,9 +188,8 @@ def flagged_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flagged_table(spark: SparkSession, root: str) -> DataFrame:
-    """The flagged sales as a written table, rebuilt only when a source file changes."""
-    sources = [tables.table_path(root, tables.SOLD), tables.table_path(root, tables.RATES)]
-    return materialized(spark, "flagged_sales", sources, lambda: flagged_sales(spark, root))
+    """The flagged sales as a table written for the calling job, so it always follows the rules."""
+    return materialized(flagged_sales(spark, root), "flagged_sales")
 
 
 def removed(df: DataFrame) -> F.Column:

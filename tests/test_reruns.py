@@ -41,3 +41,13 @@ def test_all_missing_value_texts_become_null(spark, scratch):
     values = ["#NA", "-nan", "1.#IND", "-1.#QNAN", "NULL", "kept"]
     spark.createDataFrame([(v, "x") for v in values], "a string, b string").coalesce(1).write.csv(f"{scratch}/c", header=True)
     assert [r.a for r in scan_csv(spark, f"{scratch}/c").where("a is not null").collect()] == ["kept"]
+
+
+def test_a_changed_rule_shows_at_once(spark, data_root, monkeypatch):
+    from parcelflow.plans import cleaning, sold
+
+    before = {r.flag: r.true_count for r in cleaning.sold_flag_report(spark, f"{data_root}/sf0.001").collect()}
+    rules = sold.apply_rules
+    monkeypatch.setattr(sold, "apply_rules", lambda df, r: rules(df, r).withColumn("missing_close_date_flag", F.lit(False)))
+    after = {r.flag: r.true_count for r in cleaning.sold_flag_report(spark, f"{data_root}/sf0.001").collect()}
+    assert before["missing_close_date_flag"] > 0 and after["missing_close_date_flag"] == 0
