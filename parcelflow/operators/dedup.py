@@ -41,16 +41,17 @@ def duplicate_keys(df: DataFrame, key: str, file_col: str) -> DataFrame:
     """Keys with more than one row: ``rows``, distinct ``files``, distinct whole-row
     ``distinct_versions`` and whether all copies are ``identical``.
 
-    Works on distinct rows first (a partial aggregate), then per key and file, then per key:
-    every stage combines map-side and none holds all copies of a key in memory.
+    Keys are counted first, so whole rows are compared, and shuffled, only for keys that repeat.
+    Every stage combines map-side and none holds all copies of a key in memory.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").select("_repeated"))
+    versions = df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_file = versions.groupBy(key, file_col).agg(F.sum("_n").alias("_rows"),
                                                    F.count(F.lit(1)).alias("_versions"))
     per_key = per_file.groupBy(key).agg(F.sum("_rows").alias("rows"),
                                         F.count(F.lit(1)).alias("files"),
                                         F.sum("_versions").alias("distinct_versions"))
-    return (per_key.where(F.col("rows") > 1)
-            .select(key, F.col("rows").cast("bigint"), F.col("files").cast("bigint"),
-                    F.col("distinct_versions").cast("bigint"),
-                    (F.col("distinct_versions") == 1).alias("identical")))
+    return per_key.select(key, F.col("rows").cast("bigint"), F.col("files").cast("bigint"),
+                          F.col("distinct_versions").cast("bigint"),
+                          (F.col("distinct_versions") == 1).alias("identical"))

@@ -5,14 +5,15 @@ one task, so a group holding a large share of rows with mostly distinct values (
 square foot in one busy month) needs that many map entries in one place. This operator
 gets the same answer (linear interpolation between order statistics) in two passes:
 
-1. A histogram per group over log-scale buckets (64 per factor of two, so a bucket spans
+1. Equal values of a group are counted once, the only pass over the rows. The counts make a
+   histogram per group over log-scale buckets (64 per factor of two, so a bucket spans
    about 1% of value). Each group's histogram is small; its running counts tell which
    bucket holds each order statistic the percentiles need.
-2. Only rows in those buckets are kept; their distinct values are counted and ranked
-   within the bucket, which gives the values at the needed ranks.
+2. Only the counts in those buckets are kept and ranked within the bucket, which gives the
+   values at the needed ranks.
 
-Every shuffle is keyed by (group, bucket) or (group, bucket, value), so a hot group
-spreads over many tasks; nothing holds a whole group.
+Every shuffle is keyed by (group, value) or (group, bucket) and holds counts, so neither a hot
+group nor a common value lands whole in one task.
 """
 
 from __future__ import annotations
@@ -72,15 +73,13 @@ def aggregate_with_percentiles(df: DataFrame, keys: Sequence[str], aggs: Sequenc
                                specs: dict[str, tuple[Column, float]]) -> DataFrame:
     """``df.groupBy(keys).agg(aggs)`` plus the exact percentiles of ``specs`` per group.
 
-    With no keys the whole table is one group (a constant key, so no cross join).
+    With no keys the whole table is one group, which has its row even if the table is empty.
     """
-    keys = list(keys)
-    if not keys:
-        df = df.withColumn("_all", F.lit(1))
-        keys = ["_all"]
-    base = df.groupBy(*keys).agg(*aggs)
-    out = join_on_keys(base, group_percentiles(df, keys, specs), keys)
-    return out.drop("_all") if keys == ["_all"] else out
+    if keys:
+        return join_on_keys(df.groupBy(*keys).agg(*aggs), group_percentiles(df, keys, specs), keys)
+    base = df.agg(*aggs).withColumn("_all", F.lit(1))
+    return join_on_keys(base, group_percentiles(df.withColumn("_all", F.lit(1)), ["_all"], specs),
+                        ["_all"]).drop("_all")
 
 
 def _percentiles(vals: DataFrame, keys: list[str], wanted: list[tuple[int, int, float]]) -> DataFrame:
@@ -89,9 +88,10 @@ def _percentiles(vals: DataFrame, keys: list[str], wanted: list[tuple[int, int,
     ``wanted`` lists (spec number, slot, p).
     """
     gkeys = keys + ["_s"]
-    vals = vals.withColumn("_b", _bucket(F.col("_v")))
+    counts = (vals.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_k"))
+              .withColumn("_b", _bucket(F.col("_v"))))
     gw = Window.partitionBy(*gkeys)
-    hist = vals.groupBy(*gkeys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = counts.groupBy(*gkeys, "_b").agg(F.sum("_k").alias("_c"))
     hist = (hist.withColumn("_end", F.sum("_c").over(gw.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_n", F.sum("_c").over(gw)))
     spec_list = F.array(*[F.struct(F.lit(q).alias("q"), F.lit(slot).alias("s"), F.lit(p).alias("p"))
@@ -107,12 +107,11 @@ def _percentiles(vals: DataFrame, keys: list[str], wanted: list[tuple[int, int,
                        "_q", "_p", "_side", (F.col("_rank") - (F.col("_end") - F.col("_c"))).alias("_r"), "_n"))
     wanted_buckets = targets.select(*[f"_t{i}" for i in range(len(gkeys))], "_tb").distinct()
     key_match = [F.col(k).eqNullSafe(F.col(f"_t{i}")) for i, k in enumerate(gkeys)] + [F.col("_b") == F.col("_tb")]
-    near = vals.join(wanted_buckets, key_match, "left_semi")
-    counts = near.groupBy(*gkeys, "_b", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    near = counts.join(wanted_buckets, key_match, "left_semi")
     bw = Window.partitionBy(*gkeys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_to", F.sum("_k").over(bw))
+    ranked = near.withColumn("_to", F.sum("_k").over(bw))
     pick = key_match + [F.col("_r") >= F.col("_to") - F.col("_k"), F.col("_r") < F.col("_to")]
-    chosen = counts.join(targets, pick).select(*keys, "_q", "_p", "_side", "_n", "_v")
+    chosen = ranked.join(targets, pick).select(*keys, "_q", "_p", "_side", "_n", "_v")
     per_spec_value = chosen.groupBy(*keys, "_q").agg(
         F.max("_n").alias("_n"), F.max("_p").alias("_p"),
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),

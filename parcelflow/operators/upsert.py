@@ -1,16 +1,18 @@
 """A keyed current-state table maintained by upserts, safe to rerun and to restart.
 
-The table is a series of Parquet versions ``<root>/v=<n>`` plus a ledger of commits
-``<root>/_ledger``. A merge reads the latest committed version, folds in the new rows
-with the same ``max(struct(order..., row))`` aggregate as :func:`latest_per_key` (partial
-aggregation, so a hot key is reduced map-side), writes version ``n + 1`` and only then
-appends its ledger row. A merge whose commit id is already in the ledger does nothing,
-and a crash between the two writes leaves an uncommitted version that the retry
-overwrites, so every batch lands exactly once.
+The table is a series of Parquet deltas ``<root>/v=<n>`` plus a ledger of commits
+``<root>/_ledger``. A merge reduces only the new rows, with the same
+``max(struct(order..., row))`` aggregate as :func:`latest_per_key`, writes them as delta
+``n + 1`` and only then appends its ledger row, so its cost follows the new rows and not the
+table. Readers fold all committed deltas; :meth:`KeyedTable.compact` folds them into one from
+time to time. A merge whose commit id is already in the ledger does nothing, and a crash
+between the two writes leaves an uncommitted delta that the retry overwrites, so every batch
+lands exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -18,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LEDGER_SCHEMA = "version bigint, commit_id string, committed_at timestamp"
+#: ``first_version``: the oldest delta that the table consists of since this commit.
+LEDGER_SCHEMA = "version bigint, commit_id string, first_version bigint, committed_at timestamp"
 
 
 class KeyedTable:
@@ -38,13 +41,19 @@ class KeyedTable:
         """Commit ids already merged, with their versions (a few rows per merged batch)."""
         return {r["commit_id"]: r["version"] for r in self.ledger().collect()}
 
-    def latest_version(self) -> int | None:
-        versions = list(self.committed().values())
-        return max(versions) if versions else None
+    def _deltas(self) -> list[str]:
+        """Paths of the committed deltas that make up the table."""
+        ledger = self.ledger().select("version", "first_version").distinct().collect()
+        first = max((r.first_version for r in ledger), default=0)
+        return [f"{self.root}/v={v}" for v in sorted({r.version for r in ledger}) if v >= first]
 
     def current(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+        """One row per key, or None before the first merge."""
+        paths = self._deltas()
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return rows if len(paths) == 1 else self._folded(rows)
 
     def merge(self, updates: DataFrame, commit_ids: str | Sequence[str]) -> bool:
         """Upsert ``updates`` (one row per input record, ``count_col`` optional) as the
@@ -62,15 +71,28 @@ class KeyedTable:
             raise ValueError("a merge must not mix merged and pending commits")
         if self.count_col not in updates.columns:
             updates = updates.withColumn(self.count_col, F.lit(1).cast("bigint"))
-        version = (max(done.values()) + 1) if done else 0
-        current = None if not done else self.spark.read.parquet(f"{self.root}/v={max(done.values())}")
-        rows = updates if current is None else current.unionByName(updates.select(*current.columns))
-        merged = fold_latest(rows, self.key, [F.col(c) for c in self.order], self.count_col)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        self._commit(updates, ids, compacts=False)
+        return True
+
+    def compact(self) -> None:
+        """Fold all deltas into one, so that later reads have less to fold.
+
+        The old deltas stay on disk for readers that started before.
+        """
+        paths = self._deltas()
+        if len(paths) > 1:
+            self._commit(self.spark.read.parquet(*paths), [f"compaction-{uuid.uuid4().hex}"], compacts=True)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return fold_latest(rows, self.key, [F.col(c) for c in self.order], self.count_col)
+
+    def _commit(self, rows: DataFrame, ids: Sequence[str], compacts: bool) -> None:
+        version = max(self.committed().values(), default=-1) + 1
+        self._folded(rows).write.mode("overwrite").parquet(f"{self.root}/v={version}")
         stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(version, i, stamp) for i in ids], LEDGER_SCHEMA) \
+        first = version if compacts else 0
+        self.spark.createDataFrame([(version, i, first, stamp) for i in ids], LEDGER_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger")
-        return True
 
 
 def fold_latest(rows: DataFrame, key: str, order: Sequence[Column], count_col: str) -> DataFrame:

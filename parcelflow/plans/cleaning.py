@@ -15,7 +15,6 @@ from parcelflow.functions.sql import ident
 from parcelflow.operators.quality import counted, flag_counts, flag_report, geo_report
 from parcelflow.plans import schema
 from parcelflow.plans.sold import (
-    ANALYSIS_READY_COLUMNS,
     COORDINATE_FLAGS,
     GEO_VALID_COLUMNS,
     REMOVAL_FLAGS,
@@ -115,9 +114,8 @@ def clean_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         "columns_final": columns_in + 22 - len(dropped),
     }
 
-    analysis_ready_rows(flagged).drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/analysis_ready")
-    geo_valid_rows(flagged).drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/geo_valid")
-    quarantine_rows(flagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    for tier in TIERS:
+        write_tier(flagged, tier, dropped, out_dir)
 
     # The four reports are small; they are built from the single count row above.
     n = totals["rows"]
@@ -143,6 +141,23 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where(removed(flagged)).select("source_file", "ListingKey", reasons.alias("reasons"))
 
 
+TIERS = {"analysis_ready": analysis_ready_rows, "geo_valid": geo_valid_rows, "quarantine": quarantine_rows}
+
+
+def write_tier(flagged: DataFrame, tier: str, dropped: list[str], out_dir: str) -> DataFrame:
+    """Write one of TIERS under ``out_dir``, without the dropped columns, and read it back."""
+    rows = TIERS[tier](flagged).drop(*dropped)
+    rows.write.mode("overwrite").parquet(f"{out_dir}/{tier}")
+    return flagged.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/{tier}")
+
+
+def written_tiers(spark: SparkSession, root: str, *tiers: str) -> list[DataFrame]:
+    """Clean the sales and write the named tiers side by side into a fresh folder."""
+    flagged, out = flagged_table(spark, root), run_folder(spark, "cleaned_sales")
+    dropped = [r["column"] for r in dropped_columns(flagged).collect()]
+    return [write_tier(flagged, tier, dropped, out) for tier in tiers]
+
+
 # ---------------------------------------------------------------- registered queries
 
 def clean_sold(spark: SparkSession, root: str) -> DataFrame:
@@ -157,11 +172,15 @@ def sold_quality_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_analysis_ready(spark: SparkSession, root: str) -> DataFrame:
-    return analysis_ready_rows(flagged_table(spark, root)).select(*ANALYSIS_READY_COLUMNS)
+    """Write the analysis-ready sales; return their core columns."""
+    ready, = written_tiers(spark, root, "analysis_ready")
+    return ready.select(*schema.PROTECTED_COLUMNS)
 
 
 def sold_geo_valid(spark: SparkSession, root: str) -> DataFrame:
-    return geo_valid_rows(flagged_table(spark, root)).select(*GEO_VALID_COLUMNS)
+    """Write the map-ready sales; return what a map needs of them."""
+    valid, = written_tiers(spark, root, "geo_valid")
+    return valid.select(*GEO_VALID_COLUMNS)
 
 
 def sold_flag_report(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +204,8 @@ def cleaned_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def removed_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_rows(flagged_table(spark, root))
+    """Write the removed sales next to the analysis-ready ones; return them with their reasons."""
+    return written_tiers(spark, root, "analysis_ready", "quarantine")[1]
 
 
 def flag_rates_by_month(spark: SparkSession, root: str) -> DataFrame:

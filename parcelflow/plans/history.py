@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import file_month, parse_date, parse_number
 from parcelflow.functions.sql import ident
-from parcelflow.functions.text import is_missing_sql, strip_sql
+from parcelflow.functions.text import strip_sql
 from parcelflow.operators.dedup import duplicate_keys, exact_repeats, latest_per_key
 from parcelflow.operators.profile import dtype_report, missing_report, numeric_summary, table_shape, value_counts
+from parcelflow.operators.upsert import KeyedTable
 from parcelflow.plans import schema
 from parcelflow.plans.sold import type_sold
+from parcelflow.session import run_folder
 from parcelflow.sources import tables
 from parcelflow.sources.reports import write_report
 
@@ -67,8 +69,8 @@ def sold_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_sold_history(spark: SparkSession, root: str) -> DataFrame:
-    """Missing-value report of residential sales (the profile's main table)."""
-    return sold_missing_report(tables.sold_extracts(spark, root))
+    """Run the full profile into a fresh folder; return the missing-value report of residential sales."""
+    return profile_sold_job(spark, root, run_folder(spark, "sold_profile"))
 
 
 def profile_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -98,29 +100,22 @@ def yn_value_counts(spark: SparkSession, root: str) -> DataFrame:
     for c in yn:
         v = F.expr(f"lower({strip_sql(ident(c))})")
         aggs += [F.count_if(v == "true").alias(f"{c}__t"), F.count_if(v == "false").alias(f"{c}__f")]
-    counts = sold.agg(*aggs)
-    rows = [counts.select(F.lit(c).alias("column"), F.col(f"{c}__t").alias("true_count"),
-                          F.col(f"{c}__f").alias("false_count"),
-                          (F.col("rows") - F.col(f"{c}__t") - F.col(f"{c}__f")).alias("missing_count"))
-            for c in yn]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    counts = F.array(*[F.struct(
+        F.lit(c).alias("column"), F.col(f"{c}__t").alias("true_count"), F.col(f"{c}__f").alias("false_count"),
+        (F.col("rows") - F.col(f"{c}__t") - F.col(f"{c}__f")).alias("missing_count")) for c in yn])
+    return sold.agg(*aggs).select(F.inline(counts))
 
 
 def category_fill_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How many values of each category column cleaning fills with ``Unknown``, and the
-    distinct values after filling (case kept). Missing-value tokens count as filled, as
-    they are null once typed."""
+    """How many null or blank values of each category column become ``Unknown``, and the
+    distinct values after trimming and filling (case kept)."""
     sold = tables.sold_extracts(spark, root)
     present = [c for c in schema.CATEGORY_COLUMNS if c in sold.columns]
-    filled = {c: F.expr(f"CASE WHEN {is_missing_sql(ident(c))} THEN 'Unknown' ELSE {strip_sql(ident(c))} END")
-              for c in present}
     long = sold.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), filled[c].alias("value"),
-                 F.expr(is_missing_sql(ident(c))).alias("was_filled")) for c in present
-    ])).alias("e")).select("e.*")
+        F.struct(F.lit(c).alias("column"), F.expr(f"coalesce({strip_sql(ident(c))}, '')").alias("value"))
+        for c in present])).alias("e")).select(
+        "e.column", F.when(F.col("e.value") == "", "Unknown").otherwise(F.col("e.value")).alias("value"),
+        (F.col("e.value") == "").alias("was_filled"))
     # Distinct (column, value) pairs first: a partial aggregate bounded by the distinct values.
     per_value = long.groupBy("column", "value").agg(F.count_if("was_filled").alias("filled"))
     return per_value.groupBy("column").agg(F.sum("filled").cast("bigint").alias("filled_count"),
@@ -225,18 +220,19 @@ def late_sales_restatement(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest record per key
 
-def sold_latest(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """One typed sold row per listing: latest file month, then largest close price
+def latest_sales(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One typed row per listing of raw sales: latest file month, then largest close price
     (nulls last); ``copies`` counts the key's input rows. ``columns`` limits the typed
     payload to what the caller needs (all columns by default)."""
-    raw = tables.sold_extracts(spark, root)
     if columns is not None:
-        keep = ["ListingKey", "source_file", "ClosePrice", *[c for c in columns if c not in
-                                                             ("ListingKey", "source_file", "ClosePrice")]]
-        raw = raw.select(*keep)
-    typed = type_sold(raw)
+        raw = raw.select(*dict.fromkeys(["ListingKey", "source_file", "ClosePrice", *columns]))
     order = [file_month("source_file"), F.col("ClosePrice").isNotNull(), F.col("ClosePrice")]
-    return latest_per_key(typed, "ListingKey", order)
+    return latest_per_key(type_sold(raw), "ListingKey", order)
+
+
+def sold_latest(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest record of each listing in the sold history (see :func:`latest_sales`)."""
+    return latest_sales(tables.sold_extracts(spark, root), columns)
 
 
 LATEST_COLUMNS = ["source_file", "CloseDate", "ClosePrice", "PropertyType", "City", "ListOfficeName"]
@@ -261,34 +257,26 @@ def sold_upsert_rows(sold: DataFrame) -> DataFrame:
 
 
 def merge_sold_months(spark: SparkSession, sold: DataFrame, table_root: str,
-                      months: list[str] | None = None, months_per_merge: int | None = None) -> DataFrame:
-    """Upsert monthly sold files into the current sold table, in month order.
+                      months: list[str] | None = None) -> DataFrame:
+    """Upsert monthly sold files into the current sold table, one after another in month order.
 
     The table is keyed by listing; a later file replaces a key's row and a new key is
     inserted. Months already in the table's ledger are skipped, so rerunning a month or
-    resuming after a stop changes nothing. Pending months are merged ``months_per_merge``
-    at a time (all at once by default): a backfill is one shuffle, a monthly run merges
-    its single new month.
+    resuming after a stop changes nothing. Each merge reads and writes its own month only.
     """
-    from parcelflow.operators.upsert import KeyedTable
-
     table = KeyedTable(spark, table_root, "ListingKey", SOLD_ORDER)
-    rows = sold_upsert_rows(sold)
-    if months is None:
-        months = sorted(r[0] for r in rows.select("_file_month").distinct().collect())
-    done = table.committed()
-    pending = [m for m in sorted(months) if f"month-{m}" not in done]
-    step = months_per_merge or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
-        table.merge(rows.where(F.col("_file_month").isin(chunk)), [f"month-{m}" for m in chunk])
+    files: dict[str, list[str]] = {}
+    for r in sold.select("source_file", file_month("source_file").alias("month")).distinct().collect():
+        files.setdefault(r.month, []).append(r.source_file)
+    for m in sorted(files if months is None else set(months) & set(files)):
+        # Naming the files lets the scan skip row groups of other months.
+        table.merge(sold_upsert_rows(sold.where(F.col("source_file").isin(files[m]))), f"month-{m}")
     return table.current()
 
 
 def merge_sold_month_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Build the current sold table month by month under the checkpoint root."""
-    from parcelflow.session import run_folder
-
-    cur = merge_sold_months(spark, tables.sold_extracts(spark, root), run_folder(spark, "sold_current"))
+    sold = tables.sold_extracts(spark, root).select("ListingKey", *LATEST_COLUMNS)
+    cur = merge_sold_months(spark, sold, run_folder(spark, "sold_current"))
     return cur.select("ListingKey", "source_file", "copies", "CloseDate", "ClosePrice",
                       "PropertyType", "City", "ListOfficeName")

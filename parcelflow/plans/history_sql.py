@@ -177,8 +177,8 @@ CATEGORY_COLUMNS = ("PropertySubType", "CountyOrParish", "City", "PostalCode", "
                     "BuyerOfficeName", "ListAgentFirstName", "ListAgentLastName", "BuyerAgentFirstName",
                     "BuyerAgentLastName", "MlsStatus")
 CATEGORY_FILL_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE {d.missing(c)}) AS filled_count,
-       count(DISTINCT {d.fill(c)}) AS distinct_after_fill FROM sold_extracts""" for c in CATEGORY_COLUMNS)
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE coalesce({d.strip(c)}, '') = '') AS filled_count,
+       count(DISTINCT coalesce(nullif({d.strip(c)}, ''), 'Unknown')) AS distinct_after_fill FROM sold_extracts""" for c in CATEGORY_COLUMNS)
 
 _MEASURES = ("ClosePrice", "LivingArea", "DaysOnMarket")
 _STATS = (("count", "CAST(count({m}) AS DOUBLE)"), ("mean", "avg({m})"), ("std", "stddev_samp({m})"),

@@ -17,6 +17,7 @@ from parcelflow.operators.typing import apply_declared_types, typed_column
 from parcelflow.plans import schema
 from parcelflow.plans.history import sold_latest
 from parcelflow.plans.sold import COORDINATE_FLAGS, coordinate_rules
+from parcelflow.session import run_folder
 from parcelflow.sources import tables
 
 
@@ -56,12 +57,18 @@ def listing_history(listed: DataFrame, months: Sequence[str] | None = None) -> D
 
 
 def build_listing_history(spark: SparkSession, root: str) -> DataFrame:
-    return listing_history(tables.listing_extracts(spark, root))
+    """Write the listing history of all months into a fresh folder and return it."""
+    history = listing_history(tables.listing_extracts(spark, root))
+    path = run_folder(spark, "listing_history")
+    write_listing_history(history, path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
 def write_listing_history(history: DataFrame, path: str) -> None:
-    """Write the history partitioned by ``extract_month``, replacing only the months written."""
-    (history.repartition("extract_month").write.mode("overwrite")
+    """Write the history partitioned by ``extract_month``, replacing only the months written.
+
+    Rebalancing keeps a month in few files but splits one too large for a task."""
+    (history.hint("rebalance", F.col("extract_month")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("extract_month").parquet(path))
 
 
@@ -156,6 +163,17 @@ def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("reduced") / F.col("listings")).alias("reduced_share"), "median_cut")
 
 
+def listing_days_on_market_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """How long current listings have been on the market, per listing month and status."""
+    cur = current_listings(tables.listing_extracts(spark, root), ["MlsStatus", "ListingContractDate", "DaysOnMarket"])
+    cur = cur.select(year_month("ListingContractDate").alias("listed_month"), F.lower("MlsStatus").alias("status"),
+                     F.when(F.col("DaysOnMarket") >= 0, F.col("DaysOnMarket")).alias("days"))
+    return aggregate_with_percentiles(
+        cur, ["listed_month", "status"],
+        [F.count(F.lit(1)).alias("listings"), F.count("days").alias("with_days")],
+        {f"p{int(p * 100)}": (F.col("days"), p) for p in (0.25, 0.5, 0.75, 0.9)})
+
+
 def residential_new_listings(spark: SparkSession, root: str) -> DataFrame:
     """Current residential listings with their filled county and listing month."""
     cur = current_listings(tables.listing_extracts(spark, root),

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelflow.functions import file_month
 from parcelflow.functions.sql import ident
 from parcelflow.functions.text import fill_category_sql, strip_sql
 from parcelflow.operators.quantiles import aggregate_with_percentiles, group_percentiles
-from parcelflow.plans.listings import residential_new_listings
+from parcelflow.plans.listings import current_listings, residential_new_listings
 from parcelflow.plans.sold import analysis_ready_sales, flagged_table, geo_valid_rows
+from parcelflow.sources import tables
 
 
 def price() -> F.Column:
@@ -87,11 +89,10 @@ def median_price_yoy_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Monthly median price per county against the same month a year earlier."""
     s = res_sales(spark, root)
     m = group_percentiles(s, ["CountyOrParish", "year_month"], {"median_close_price": (price(), 0.5)})
-    prior = m.select("CountyOrParish",
-                     F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 12),
-                                   "yyyy-MM").alias("year_month"),
-                     F.col("median_close_price").alias("prior_year_median"))
-    out = m.join(prior, ["CountyOrParish", "year_month"], "left")
+    # One row per county and month: the window looks back exactly twelve calendar months.
+    month_no = F.substring("year_month", 1, 4).cast("int") * 12 + F.substring("year_month", 6, 2).cast("int")
+    year_ago = Window.partitionBy("CountyOrParish").orderBy("_month").rangeBetween(-12, -12)
+    out = m.withColumn("_month", month_no).withColumn("prior_year_median", F.max("median_close_price").over(year_ago))
     return out.select("CountyOrParish", "year_month", "median_close_price", "prior_year_median",
                       (F.try_divide(F.col("median_close_price"), F.col("prior_year_median")) - 1).alias("yoy_change"))
 
@@ -247,6 +248,44 @@ def supply_demand_by_county(spark: SparkSession, root: str) -> DataFrame:
                       F.when(F.col("sales") > 0, F.col("new_listings") / F.col("sales")).alias("listings_per_sale"))
 
 
+def months_of_supply_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Homes for sale at each month's end per county, and how many months of sales they would last.
+
+    A listing adds one home in its first month and takes it away in the month it leaves the
+    market; running totals of these changes count the homes without a row per listing and month.
+    """
+    listed = tables.listing_extracts(spark, root)
+    bounds = listed.agg(*[F.to_date(f(file_month("source_file")), "yyyyMM") for f in (F.min, F.max)]).first()
+    first, last = (F.lit(day).cast("date") for day in bounds)
+    cur = current_listings(listed, ["PropertyType", "CountyOrParish", "MlsStatus", "ListingContractDate",
+                                    "PurchaseContractDate", "CloseDate", "ContractStatusChangeDate"])
+    active = F.coalesce(F.lower("MlsStatus") == "active", F.lit(False))
+    after = F.add_months(last, 1)
+    left = F.when(active, after).otherwise(
+        F.least("PurchaseContractDate", "CloseDate", "ContractStatusChangeDate"))
+    stays = cur.where((F.col("PropertyType") == "Residential") & F.col("ListingContractDate").isNotNull()).select(
+        F.expr(fill_category_sql(ident("CountyOrParish"))).alias("CountyOrParish"),
+        F.greatest(first, F.trunc("ListingContractDate", "month")).alias("start"),
+        F.when(left.isNotNull(), F.least(after, F.trunc(left, "month"))).alias("end")).where("start < end")
+    changes = stays.select("CountyOrParish", F.inline(F.array(
+        F.struct(F.col("start").alias("month"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("month"), F.lit(-1).alias("change"))))).groupBy(
+        "CountyOrParish", "month").agg(F.sum("change").alias("change"))
+    by_month = Window.partitionBy("CountyOrParish").orderBy("month")
+    # A total holds until the county's next change.
+    for_sale = changes.select("CountyOrParish", "month", F.sum("change").over(by_month).alias("for_sale"),
+                              F.lead("month").over(by_month).alias("next")).where("for_sale > 0").select(
+        "CountyOrParish", "for_sale",
+        F.explode(F.sequence("month", F.add_months("next", -1), F.expr("INTERVAL 1 MONTH"))).alias("month")).select(
+        "CountyOrParish", F.date_format("month", "yyyy-MM").alias("month"), "for_sale")
+    sales = (res_sales(spark, root)
+             .where(F.col("year_month").between(F.date_format(first, "yyyy-MM"), F.date_format(last, "yyyy-MM")))
+             .groupBy("CountyOrParish", F.col("year_month").alias("month")).agg(F.count(F.lit(1)).alias("sales")))
+    out = for_sale.join(sales, ["CountyOrParish", "month"], "full").fillna(0, ["for_sale", "sales"])
+    return out.select("CountyOrParish", "month", "for_sale", "sales",
+                      F.try_divide(F.col("for_sale"), F.col("sales")).alias("months_of_supply"))
+
+
 def price_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     """Residential sales whose price per square foot lies outside 1.5 IQR of its county
     and property subtype. Group quartiles are a small per-group table joined back on the

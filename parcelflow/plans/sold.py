@@ -20,7 +20,9 @@ from parcelflow.operators.quality import Rule, any_flag, any_flag_sql, apply_rul
 from parcelflow.operators.typing import apply_declared_types, stripped_name, typed_from_stripped_sql, with_stripped
 from parcelflow.plans import schema
 from parcelflow.plans.rates import monthly_rates
+from parcelflow.session import run_folder
 from parcelflow.sources import tables
+from parcelflow.sources.reports import write_report
 
 PARSE_FLAGS = tuple(f"{c}_parse_failed_flag" for c in schema.DATE_COLUMNS)
 
@@ -135,9 +137,20 @@ def enrich_with_rates(sold: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def add_mortgage_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Every sale with the monthly mean mortgage rate of its close month attached."""
+    """Every sale with the monthly mean mortgage rate of its close month, written to a fresh folder."""
+    return add_mortgage_rate_job(spark, root, run_folder(spark, "enriched_sales")).select(
+        "source_file", "ListingKey", "CloseDate", "year_month", "rate_30yr_fixed")
+
+
+def add_mortgage_rate_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the enriched sales, all their columns, and a report of how many have no rate.
+
+    Returns the written sales."""
     enriched = enrich_with_rates(tables.sold_extracts(spark, root), tables.rate_observations(spark, root))
-    return enriched.select("source_file", "ListingKey", "CloseDate", "year_month", "rate_30yr_fixed")
+    enriched.write.mode("overwrite").parquet(f"{out_dir}/sales")
+    sales = spark.read.schema(enriched.schema).parquet(f"{out_dir}/sales")
+    write_report(unmatched_rate_count(sales), f"{out_dir}/reports/sales_without_rate")
+    return sales
 
 
 def unmatched_rate_count(enriched: DataFrame) -> DataFrame:
@@ -153,7 +166,8 @@ def flag_enriched(enriched: DataFrame) -> DataFrame:
     and the 17 rule flags. Two projections over the scan; no shuffle."""
     cols = enriched.columns
     categories = set(schema.CATEGORY_COLUMNS)
-    parsed = [c for c in cols if c not in ("year_month", "rate_30yr_fixed") and c not in schema.KEEP_COLUMNS]
+    as_is = {"year_month", "rate_30yr_fixed", "PropertyType", *schema.KEEP_COLUMNS}
+    parsed = [c for c in cols if c not in as_is]
     staged = with_stripped(enriched, {c: schema.declared_type(c) for c in parsed})
 
     def s(c: str) -> str:
@@ -207,17 +221,6 @@ def geo_valid_rows(flagged: DataFrame) -> DataFrame:
     return analysis_ready_rows(flagged).where(~F.col("invalid_coordinates_flag"))
 
 
-ANALYSIS_READY_COLUMNS = (
-    "source_file", "ListingKey", "ListingId", "PropertyType", "PropertySubType", "MlsStatus",
-    "CloseDate", "PurchaseContractDate", "ListingContractDate", "ContractStatusChangeDate",
-    "ClosePrice", "ListPrice", "OriginalListPrice", "LivingArea", "LotSizeAcres",
-    "LotSizeSquareFeet", "BedroomsTotal", "BathroomsTotalInteger", "DaysOnMarket", "YearBuilt",
-    "Latitude", "Longitude", "CountyOrParish", "City", "PostalCode", "MLSAreaMajor",
-    "ListAgentFirstName", "ListAgentLastName", "ListAgentFullName", "BuyerAgentFirstName",
-    "BuyerAgentLastName", "BuyerAgentFullName", "ListOfficeName", "BuyerOfficeName",
-    "year_month", "rate_30yr_fixed",
-)
-
 GEO_VALID_COLUMNS = (
     "source_file", "ListingKey", "PropertyType", "CloseDate", "ClosePrice", "LivingArea",
     "City", "CountyOrParish", "PostalCode", "Latitude", "Longitude",

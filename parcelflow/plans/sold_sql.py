@@ -26,7 +26,7 @@ FILLED = ("PropertySubType", "CountyOrParish", "City", "PostalCode", "MLSAreaMaj
           "BuyerAgentLastName", "MlsStatus")
 
 _typed_cols = ",\n    ".join(
-    ["source_file", "ListingKey", f"{d.text('ListingId')} AS ListingId", f"{d.text('PropertyType')} AS PropertyType",
+    ["source_file", "ListingKey", f"{d.text('ListingId')} AS ListingId", "PropertyType",
      f"{d.text('UnparsedAddress')} AS UnparsedAddress", f"{d.text('AssociationFeeFrequency')} AS AssociationFeeFrequency",
      "BuyerAgentMlsId"]
     + [f"{d.date(c)} AS {c}" for c in DATES]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SOLD = "sold_extracts"
+RESTATED = "sold_restatements"
 LISTED = "listing_extracts"
 PAGES = "api_pages"
 RATES = "rate_observations"
@@ -23,6 +24,10 @@ def sold_extracts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SOLD)
 
 
+def sold_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, RESTATED)
+
+
 def listing_extracts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LISTED)
 

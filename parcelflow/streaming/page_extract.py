@@ -42,10 +42,11 @@ def start(spark: SparkSession, landing: str, checkpoint: str, out_root: str,
               .parquet(landing))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelope(batch).withColumn("reason", page_problem(batch)).drop("body")
+        parsed = parse_envelope(batch).withColumn("reason", page_problem()).drop("body")
         parsed = parsed.persist()
         try:
-            usable = parsed.where(F.col("reason").isNull())
+            # As in the batch extract, a first copy without records still counts as the page.
+            usable = parsed.where((F.col("http_status") == 200) & F.col("valid_json"))
             (page_records(usable).write.mode("overwrite")
              .parquet(f"{out_root}/records/batch={batch_id}"))
             (usable.select("page_id", "feed", "window_start", "page_no").write.mode("overwrite")

@@ -17,15 +17,31 @@ def rows_of(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_month_by_month_upsert_equals_latest_per_key(spark, data_root, scratch):
+def test_stopped_and_resumed_month_upsert_equals_latest_per_key(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     sold = tables.sold_extracts(spark, root)
     months = sorted(r[0] for r in sold.select(file_month("source_file")).distinct().collect())
-    one_by_one = history.merge_sold_months(spark, sold, os.path.join(scratch, "a"), months, months_per_merge=1)
-    at_once = history.merge_sold_months(spark, sold, os.path.join(scratch, "b"))
+    table = os.path.join(scratch, "a")
+    some = history.merge_sold_months(spark, sold, table, months[:3])
+    assert {r[0] for r in some.select(file_month("source_file")).distinct().collect()} <= set(months[:3])
+    resumed = history.merge_sold_months(spark, sold, table)
     expected = history.sold_latest_per_key(spark, root)
     cols = ["ListingKey", "source_file", "copies", "CloseDate", "ClosePrice"]
-    assert rows_of(one_by_one, cols) == rows_of(at_once, cols) == rows_of(expected, cols)
+    assert rows_of(resumed, cols) == rows_of(expected, cols)
+    # Each month wrote its own keys only, not the table.
+    last = spark.read.parquet(os.path.join(table, f"v={len(months) - 1}"))
+    assert {r[0] for r in last.select(file_month("source_file")).distinct().collect()} == {months[-1]}
+
+
+def test_compaction_keeps_the_table_and_its_ledger(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), "k", ["m"])
+    table.merge(spark.createDataFrame([(1, 1), (1, 1), (2, 1)], "k int, m int"), "m1")
+    table.merge(spark.createDataFrame([(1, 2)], "k int, m int"), "m2")
+    table.compact()
+    assert rows_of(table.current(), ["k", "m", "copies"]) == [(1, 2, 3), (2, 1, 1)]
+    assert table.merge(spark.createDataFrame([(1, 2)], "k int, m int"), "m2") is False
+    table.merge(spark.createDataFrame([(2, 3)], "k int, m int"), "m3")
+    assert rows_of(table.current(), ["k", "m", "copies"]) == [(1, 2, 3), (2, 3, 2)]
 
 
 def test_rerun_and_interrupted_merge_change_nothing(spark, scratch):
