@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sold_extracts", "listing_extracts", "api_pages", "rate_observations")
+TABLES = ("sold_extracts", "sold_restatements", "listing_extracts", "api_pages", "rate_observations")
 
 
 def data_dir(scale: str) -> str:
