@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +70,7 @@ class KeyedTable:
             raise ValueError("a merge must not mix merged and pending commits")
         if self.count_col not in updates.columns:
             updates = updates.withColumn(self.count_col, F.lit(1).cast("bigint"))
-        self._commit(updates, ids, compacts=False)
+        self._commit(updates, ids, max(done.values(), default=-1) + 1, first=0)
         return True
 
     def compact(self) -> None:
@@ -81,18 +80,18 @@ class KeyedTable:
         """
         paths = self._deltas()
         if len(paths) > 1:
-            self._commit(self.spark.read.parquet(*paths), [f"compaction-{uuid.uuid4().hex}"], compacts=True)
+            version = max(self.committed().values()) + 1
+            self._commit(self.spark.read.parquet(*paths), [f"compaction-{uuid.uuid4().hex}"], version, first=version)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return fold_latest(rows, self.key, [F.col(c) for c in self.order], self.count_col)
 
-    def _commit(self, rows: DataFrame, ids: Sequence[str], compacts: bool) -> None:
-        version = max(self.committed().values(), default=-1) + 1
+    def _commit(self, rows: DataFrame, ids: Sequence[str], version: int, first: int) -> None:
         self._folded(rows).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-        first = version if compacts else 0
-        self.spark.createDataFrame([(version, i, first, stamp) for i in ids], LEDGER_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger")
+        (self.spark.range(0, 1, 1, 1)
+         .select(F.lit(version).cast("bigint").alias("version"), F.explode(F.array(*map(F.lit, ids))).alias("commit_id"),
+                 F.lit(first).cast("bigint").alias("first_version"), F.current_timestamp().alias("committed_at"))
+         .write.mode("append").parquet(f"{self.root}/_ledger"))
 
 
 def fold_latest(rows: DataFrame, key: str, order: Sequence[Column], count_col: str) -> DataFrame:
