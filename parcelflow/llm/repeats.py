@@ -111,18 +111,34 @@ def runs(texts: Sequence[bytes], length: int, seed: int) -> tuple[np.ndarray, ..
             (ranks.of(starts, counts + length - 1) + counts.astype(np.uint64)).view(np.int64))
 
 
+def equal_pairs(head: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rank pairs occur more than once, and which of them are not the first of their kind."""
+    order = np.lexsort((rest, head))
+    same = (np.diff(head[order]) == 0) & (np.diff(rest[order]) == 0)
+    several, later = np.zeros(len(head), bool), np.zeros(len(head), bool)
+    several[order[:-1][same]] = several[order[1:][same]] = later[order[1:][same]] = True
+    return several, later
+
+
 def _ranked_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
-    """The runs of all ``docs`` (``row``, ``text``), with the ranks of their seed and all bytes."""
+    """The runs of all ``docs`` (``row``, ``text``), with the ranks of their seed and all bytes.
+
+    Runs that occur more than once in a slice of texts are ``known`` repeats. The first of them is
+    ranked for all; the others get a head of their own, so that a passage that stands in most texts
+    is no hot key.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             owner, *places, head, rest = runs(texts, length, seed)
-            columns = [batch.column(0).to_numpy()[owner], *(x.astype(np.int32) for x in places), head, rest]
+            row, (known, later) = batch.column(0).to_numpy()[owner], equal_pairs(head, rest)
+            own = _mix(row.view(np.uint64) + places[0].view(np.uint64) * np.uint64(BASE)).view(np.int64)
+            columns = [row, *(x.astype(np.int32) for x in places), np.where(later, own, head), rest, known]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns],
-                                             names=["row", "start", "windows", "anchor", "head", "rest"])
+                                             names=["row", "start", "windows", "anchor", "head", "rest", "known"])
 
     return docs.select("row", "text").mapInArrow(
-        run, "row long, start int, windows int, anchor int, head long, rest long")
+        run, "row long, start int, windows int, anchor int, head long, rest long, known boolean")
 
 
 def steps(text: bytes, listed: Sequence[dict], length: int, step: int) -> tuple[list, ...]:
@@ -173,17 +189,18 @@ def _ranked_windows(found: DataFrame, step: int) -> DataFrame:
                          F.xxhash64("head", own).alias("head"), own.alias("rest"))
 
 
-def _neighbours(ranked: DataFrame) -> DataFrame:
+def _neighbours(ranked: DataFrame, known: str = "false") -> DataFrame:
     """Sort rank pairs and compare each with its neighbours.
 
-    ``repeated``: the pair occurs again. ``open``: of the rows that share a pair, the one that stands
-    for them where the same head also occurs with another rest.
+    ``repeated``: the pair occurs again, or the SQL expression ``known`` says so. ``open``: of the
+    rows that share a pair, the one that stands for them where the same head also occurs with
+    another rest.
     """
     order = W.partitionBy("head").orderBy("rest")
     pairs = ranked.select("*", F.lag("rest").over(order).alias("before"), F.lead("rest").over(order).alias("after"),
                           F.first("rest").over(order).alias("least"))
     again = F.coalesce(F.col("rest") == F.col("after"), F.lit(False))
-    return (pairs.withColumn("repeated", again | F.coalesce(F.col("rest") == F.col("before"), F.lit(False)))
+    return (pairs.withColumn("repeated", F.expr(known) | again | F.coalesce(F.col("rest") == F.col("before"), F.lit(False)))
             .withColumn("open", ~again & (F.col("after").isNotNull() | (F.col("least") != F.col("rest"))))
             .drop("before", "after", "least").where("repeated or open"))
 
@@ -193,7 +210,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED, step
     (start, windows), where ``windows`` windows of ``length`` bytes from ``start`` on occur elsewhere.
     """
     spans = lambda found: found.where("repeated").select("row", "start", "windows")
-    by_run = written(_neighbours(_ranked_runs(docs, length, seed)).drop("head", "rest"), "repeats")
+    ranked = _neighbours(_ranked_runs(docs, length, seed), "known")
+    by_run = written(ranked.drop("head", "rest", "known"), "repeats")
     unsure = by_run.where("open").groupBy("row").agg(
         F.collect_list(F.struct("start", "windows", "anchor")).alias("runs"))
     by_step = written(_neighbours(_ranked_steps(docs.join(unsure, "row"), length, step)).drop("rest"), "repeats")
@@ -222,6 +240,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     A byte goes if a string of ``length`` bytes over it starts anywhere else in the corpus, in the
     same text included; overlaps count. All copies go. Matches never cross texts. Null counts as
     empty; shorter texts stay whole. Repeated rows are copies of each other. Other columns are not read.
+    ``docs`` should come from files: a task that runs again must see its rows in the same order.
     """
     if not 1 < seed <= length:
         raise ValueError("the seed must have 2 bytes at least and no more than the length")

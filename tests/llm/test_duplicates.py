@@ -29,6 +29,14 @@ def test_repeats_match_brute_force(corpus, length, seed):
     assert {r.doc_id: bytes(r.kept) for r in rows} == dict(enumerate(want))
 
 
+def test_a_passage_in_most_texts_is_no_hot_key(spark):
+    passage = "the same words stand in nearly every text of this corpus and would meet in one task"
+    docs = spark.createDataFrame([(i, f"{i * i} {passage} {i}" * 3) for i in range(900)], "row long, text string")
+    ranked = repeats._ranked_runs(docs.coalesce(2), 40, 8)
+    assert ranked.where("known").count() > 5000
+    assert max(r["count"] for r in ranked.groupBy("head", "rest").count().collect()) <= 2
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300), (300, 301)]
     found = dict(components.components(spark.createDataFrame(links, "x long, y long")).collect())
