@@ -191,7 +191,7 @@ def listing_features(spark: SparkSession, root: str) -> DataFrame:
         total(F.col("BedroomsTotal")).alias("bedrooms"),
         total(F.col("BathroomsTotalInteger")).alias("bathrooms"),
         total(F.try_divide(F.col("ListPrice"), F.col("OriginalListPrice"))).alias("price_ratio"),
-        total(F.log1p(F.greatest(F.col("DaysOnMarket"), F.lit(0.0)))).alias("ln_days_on_market"),
+        total(F.greatest(F.col("DaysOnMarket"), F.lit(0.0))).alias("days_on_market"),
         total(F.col("PropertyType") == "Residential").alias("residential"),
         total(F.month("ListingContractDate")).alias("list_month"))
     return f
@@ -200,6 +200,18 @@ def listing_features(spark: SparkSession, root: str) -> DataFrame:
 # Listing facts known while a listing is active; closing fields would leak the outcome.
 FEATURES = ("ln_price", "ln_area", "bedrooms", "bathrooms", "price_ratio", "ln_days_on_market",
             "residential", "list_month")
+# Ages in days at which finished listings are looked back on.
+AGES = (0, 7, 14, 30, 60, 90, 120, 180, 270, 365)
+
+
+def at_earlier_ages(finished: DataFrame) -> DataFrame:
+    """Finished listings as they stood at each of AGES that they reached.
+
+    The days on market of a finished listing are final, those of an active one go on. Only the days
+    passed so far may therefore tell whether a listing will sell.
+    """
+    return (finished.withColumn("age", F.explode(F.array(*[F.lit(float(a)) for a in AGES])))
+            .where("age <= days_on_market").withColumn("ln_days_on_market", F.log1p("age")).drop("age"))
 
 
 def fit_close_model(train: DataFrame):
@@ -216,53 +228,62 @@ def fit_close_model(train: DataFrame):
 
 def close_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each active listing sells, from a logistic model fitted on listings
-    whose outcome is known (no longer active)."""
+    whose outcome is known (no longer active), as they stood while they were active."""
     from pyspark.ml.functions import vector_to_array
 
     f = listing_features(spark, root)
     active = F.col("MlsStatus").isin(*ACTIVE_STATUSES)
-    model = fit_close_model(f.where(~active | F.col("MlsStatus").isNull()))
-    scored = model.transform(f.where(active))
+    model = fit_close_model(at_earlier_ages(f.where(~active | F.col("MlsStatus").isNull())))
+    scored = model.transform(f.where(active).withColumn("ln_days_on_market", F.log1p("days_on_market")))
     return scored.select("ListingKey", "MlsStatus",
                          vector_to_array("probability")[1].alias("close_probability"))
 
 
 # ---------------------------------------------------------------- agent identity
 
-def _agent_records(df: DataFrame, feed: str) -> DataFrame:
-    return df.select(F.lit(feed).alias("feed"), F.col("ListAgentFirstName").alias("first"),
-                     F.col("ListAgentLastName").alias("last"), F.col("ListOfficeName").alias("office"))
+def _agent_records(df: DataFrame, feed: str, role: str, member_id: str | None = None) -> DataFrame:
+    return df.select(F.lit(feed).alias("feed"), F.col(f"{role}AgentFirstName").alias("first"),
+                     F.col(f"{role}AgentLastName").alias("last"), F.col(f"{role}OfficeName").alias("office"),
+                     (F.col(member_id) if member_id else F.lit(None).cast("string")).alias("member_id"))
 
 
 def agent_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
-    """One agent identity across name variants of both feeds.
+    """One agent identity across name variants of listing agents (both feeds) and buyer agents.
 
-    Names are stripped, upper-cased and cleared of middle initials; the identity is
-    (last name, first name). A record without a first name joins the only identity with
-    its last name in its office when there is exactly one, else stays an identity of its
-    own. Output: one row per raw name variant and feed with its ``agent_id``.
+    Names are stripped, upper-cased and cleared of middle initials. Agents of different offices
+    often share a name, so a name is an identity within its office only; the buyer agents' member
+    ids join the offices an agent worked for. Output: one row per raw variant with its ``agent_id``.
     """
-    recs = _agent_records(tables.sold_extracts(spark, root), "sold").unionByName(
-        _agent_records(tables.listing_extracts(spark, root), "listed"))
+    sold = tables.sold_extracts(spark, root)
+    recs = (_agent_records(sold, "sold", "List")
+            .unionByName(_agent_records(sold, "bought", "Buyer", "BuyerAgentMlsId"))
+            .unionByName(_agent_records(tables.listing_extracts(spark, root), "listed", "List")))
     return resolve_agents(recs)
 
 
 def resolve_agents(recs: DataFrame) -> DataFrame:
-    """Agent identities for records with ``feed, first, last, office`` (see above)."""
-    variants = recs.groupBy("feed", "first", "last", "office").agg(F.count(F.lit(1)).alias("records"))
+    """Agent identities for records with ``feed, first, last, office, member_id``.
+
+    A record without a first name takes the only one that its last name has in its office, if there
+    is exactly one. A record without a member id takes the only one of its name and office, if there
+    is exactly one; else name and office are its identity. Records without a last name are left out.
+    """
+    variants = recs.groupBy("feed", "first", "last", "office", "member_id").agg(F.count(F.lit(1)).alias("records"))
     norm_last = F.upper(F.regexp_replace(F.expr(strip_sql(ident("last"))), INNER_SPACE, " "))
     tokens = F.split(F.upper(F.expr(strip_sql(ident("first")))), INNER_SPACE)
     given = F.filter(tokens, lambda t: ~t.rlike(r"^[A-Z]\.?$") & (t != ""))
     v = variants.select("*", norm_last.alias("last_n"), F.try_element_at(given, F.lit(1)).alias("first_n"),
-                        F.upper(F.expr(strip_sql(ident("office")))).alias("office_n")).where(
+                        F.upper(F.expr(strip_sql(ident("office")))).alias("office_n"),
+                        F.nullif(F.upper(F.expr(strip_sql(ident("member_id")))), F.lit("")).alias("member_n")).where(
         F.col("last_n").isNotNull() & (F.col("last_n") != ""))
-    named = v.where(F.col("first_n").isNotNull())
-    candidates = (named.groupBy("last_n", "office_n")
-                  .agg(F.countDistinct("first_n").alias("_k"), F.min("first_n").alias("_only"))
-                  .where(F.col("_k") == 1).drop("_k"))
-    unnamed = v.where(F.col("first_n").isNull()).join(candidates, ["last_n", "office_n"], "left")
-    resolved = named.withColumn("_first", F.col("first_n")).unionByName(
-        unnamed.withColumn("_first", F.col("_only")).drop("_only"), allowMissingColumns=True)
-    ident_key = F.concat_ws("|", "last_n", F.coalesce("_first", F.concat(F.lit("?"), F.coalesce("office_n", F.lit("")))))
-    return resolved.select(F.xxhash64(ident_key).alias("agent_id"), F.col("last_n").alias("last_name"),
-                           F.col("_first").alias("first_name"), "feed", "first", "last", "office", "records")
+    only = lambda c: F.when(F.min(c) == F.max(c), F.min(c))
+    first_names = v.groupBy("last_n", "office_n").agg(only("first_n").alias("_only_first"))
+    named = (v.join(first_names, ["last_n", "office_n"], "left")
+             .withColumn("_first", F.coalesce("first_n", "_only_first"))
+             .withColumn("_desk", F.concat_ws("|", "last_n", F.coalesce("_first", F.lit("?")),
+                                              F.coalesce("office_n", F.lit("?")))))
+    members = named.groupBy("_desk").agg(only("member_n").alias("_only_member"))
+    identity = F.coalesce("member_n", "_only_member", "_desk")
+    return named.join(members, "_desk").select(
+        F.xxhash64(identity).alias("agent_id"), F.col("last_n").alias("last_name"),
+        F.col("_first").alias("first_name"), "feed", "first", "last", "office", "member_id", "records")

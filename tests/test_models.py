@@ -89,7 +89,8 @@ def test_close_model_beats_chance_on_held_out_listings(spark, data_root):
 
     root = os.path.join(data_root, "sf0.01")
     f = models.listing_features(spark, root)
-    train, test = f.randomSplit([0.7, 0.3], seed=11)
+    finished = f.where(~f.MlsStatus.isin(*models.ACTIVE_STATUSES))
+    train, test = map(models.at_earlier_ages, finished.randomSplit([0.7, 0.3], seed=11))
     model = models.fit_close_model(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.6
