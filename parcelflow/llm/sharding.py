@@ -7,13 +7,11 @@ shard read from slot 0 on is a random order of its rows. No step sorts the whole
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelflow.llm.common import documents
+from parcelflow.llm.common import documents, written
 
 N_SHARDS = 40
 ROW_BYTES = 16
@@ -37,29 +35,45 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
+def in_buckets(docs: DataFrame, n_shards: int, key: str = "doc_id", text: str = "text",
+               bucket_bytes: int = BUCKET_BYTES, seed: int = SEED) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its ``shard``, ``bucket`` and ``part`` of the bucket.
+
+    Each shard has buckets for its own size, chosen by key and text, so rows that share a key or
+    have none are spread. Copies of one text still meet in a bucket; a bucket that they fill beyond
+    twice ``bucket_bytes`` is split by the place where each row was read. The rows are written with
+    that place, so a task that runs again splits them the same way.
+    """
+    rows = written(docs.select(
+        shard_of(F.col(key), n_shards, seed).alias("shard"), F.xxhash64(F.lit(seed), key, text).alias("order"),
+        F.monotonically_increasing_id().alias("place"), text_bytes(F.col(text)).alias("size"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("row")), "shards")
+    fills = lambda size: F.ceil(F.sum(size) / bucket_bytes)
+    n_buckets = rows.groupBy("shard").agg(fills("size").alias("n_buckets"))
+    rows = (rows.join(F.broadcast(n_buckets), "shard")
+            .withColumn("bucket", F.pmod("order", "n_buckets")).drop("n_buckets"))
+    large = (rows.groupBy("shard", "bucket").agg(fills("size").alias("n_parts")).where("n_parts > 2"))
+    part = F.pmod(F.xxhash64("place"), F.coalesce("n_parts", F.lit(1)))
+    return rows.join(F.broadcast(large), ["shard", "bucket"], "left").withColumn("part", part).drop("n_parts")
+
+
 def shard_documents(docs: DataFrame, n_shards: int, key: str = "doc_id", text: str = "text",
                     bucket_bytes: int = BUCKET_BYTES, seed: int = SEED) -> DataFrame:
     """Every row of ``docs`` with its ``shard`` (int) and its ``slot`` (long) in the shard.
 
     Slots run from 0 without gaps in each shard. Input columns named ``shard`` or ``slot`` are
     replaced. Rows with a null key or a null text are placed like any other; rows that repeat a key
-    share its bucket, so keys should be close to unique. An empty table gives an empty result.
+    share its shard. An empty table gives an empty result.
     """
-    docs = docs.drop("shard", "slot")
-    total = docs.agg(F.sum(text_bytes(F.col(text)))).first()[0] or 0
-    n_buckets = max(1, math.ceil(total / (n_shards * bucket_bytes)))
-    place = [shard_of(F.col(key), n_shards, seed).alias("shard"),
-             F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(n_buckets)).alias("bucket")]
-
-    first_slots = (docs.select(*place).groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-                   .select("shard", "bucket",
-                           (F.sum("n").over(W.partitionBy("shard").orderBy("bucket")) - F.col("n")).alias("first")))
+    rows = in_buckets(docs.drop("shard", "slot"), n_shards, key, text, bucket_bytes, seed)
+    bucket = ["shard", "bucket", "part"]
+    before = F.sum("n").over(W.partitionBy("shard").orderBy("bucket", "part")) - F.col("n")
+    first_slots = rows.groupBy(*bucket).agg(F.count("*").alias("n")).select(*bucket, before.alias("first"))
     # A fixed order before the shuffle lets a task that runs again give the same slots.
-    scattered = (docs.select(*place, F.xxhash64(F.col(key), F.col(text)).alias("order"),
-                             F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-                 .repartition("shard", "bucket").sortWithinPartitions("shard", "bucket", "order"))
-    shuffled = (scattered.groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
-                .join(first_slots, ["shard", "bucket"])
+    scattered = (rows.select(*bucket, "order", "place", "row").repartition(*bucket)
+                 .sortWithinPartitions(*bucket, "order", "place"))
+    shuffled = (scattered.groupBy(*bucket).agg(F.collect_list("row").alias("rows"))
+                .join(first_slots, bucket)
                 .select("shard", "first", F.shuffle("rows", F.lit(seed)).alias("rows")))
     return (shuffled.select("shard", "first", F.posexplode("rows").alias("at", "row"))
             .select("row.*", "shard", (F.col("first") + F.col("at")).alias("slot")))

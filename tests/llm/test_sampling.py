@@ -28,6 +28,18 @@ def test_shards_are_shuffled_and_written_in_order(spark, corpus, scratch):
     assert spark.read.parquet(f"{scratch}/shards").count() == 400
 
 
+def test_rows_that_share_a_key_or_a_text_do_not_meet_in_one_bucket(corpus):
+    # Made-up skew: a third of the rows share an id, a third have none, and a sixth are exact copies.
+    rows = [((7, None, i)[i % 3], "copy" if i % 6 == 0 else f"text {i}", "a") for i in range(3000)]
+    size = 4 * (sharding.ROW_BYTES + 8) * 10
+    placed = sharding.in_buckets(corpus(rows), 4, bucket_bytes=size)
+    assert max(r["count"] for r in placed.groupBy("shard", "bucket", "part").count().collect()) < 150
+    sharded = sharding.shard_documents(corpus(rows), 4, bucket_bytes=size).collect()
+    assert Counter((r.doc_id, r.text) for r in sharded) == Counter(r[:2] for r in rows)
+    assert len({(r.shard, r.slot) for r in sharded}) == 3000
+    assert len({r.shard for r in sharded if r.doc_id == 7}) == 1
+
+
 def test_one_more_shard_moves_rows_only_into_itself(spark):
     rows = spark.range(2000).select(sharding.shard_of(F.col("id"), 8).alias("a"), sharding.shard_of(F.col("id"), 9).alias("b"))
     assert all(r.b in (r.a, 8) for r in rows.collect())
