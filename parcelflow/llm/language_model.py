@@ -1,9 +1,10 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Words and an end mark are predicted from the word before them. The model knows the most frequent
-words; the others share an entry per last letter, which their own corpus counts then split, so the
-probabilities of all words add up to one. Word counts and word pairs come from every training document. The
-weights are fitted in numpy to the table of word pairs, whose size the vocabulary bounds.
+Words and an end mark are predicted from the two words before them. The model knows every word above
+a minimum count, so it grows with the corpus; the others share an entry per last letter, which their
+own corpus counts then split, so the probabilities of all words add up to one. Entries are predicted
+by way of classes, which keeps exact normalisation affordable. All training documents train the
+weights, in partitions.
 """
 
 from __future__ import annotations
@@ -20,17 +21,22 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.common import documents, text_slices, written
 
-#: Words that the neural model tells apart, besides the end mark and the entries of other words.
-MODEL_WORDS = 1000
+#: The neural model tells all words apart that occur so often; rarer ones share entries.
+MIN_COUNT = 50
 #: Entries for other words, by the low bits of their last byte, which tell letters apart.
 ENDINGS = 32
 #: Words whose counts every task holds in memory; the counts of rarer ones are joined.
 HELD_WORDS = 1 << 18
 SIZE = 32
-NOISE = 10
-STEPS = 300
-#: Strength of the pull of weights towards zero, in observed pairs.
-PRIOR = 5.0
+NOISE = 4
+BATCH = 2048
+RATE = 0.1
+#: Strength of the pull of weights towards zero.
+PRIOR = 0.01
+#: Corpora with fewer tokens are gone through several times.
+PASS_TOKENS, MAX_PASSES = 1 << 22, 10
+#: Rows of weights that are averaged together.
+BLOCK = 4096
 FLUSH_WORDS = 1 << 18
 END = b""
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -68,45 +74,102 @@ def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """A log-bilinear model: score(after, before) = targets[after] . contexts[before] + bias[after]."""
+    """A log-bilinear model with classes: P(entry) = P(class) P(entry | class), both given two words.
 
-    contexts: np.ndarray
-    targets: np.ndarray
-    bias: np.ndarray
-
-    def log10_table(self) -> np.ndarray:
-        """Normalised log10 probabilities, (before, after), from one matrix product."""
-        scores = self.contexts @ self.targets.T + self.bias
-        top = scores.max(1, keepdims=True)
-        return (scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10)
-
-
-def fit(pairs: np.ndarray, size: int = SIZE, noise: int = NOISE, steps: int = STEPS,
-        prior: float = PRIOR, seed: int = 5) -> Model:
-    """Fit a model to a table of pair counts (before, after).
+    Each factor is its corpus frequency times exp(context . target), made to add up to one. Classes
+    are runs of entries. ``weights`` holds the rows of all entries as the word before and as the one
+    before that, then their targets, then those of the classes; the last column is a bias.
+    """
 
-    Each observed pair is told from ``noise`` words drawn by frequency. The table gives the draws'
-    expected numbers, so the gradient is exact and no draw is simulated.
+    frequency: np.ndarray
+    edges: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def new(cls, frequency: np.ndarray, size: int = SIZE, seed: int = 5) -> Model:
+        """An untrained model, which gives every entry its frequency."""
+        n, mass = len(frequency), np.cumsum(np.sqrt(frequency))
+        n_classes = int(np.ceil(np.sqrt(n)))
+        # Classes of equal sums of roots: frequent entries stand alone, rare ones share large classes.
+        number = np.minimum((mass - np.sqrt(frequency) / 2) / mass[-1] * n_classes, n_classes - 1).astype(np.int64)
+        edges = np.append(np.flatnonzero(np.diff(number, prepend=-1)), n)
+        weights = np.zeros((3 * n + len(edges) - 1, size + 1), np.float32)
+        weights[:2 * n, :-1] = np.random.default_rng(seed).normal(0, 0.1, (2 * n, size))
+        return cls(frequency / frequency.sum(), edges, weights)
+
+    def contexts(self, before: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        found = self.weights[before] + self.weights[earlier + len(self.frequency)]
+        found[:, -1] = 1
+        return found
+
+    def log10(self, before: np.ndarray, earlier: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """The log10 probability of each entry after the two entries before it."""
+        n, sums = len(self.frequency), np.zeros(len(entry))
+        logs = np.log(self.frequency).astype(np.float32)
+        class_logs = np.log(np.add.reduceat(self.frequency, self.edges[:-1])).astype(np.float32)
+        number = np.searchsorted(self.edges, entry, side="right") - 1
+
+        def add(rows: np.ndarray, targets: np.ndarray, base: np.ndarray, wanted: np.ndarray) -> None:
+            for part in range(0, len(rows), 4096):
+                some = rows[part:part + 4096]
+                scores = self.contexts(before[some], earlier[some]) @ targets.T
+                scores += base
+                scores -= scores.max(1, keepdims=True)
+                own = scores[np.arange(len(some)), wanted[some]]
+                sums[some] += own - np.log(np.exp(scores, out=scores).sum(1))
+
+        add(np.arange(len(entry)), self.weights[3 * n:], class_logs, number)
+        order = np.argsort(number, kind="stable")
+        ends = np.searchsorted(number[order], np.arange(len(self.edges)))
+        for low, high, start, stop in zip(self.edges, self.edges[1:], ends, ends[1:]):
+            if high - low > 1 and stop > start:
+                add(order[start:stop], self.weights[2 * n + low:2 * n + high], logs[low:high], entry - low)
+        return sums / np.log(10)
+
+
+class Trainer:
+    """Noise-contrastive steps on a copy of a model's weights.
+
+    Each class is told from classes drawn by frequency, and each entry from entries of its class
+    drawn alike. Scores are relative to these frequencies, so the draws' own odds cancel out.
     """
-    n = len(pairs)
-    draw = np.random.default_rng(seed)
-    frequency = (pairs.sum(0) + 1.0) / (pairs.sum() + n)
-    drawn = noise * pairs.sum(1, keepdims=True) * frequency
-    offset, total = np.log(noise * frequency), max(pairs.sum(), 1.0)
-    pull = prior / total
-    weights = [draw.normal(0, 0.1, (n, size)), draw.normal(0, 0.1, (n, size)), np.log(frequency)]
-    first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    for step in range(1, steps + 1):
-        contexts, targets, bias = weights
-        real = 1 / (1 + np.exp(np.clip(offset - contexts @ targets.T - bias, -50, 50)))
-        slope = (pairs * (1 - real) - drawn * real) / total
-        rate = 0.05 * min(1.0, 2 * (1 - (step - 1) / steps))
-        for i, g in enumerate((slope @ targets - pull * contexts, slope.T @ contexts - pull * targets, slope.sum(0))):
-            first[i] = 0.9 * first[i] + 0.1 * g
-            second[i] = 0.99 * second[i] + 0.01 * g * g
-            move = first[i] / (1 - 0.9 ** step) / (np.sqrt(second[i] / (1 - 0.99 ** step)) + 1e-10)
-            weights[i] = weights[i] + rate * move
-    return Model(*(w.astype(np.float32) for w in weights))
+
+    def __init__(self, model: Model, seed: int = 7) -> None:
+        self.model = Model(model.frequency, model.edges, model.weights.copy())
+        self.squares = np.zeros(len(model.weights), np.float32)
+        self.draw = np.random.default_rng(seed)
+        self.reach = np.concatenate([[0], np.cumsum(model.frequency)])
+
+    def learn(self, before: np.ndarray, earlier: np.ndarray, entry: np.ndarray) -> None:
+        for part in range(0, len(entry), BATCH):
+            self._step(*(x[part:part + BATCH] for x in (before, earlier, entry)))
+
+    def _step(self, before: np.ndarray, earlier: np.ndarray, entry: np.ndarray) -> None:
+        edges, weights, n = self.model.edges, self.model.weights, len(self.model.frequency)
+        number = np.searchsorted(edges, entry, side="right") - 1
+        u = self.draw.random((2, len(entry), NOISE))
+        low, high = self.reach[edges[number]][:, None], self.reach[edges[number + 1]][:, None]
+        others = np.searchsorted(self.reach, low + u[0] * (high - low), side="right") - 1
+        others = np.clip(others, edges[number][:, None], edges[number + 1][:, None] - 1)
+        classes = np.minimum(np.searchsorted(self.reach[edges], u[1] * self.reach[-1], side="right") - 1, len(edges) - 2)
+        rows = np.concatenate([entry[:, None] + 2 * n, others + 2 * n, number[:, None] + 3 * n, classes + 3 * n], 1)
+        context, targets = self.model.contexts(before, earlier), weights[rows]
+        scores = np.matmul(targets, context[:, :, None])[:, :, 0]
+        slope = -1 / (1 + np.exp(np.clip(np.float32(np.log(NOISE)) - scores, -50, 50)))
+        slope[:, [0, NOISE + 1]] += 1
+        back = np.matmul(slope[:, None, :], targets)[:, 0]
+        back[:, -1] = 0
+        self._move(np.concatenate([before, earlier + n, rows.ravel()]),
+                   np.concatenate([back, back, (slope[:, :, None] * context[:, None, :]).reshape(-1, context.shape[1])]))
+
+    def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
+        slopes -= PRIOR * self.model.weights[rows]
+        self.squares[rows] += (slopes * slopes).mean(1)
+        self.model.weights[rows] += RATE * slopes / np.sqrt(self.squares[rows] + 1)[:, None]
 
 
 @dataclass(frozen=True)
@@ -136,31 +199,56 @@ class Vocabulary:
         return flat, place, entry, np.cumsum(lengths) - lengths
 
 
-def _before(entry: np.ndarray) -> np.ndarray:
-    """The entries before each token; every text follows an end mark."""
-    return np.concatenate([[0], entry[:-1]])
+def _before(entry: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries one and two places before each token; every text follows two end marks."""
+    before, earlier = (np.concatenate([np.zeros(d, np.int64), entry])[:len(entry)] for d in (1, 2))
+    earlier[starts] = 0
+    return before, earlier
 
 
-def pair_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.ndarray:
-    """The table of entry pairs over all ``docs``; its size depends on the model alone."""
-    n = vocabulary.size
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(n * n, np.int64)
-        for _, texts in text_slices(batches, max_bytes=16 << 20):
-            entry = vocabulary.read(texts)[2]
-            table += np.bincount(_before(entry) * n + entry, minlength=n * n)
-        seen = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(table[seen])], names=["pair", "n"])
-
-    sums = (docs.select(docs[text].alias("text")).mapInArrow(run, "pair int, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    table = np.zeros(n * n)
-    table[sums["pair"].to_numpy()] = sums["n"].to_numpy()
-    return table.reshape(n, n)
+def trained(docs: DataFrame, vocabulary: Vocabulary, model: Model, n_tokens: int, text: str = "text") -> Model:
+    """``model`` after training on all ``docs``, in partitions whose changes are averaged.
 
+    A weight's changes are averaged over the partitions that saw it. There are as many partitions as
+    keep their changes in proportion to the text, and small corpora are gone through several times.
+    """
+    n_parts = max(1, int(4 * n_tokens // model.weights.nbytes))
+    passes = int(np.clip(PASS_TOKENS // max(n_tokens, 1), 1, MAX_PASSES))
 
-def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n_model: int = MODEL_WORDS,
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(model)
+        for _, texts in text_slices(batches):
+            _, _, entry, starts = vocabulary.read(texts)
+            for _ in range(passes):
+                trainer.learn(*_before(entry, starts), entry)
+        seen = trainer.squares > 0
+        change = trainer.model.weights - model.weights
+        for at in range(0, len(seen), BLOCK):
+            if seen[at:at + BLOCK].any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at]), pa.array([change[at:at + BLOCK].tobytes()], pa.binary()),
+                     pa.array([seen[at:at + BLOCK].astype(np.float32).tobytes()], pa.binary())], names=["at", "change", "seen"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for at, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+                parts = [np.frombuffer(p, np.float32) for p in parts]
+                sums[at] = [x + y for x, y in zip(sums[at], parts)] if at in sums else parts
+        for at, (change, seen) in sums.items():
+            mean = change.reshape(len(seen), -1) / np.maximum(seen, 1)[:, None]
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([mean.tobytes()], pa.binary())], names=["at", "change"])
+
+    changes = (docs.select(docs[text].alias("text")).coalesce(n_parts)
+               .mapInArrow(run, "at long, change binary, seen binary").repartition("at")
+               .mapInArrow(average, "at long, change binary").toArrow())
+    weights = model.weights.copy()
+    for at, change in zip(changes["at"].to_pylist(), changes["change"]):
+        weights[at:at + BLOCK] += np.frombuffer(change.as_buffer(), np.float32).reshape(-1, weights.shape[1])
+    return Model(model.frequency, model.edges, weights)
+
+
+def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_count: int = MIN_COUNT,
                 n_held: int = HELD_WORDS) -> DataFrame:
     """One row per row of ``docs``: the key, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the
     training documents hold), ``train_tokens``, ``base_score`` (by smoothed counts alone) and
@@ -172,12 +260,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n_mode
     training = docs.where(~held_out(docs[key]))
     counts = written(token_counts(training, text), "language-model")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(n_held).toArrow())
+    n_model = counts.where((F.col("word") != END) & (F.col("n") >= min_count)).count()
+    held = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(n_held, n_model)).toArrow())
     n_ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
     places = {END: 0} | {w: i for i, w in enumerate(held["word"].to_pylist(), 1)}
-    vocabulary = Vocabulary(places, min(n_model, len(places) - 1))
+    vocabulary = Vocabulary(places, n_model)
     frequency = np.concatenate([[n_ends], held["n"].to_numpy()]).astype(np.int64)
-    model = fit(pair_counts(training, vocabulary, text))
     # What the words behind each shared entry add up to: all words of the ending but the model's own.
     own = vocabulary.entries_of(list(places)[1:vocabulary.n_model + 1]) - vocabulary.n_model - 1
     behind = np.ones(ENDINGS)  # one for all unseen words
@@ -185,6 +273,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n_mode
     for r in (counts.where(F.col("word") != END).groupBy(F.substring("word", -1, 1).alias("last"))
               .agg(F.sum(F.col("n") + 1).alias("n")).collect()):
         behind[r["last"][0] % ENDINGS] += r["n"]
+    known = frequency[:vocabulary.n_model + 1] + 1.0
+    model = trained(training, vocabulary, Model.new(np.concatenate([known, behind])), n_train, text)
     base_total = np.log10(n_train + n_distinct + 1)
     entry_total = np.concatenate([np.zeros(vocabulary.n_model + 1), np.log10(behind)])
 
@@ -192,13 +282,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n_mode
     id_type = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.log10_table()
         logs = np.append(np.log10(frequency + 1.0), 0.0)  # the last is for tokens without a place
         for batch, texts in text_slices(batches):
             flat, place, entry, starts = vocabulary.read(texts)
             shared = entry > vocabulary.n_model
             sums = [np.ones(len(flat), np.int64), (place >= 0) & (frequency[place] > 0), logs[place] - base_total,
-                    table[_before(entry), entry] + shared * logs[place] - entry_total[entry]]
+                    model.log10(*_before(entry, starts), entry) + shared * logs[place] - entry_total[entry]]
             sums = [np.add.reduceat(x.astype(np.int64 if i < 2 else np.float64), starts) for i, x in enumerate(sums)]
             # One row per text, named by a word that no text can hold, and one per word to look up.
             ends = np.append(starts[1:], len(flat))

@@ -103,8 +103,20 @@ def test_model_is_normalised_and_beats_word_counts_on_held_out_texts(spark):
     sums = (language_model.score_texts(docs, n_held=20).where("held_out")
             .agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first())
     assert sums.score > 0.8 * sums.base
-    table = language_model.fit(np.random.default_rng(1).poisson(3, (9, 9)).astype(float)).log10_table()
-    assert (10 ** table).sum(1) == pytest.approx(np.ones(9), abs=1e-4)
+    model = language_model.Model.new(np.random.default_rng(1).poisson(3, 40) + 1.0)
+    model.weights[:] = np.random.default_rng(2).normal(0, 1, model.weights.shape)
+    for before, earlier in ((0, 0), (3, 17), (39, 5)):
+        places = np.full(40, before), np.full(40, earlier)
+        assert (10 ** model.log10(*places, np.arange(40))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_model_uses_two_words_before(spark):
+    # Made-up texts in which only the word before the last tells what comes next.
+    draw, pairs = random.Random(4), {"red": "rose", "blue": "sky", "green": "leaf", "old": "mill"}
+    rows = [(i, " ".join(f"{a} then {pairs[a]}" for a in draw.choices(list(pairs), k=20))) for i in range(400)]
+    sums = (language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out")
+            .agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first())
+    assert sums.score > 0.4 * sums.base
 
 
 def test_odd_and_empty_tables(odd, empty):
