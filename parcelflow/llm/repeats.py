@@ -1,4 +1,4 @@
-"""Remove passages that occur more than once in a corpus, to the byte, by prefix doubling.
+"""Remove passages that occur more than once in a corpus, to the byte, by anchored hashes.
 
 A suffix array would rank every position by the text that follows it. Only positions followed by
 LENGTH bytes that occur elsewhere matter here, so positions are ranked by growing prefixes, Spark
