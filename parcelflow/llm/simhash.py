@@ -146,15 +146,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its group of near duplicates.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest key.
 
-    Rows that repeat a key and its text stay once. Rows without a key cannot be told apart and stay.
+    Rows without a key come last, and a hash of the text decides between rows of one key. Rows that
+    repeat a key and its text count as one.
     """
-    groups = near_duplicates(docs, key, text, **options)
-    firsts = groups.where(F.col(key) == F.col("component")).select(key)
-    once = (docs.withColumn("_text_hash", F.xxhash64(text)).join(firsts, key, "left_semi")
-            .dropDuplicates([key, "_text_hash"]).drop("_text_hash"))
-    return once.unionByName(docs.where(F.col(key).isNull()))
+    rank = F.struct(F.col(key).isNull().alias("lost"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    ranked = docs.withColumn("_rank", rank)
+    firsts = near_duplicates(ranked, "_rank", text, **options).where("_rank = component").select("_rank").distinct()
+    # Copies go before the join, so that many of them do not meet in one task.
+    return ranked.dropDuplicates(["_rank"]).join(firsts, "_rank", "left_semi").drop("_rank")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

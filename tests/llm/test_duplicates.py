@@ -79,6 +79,15 @@ def test_one_of_each_group_stays(corpus, odd, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_a_key_are_reduced_too(corpus):
+    # Made-up texts: copies with and without an id, and two groups that have no id at all.
+    texts = ["a mill stands by the old river and grinds corn", "seven ships left the harbour before dawn today",
+             "the council met to talk about the new bridge"]
+    docs = corpus([(None, texts[0], "a"), (5, texts[0], "b"), *[(None, t, "a") for t in texts[1:] * 3]])
+    kept = [(r.doc_id, r.text) for r in simhash.first_of_each_group(docs).collect()]
+    assert sorted(kept, key=lambda r: texts.index(r[1])) == [(5, texts[0]), (None, texts[1]), (None, texts[2])]
+
+
 ITEM = "a river that runs north past seven villages before it meets the sea near an old stone bridge"
 
 
