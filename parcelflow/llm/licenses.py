@@ -28,7 +28,11 @@ PHRASES = {
 TEMPLATES = {
     "apache-2": ("Licensed under the Apache License, Version 2.0",),
     "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met",),
+            "provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list "
+            "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+            "distribution."),
     "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
     "cc-by-nc": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",),
     "gpl": ("This work is licensed under the GNU General Public License",
@@ -36,12 +40,19 @@ TEMPLATES = {
             "General Public License as published by the Free Software Foundation"),
     "mit": ("Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"),
+            "associated documentation files",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions: The above copyright notice and this permission notice shall be included in all "
+            "copies or substantial portions of the Software."),
     "mpl-2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "unlicense": ("This is free and unencumbered software released into the public domain",),
 }
 CONTAINMENT = 0.9
-#: Blocks overlap by half, so every notice of up to half a block lies in one whole.
+#: The shortest blocks. Blocks overlap by half, so every notice of up to half a block lies in one whole;
+#: longer templates have blocks of their own, which would be too loose for short ones.
 BLOCK_WORDS = 96
 #: Words are runs of digits, letters and all characters outside ASCII; A-Z are lower-cased.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -57,6 +68,15 @@ class Template:
     label: str
     words: tuple[bytes, ...]  # distinct, rarest in the corpus first
     needed: int
+    length: int  # in words, repeats included
+
+    @property
+    def block_words(self) -> int:
+        """BLOCK_WORDS, doubled until half a block holds the template."""
+        size = BLOCK_WORDS
+        while size < 2 * self.length:
+            size *= 2
+        return size
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -68,8 +88,9 @@ def order_templates(templates: Mapping[str, Sequence[str]], frequency: Mapping[b
     ordered = []
     for label, notices in sorted(templates.items()):
         for notice in notices:
-            words = tuple(sorted(set(plain_words(notice.encode())), key=lambda w: (frequency.get(w, 0), w)))
-            ordered.append(Template(label, words, max(1, math.ceil(containment * len(words) - 1e-9))))
+            found = plain_words(notice.encode())
+            words = tuple(sorted(set(found), key=lambda w: (frequency.get(w, 0), w)))
+            ordered.append(Template(label, words, max(1, math.ceil(containment * len(words) - 1e-9)), len(found)))
     return ordered
 
 
@@ -140,17 +161,21 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     vocabulary = frozenset(w for notices in templates.values() for n in notices for w in plain_words(n.encode()))
     ordered = [t for t in order_templates(templates, word_document_counts(docs, vocabulary, text), containment)
                if t.words]
-    index: dict[bytes, list[tuple[int, int]]] = {}
+    indexes: dict[int, dict[bytes, list[tuple[int, int]]]] = {}  # by block length
     for number, template in enumerate(ordered):
         for place, word in enumerate(template.prefix):
-            index.setdefault(word, []).append((number, place))
+            indexes.setdefault(template.block_words, {}).setdefault(word, []).append((number, place))
     id_type = docs.schema[key].dataType.simpleString()
 
     def scan(t: bytes) -> tuple:
         words = plain_words(t)
         held = set(words)
         places = phrase_places(words, {p: x for p, x in split.items() if held.issuperset(p)})
-        found = {} if held.isdisjoint(index) else matching_templates(words, index, ordered)
+        found: dict[str, float] = {}
+        for block_words, index in indexes.items():
+            if not held.isdisjoint(index):
+                for label, score in matching_templates(words, index, ordered, block_words).items():
+                    found[label] = max(score, found.get(label, 0.0))
         at, base = [p for p, _ in places], {x for _, x in places}
         return (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)),
                 ",".join(sorted(base | found.keys())), 1.0 if base else max(found.values(), default=0.0))

@@ -79,6 +79,14 @@ def test_phrases_and_notices(corpus):
     assert rows[4].base_labels == "apache-2,cc-by-nc"
 
 
+def test_long_notices_are_found_at_every_position(corpus):
+    # A made-up notice of 150 distinct words, longer than the shortest block.
+    notice = " ".join(f"term{i}" for i in range(150))
+    docs = corpus([(n, "x " * n + notice + " y" * 40, "s") for n in range(0, 400, 23)])
+    rows = licenses.scan_licenses(docs, {"long": [notice], "short": ["term3 other"]}).collect()
+    assert {(r.labels, r.score) for r in rows} == {("long", 1.0)}
+
+
 def test_containment_join_misses_no_block():
     draw, words = random.Random(2), [b"w%d" % i for i in range(30)]
     notices = {f"t{i}": [b" ".join(draw.sample(words, 8)).decode()] for i in range(12)}
