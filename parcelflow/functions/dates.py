@@ -19,23 +19,26 @@ ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
-# An ISO date, optionally followed by T and a time; group 1 is the date part.
+# An ISO date, optionally followed by T and a time; group 1 is the date part. There is no year 0.
 ISO_DATE_OR_DATETIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
 
 
 def parse_date_sql(e: str, stripped: bool = False) -> str:
     """The ISO shapes share one pattern whose date part is parsed; ``M/d/yyyy`` is the
-    other. A value that matches neither extracts as empty text, which parses as null."""
+    other, put in ISO order first. A value that matches neither extracts as empty text, which casts
+    to null; a cast is many times faster than a parser that fails."""
     s = e if stripped else strip_sql(e)
-    return (f"coalesce(try_to_date(regexp_extract({s}, {literal(ISO_DATE_OR_DATETIME)}, 1), 'yyyy-MM-dd'), "
-            f"try_to_date(regexp_extract({s}, {literal(US_DATE)}, 0), 'M/d/yyyy'))")
+    iso_order = (f"regexp_replace(regexp_extract({s}, {literal(US_DATE)}, 0), "
+                 f"{literal('^([0-9]+)/([0-9]+)/(?!0000)([0-9]+)$')}, '$3-$1-$2')")
+    return (f"coalesce(try_cast(regexp_extract({s}, {literal(ISO_DATE_OR_DATETIME)}, 1) AS DATE), "
+            f"try_cast({iso_order} AS DATE))")
 
 
 def parse_iso_date_sql(e: str) -> str:
-    return f"try_to_date(regexp_extract({strip_sql(e)}, {literal(ISO_DATE)}, 0), 'yyyy-MM-dd')"
+    return f"try_cast(regexp_extract({strip_sql(e)}, {literal(ISO_DATE)}, 0) AS DATE)"
 
 
 def parse_date(name: str) -> Column:

@@ -21,7 +21,6 @@ from parcelflow.plans.sold import (
     all_flag_names,
     analysis_ready_rows,
     flagged_sales,
-    flagged_table,
     geo_valid_rows,
     removed,
 )
@@ -153,7 +152,7 @@ def write_tier(flagged: DataFrame, tier: str, dropped: list[str], out_dir: str)
 
 def written_tiers(spark: SparkSession, root: str, *tiers: str) -> list[DataFrame]:
     """Clean the sales and write the named tiers side by side into a fresh folder."""
-    flagged, out = flagged_table(spark, root), run_folder(spark, "cleaned_sales")
+    flagged, out = flagged_sales(spark, root), run_folder(spark, "cleaned_sales")
     dropped = [r["column"] for r in dropped_columns(flagged).collect()]
     return [write_tier(flagged, tier, dropped, out) for tier in tiers]
 
@@ -166,7 +165,7 @@ def clean_sold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_quality_flags(spark: SparkSession, root: str) -> DataFrame:
-    flagged = flagged_table(spark, root)
+    flagged = flagged_sales(spark, root)
     return flagged.select("source_file", "ListingKey", "ListAgentFullName", "BuyerAgentFullName",
                           *all_flag_names(flagged.columns))
 
@@ -184,21 +183,21 @@ def sold_geo_valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_flag_report(spark: SparkSession, root: str) -> DataFrame:
-    flagged = flagged_table(spark, root)
+    flagged = flagged_sales(spark, root)
     return flag_report(flagged, all_flag_names(flagged.columns))
 
 
 def sold_geo_report(spark: SparkSession, root: str) -> DataFrame:
-    return geo_report(flagged_table(spark, root), list(COORDINATE_FLAGS))
+    return geo_report(flagged_sales(spark, root), list(COORDINATE_FLAGS))
 
 
 def dropped_columns_report(spark: SparkSession, root: str) -> DataFrame:
-    return dropped_columns(flagged_table(spark, root))
+    return dropped_columns(flagged_sales(spark, root))
 
 
 def cleaned_types(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the analysis-ready table with their Spark SQL types after cleaning."""
-    flagged = flagged_table(spark, root)
+    flagged = flagged_sales(spark, root)
     dropped = [r["column"] for r in dropped_columns(flagged).collect()]
     return cleaned_type_report(spark, flagged, dropped)
 
@@ -210,7 +209,7 @@ def removed_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_rates_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Each flag's count per monthly sold file, zero counts included."""
-    flagged = flagged_table(spark, root)
+    flagged = flagged_sales(spark, root)
     flags = all_flag_names(flagged.columns)
     per_file = flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f) for f in flags])
@@ -222,7 +221,7 @@ def flag_rates_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_by_office(spark: SparkSession, root: str) -> DataFrame:
     """Rows, removed rows and rows without usable coordinates per listing office."""
-    flagged = flagged_table(spark, root)
+    flagged = flagged_sales(spark, root)
     out = flagged.groupBy("ListOfficeName").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(removed(flagged)).alias("removed"),

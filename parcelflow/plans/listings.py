@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import file_month, year_month
 from parcelflow.functions.sql import ident
-from parcelflow.functions.text import fill_category_sql, strip_sql
+from parcelflow.functions.text import fill_category_sql, null_if_missing, strip_sql
 from parcelflow.operators.dedup import latest_per_key
 from parcelflow.operators.quantiles import aggregate_with_percentiles
 from parcelflow.operators.quality import apply_rules
@@ -28,9 +28,11 @@ def without_repeats(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in cols if c.endswith(suffix) and c[: -len(suffix)] in cols])
 
 
-def type_listings(raw: DataFrame) -> DataFrame:
-    """Raw listing rows typed by the declared schema, repeated header copies dropped."""
-    return apply_declared_types(without_repeats(raw), schema.declared_type, keep=schema.KEEP_COLUMNS)
+def type_listings(raw: DataFrame, as_is: Sequence[str] = ()) -> DataFrame:
+    """Raw listing rows typed by the declared schema, repeated header copies dropped.
+
+    Columns in ``as_is`` keep their raw text."""
+    return apply_declared_types(without_repeats(raw), schema.declared_type, keep=[*schema.KEEP_COLUMNS, *as_is])
 
 
 def listing_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -100,12 +102,13 @@ def listing_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_listings(listed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One typed row per listing from its latest file month, with ``copies``.
+    """One typed row per listing from its latest file month, with ``copies``. Its status is the raw
+    one, trimmed: blanks and texts such as 'NA' are statuses too.
 
     ``columns`` limits the typed payload to what the caller needs (all by default)."""
     if columns is not None:
         listed = listed.select("ListingKey", "source_file", *[c for c in columns if c not in ("ListingKey", "source_file")])
-    typed = type_listings(listed)
+    typed = type_listings(listed, as_is=["MlsStatus"])
     if "MlsStatus" in typed.columns:
         typed = typed.withColumn("MlsStatus", F.expr(strip_sql(ident("MlsStatus"))))
     return latest_per_key(typed, "ListingKey", [file_month("source_file")])
@@ -166,7 +169,7 @@ def price_reduction_share(spark: SparkSession, root: str) -> DataFrame:
 def listing_days_on_market_by_status(spark: SparkSession, root: str) -> DataFrame:
     """How long current listings have been on the market, per listing month and status."""
     cur = current_listings(tables.listing_extracts(spark, root), ["MlsStatus", "ListingContractDate", "DaysOnMarket"])
-    cur = cur.select(year_month("ListingContractDate").alias("listed_month"), F.lower("MlsStatus").alias("status"),
+    cur = cur.select(year_month("ListingContractDate").alias("listed_month"), F.lower(null_if_missing("MlsStatus")).alias("status"),
                      F.when(F.col("DaysOnMarket") >= 0, F.col("DaysOnMarket")).alias("days"))
     return aggregate_with_percentiles(
         cur, ["listed_month", "status"],

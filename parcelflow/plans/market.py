@@ -17,7 +17,7 @@ from parcelflow.functions.sql import ident
 from parcelflow.functions.text import fill_category_sql, strip_sql
 from parcelflow.operators.quantiles import aggregate_with_percentiles, group_percentiles
 from parcelflow.plans.listings import current_listings, residential_new_listings
-from parcelflow.plans.sold import analysis_ready_sales, flagged_table, geo_valid_rows
+from parcelflow.plans.sold import analysis_ready_sales, flagged_sales, geo_valid_rows
 from parcelflow.sources import tables
 
 
@@ -177,7 +177,7 @@ def price_band_histogram(spark: SparkSession, root: str, width: float = 250_000,
 
 def geo_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     """Residential map-ready sales and median price per tenth-degree cell."""
-    s = residential(geo_valid_rows(flagged_table(spark, root)))
+    s = residential(geo_valid_rows(flagged_sales(spark, root)))
     s = s.withColumns({"cell_lat": F.floor(F.col("Latitude") * 10) / 10,
                        "cell_lon": F.floor(F.col("Longitude") * 10) / 10})
     return aggregate_with_percentiles(s, ["cell_lat", "cell_lon"], [F.count(F.lit(1)).alias("sales")],
@@ -305,9 +305,8 @@ MEASURES = ("ClosePrice", "LivingArea", "DaysOnMarket")
 
 def numeric_summary_by_type(spark: SparkSession, root: str) -> DataFrame:
     """n, mean, sample std, min, median and max of price, area and days on market per
-    property type of the cleaned sales."""
-    s = analysis_ready_sales(spark, root).withColumn(
-        "PropertyType", F.expr(fill_category_sql(ident("PropertyType"))))
+    property type of the cleaned sales, the type as it was sent (null a type of its own)."""
+    s = analysis_ready_sales(spark, root)
     long = s.select("PropertyType", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("e")).select(
         "PropertyType", "e.measure", "e.value")

@@ -115,7 +115,7 @@ SELECT source_file, ListingKey, ppsf,
 FROM p JOIN q USING (CountyOrParish, PropertySubType)"""
 
 SUMMARY_BY_TYPE_SQL = f"""WITH {FLAGGED_CTE},
-t AS (SELECT {d.fill('PropertyType')} AS PropertyType, ClosePrice, LivingArea, DaysOnMarket
+t AS (SELECT PropertyType, ClosePrice, LivingArea, DaysOnMarket
       FROM flagged WHERE analysis_ready),
 l AS (UNPIVOT t ON ClosePrice, LivingArea, DaysOnMarket INTO NAME measure VALUE v)
 SELECT PropertyType, measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,

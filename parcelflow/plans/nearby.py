@@ -14,7 +14,7 @@ from parcelflow.operators.dedup import latest_per_key
 from parcelflow.operators.materialize import materialized
 from parcelflow.operators.quality import apply_rules
 from parcelflow.plans.listings import current_listings
-from parcelflow.plans.sold import coordinate_rules, flagged_table, geo_valid_rows
+from parcelflow.plans.sold import coordinate_rules, flagged_sales, geo_valid_rows
 from parcelflow.sources import tables
 
 EARTH_KM = 6371.0
@@ -52,7 +52,7 @@ def comparable_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
     """What each active home should sell for: the median price per square foot of similar homes
     sold nearby in the year before it was listed, times its area."""
     homes = active_homes(tables.listing_extracts(spark, root))
-    sales = geo_valid_rows(flagged_table(spark, root)).where(F.col("PropertyType") == "Residential")
+    sales = geo_valid_rows(flagged_sales(spark, root)).where(F.col("PropertyType") == "Residential")
     return estimates(homes, sales)
 
 
@@ -103,7 +103,7 @@ def estimates(homes: DataFrame, sales: DataFrame) -> DataFrame:
 
 def school_district_by_location(spark: SparkSession, root: str) -> DataFrame:
     """The high-school district of every map-ready sale, taken from the nearest one if unknown."""
-    return with_districts(geo_valid_rows(flagged_table(spark, root)))
+    return with_districts(geo_valid_rows(flagged_sales(spark, root)))
 
 
 def with_districts(sales: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions import parse_iso_date, parse_number
+from parcelflow.operators.asof import latest_known
 from parcelflow.operators.enrich import monthly_mean
+from parcelflow.operators.typing import typed_column
 from parcelflow.sources import tables
 
 
@@ -36,3 +38,25 @@ def monthly_rate_mean(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean rate; months without observation rows give no row."""
     out = monthly_rates(tables.rate_observations(spark, root))
     return out.select("year_month", "rate_30yr_fixed", "observations", "missing").orderBy("year_month")
+
+
+def rate_at_contract_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with the mortgage rate its buyers knew when they signed."""
+    return with_known_rate(tables.sold_extracts(spark, root), tables.rate_observations(spark, root))
+
+
+def with_known_rate(sold: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sold rows with the last rate published on or before their purchase contract date.
+
+    Dates without a value are passed over; several values of one date are averaged. The rate is looked up
+    once per contract date: a table of one row per calendar day at most, which is broadcast.
+    """
+    published = (typed_rates(rates).where("date IS NOT NULL AND rate_30yr_fixed IS NOT NULL")
+                 .groupBy(F.col("date").alias("PurchaseContractDate"))
+                 .agg(F.avg("rate_30yr_fixed").alias("rate_30yr_fixed")))
+    sales = sold.select("source_file", "ListingKey", typed_column("PurchaseContractDate", "date"))
+    known = latest_known(sales, published, "PurchaseContractDate").select(
+        F.col("PurchaseContractDate").alias("_signed"), "known")
+    return sales.join(F.broadcast(known), sales["PurchaseContractDate"] == known["_signed"], "left").select(
+        "source_file", "ListingKey", "PurchaseContractDate",
+        F.col("known.PurchaseContractDate").alias("observation_date"), "known.rate_30yr_fixed")

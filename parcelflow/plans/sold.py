@@ -15,7 +15,6 @@ from parcelflow.functions.dates import parse_date_sql
 from parcelflow.functions.sql import ident
 from parcelflow.functions.text import fill_missing_sql, is_missing_sql, strip_sql
 from parcelflow.operators.enrich import attach_by_month
-from parcelflow.operators.materialize import materialized
 from parcelflow.operators.quality import Rule, any_flag, any_flag_sql, apply_rules
 from parcelflow.operators.typing import apply_declared_types, stripped_name, typed_from_stripped_sql, with_stripped
 from parcelflow.plans import schema
@@ -196,16 +195,13 @@ def flag_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def flagged_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Every sold row, enriched, typed, filled and flagged (computed, not stored)."""
+    """Every sold row, enriched, typed, filled and flagged.
+
+    Nothing is stored: a caller that needs few columns reads and parses only those."""
     return flag_enriched(enrich_with_rates(tables.sold_extracts(spark, root),
                                            tables.rate_observations(spark, root)))
 
 
-def flagged_table(spark: SparkSession, root: str) -> DataFrame:
-    """The flagged sales as a table written for the calling job, so it always follows the rules."""
-    return materialized(flagged_sales(spark, root), "flagged_sales")
-
-
 def removed(df: DataFrame) -> F.Column:
     """True for rows that cleaning removes (any of the nine removal flags)."""
     return any_flag([f for f in REMOVAL_FLAGS if f in df.columns])
@@ -213,12 +209,22 @@ def removed(df: DataFrame) -> F.Column:
 
 def analysis_ready_rows(flagged: DataFrame) -> DataFrame:
     """Flagged rows that pass all nine removal rules; coordinate and parse flags remove nothing."""
-    return flagged.where(~removed(flagged))
+    return parsed_once(flagged, ~removed(flagged))
+
+
+def parsed_once(flagged: DataFrame, condition: F.Column) -> DataFrame:
+    """Flagged rows that meet a condition on parsed columns.
+
+    The optimizer would move the filter below the parsing and so run each parser once per flag that
+    uses it. It leaves a filter in place that refers to a row number.
+    """
+    numbered = flagged.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(condition & (F.col("_row") >= 0)).drop("_row")
 
 
 def geo_valid_rows(flagged: DataFrame) -> DataFrame:
     """Analysis-ready rows whose coordinates pass every coordinate check."""
-    return analysis_ready_rows(flagged).where(~F.col("invalid_coordinates_flag"))
+    return parsed_once(flagged, ~removed(flagged) & ~F.col("invalid_coordinates_flag"))
 
 
 GEO_VALID_COLUMNS = (
@@ -228,8 +234,8 @@ GEO_VALID_COLUMNS = (
 
 
 def analysis_ready_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Analysis-ready sales from the written flagged table, all its columns available."""
-    return analysis_ready_rows(flagged_table(spark, root))
+    """Analysis-ready sales, all columns of the flagged sales available."""
+    return analysis_ready_rows(flagged_sales(spark, root))
 
 
 def residential_sales(spark: SparkSession, root: str) -> DataFrame:

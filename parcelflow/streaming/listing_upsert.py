@@ -22,7 +22,7 @@ STATUS_COLUMNS = ("ListingKey", "source_file", "MlsStatus", "ListingContractDate
 
 def status_rows(listed: DataFrame) -> DataFrame:
     """Typed listing rows reduced to the status columns plus the file month they order by."""
-    typed = type_listings(listed)
+    typed = type_listings(listed, as_is=["MlsStatus"])
     return typed.select("ListingKey", file_month("source_file").alias("_file_month"), "source_file",
                         F.expr(strip_sql(ident("MlsStatus"))).alias("MlsStatus"),
                         "ListingContractDate", "ListPrice")

@@ -33,8 +33,10 @@ def test_table_reads_are_plain_scans(spark, data_root):
 
 def test_blank_first_names_and_initials_stop_nothing(spark):
     # Made-up agents.
-    rows = [("sold", "J.", "Marlowe", "North"), ("sold", "", "Marlowe", "North"), ("listed", "June", "Marlowe", "North")]
-    assert resolve_agents(spark.createDataFrame(rows, "feed string, first string, last string, office string")).count()
+    rows = [("sold", "J.", "Marlowe", "North", "m1"), ("sold", "", "Marlowe", "North", None),
+            ("listed", "June", "Marlowe", "North", None)]
+    schema = "feed string, first string, last string, office string, member_id string"
+    assert resolve_agents(spark.createDataFrame(rows, schema)).count()
 
 
 def test_all_missing_value_texts_become_null(spark, scratch):
