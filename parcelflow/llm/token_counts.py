@@ -1,6 +1,7 @@
 """Count the tokens of whole texts with a given tokenizer file.
 
-Texts of ordinary length are encoded in batches. A huge text is encoded in overlapping chunks, so
+Texts of ordinary length are encoded in batches; where the tokenizer drops white space, each distinct
+word is encoded once and its count remembered. A huge text is encoded in overlapping chunks, so
 that memory stays bounded, and neighbouring chunks are joined at a boundary that both encodings
 share and that the tokenizer cannot look across. If the overlap holds none, it is widened.
 """
@@ -17,6 +18,8 @@ from parcelflow.llm.common import documents, text_slices
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 256
+#: Characters of words whose counts a task remembers.
+REMEMBERED_CHARS = 1 << 24
 TOKEN_LIMIT = 2048
 VOCABULARY = "word_bpe_49k.json"
 
@@ -32,6 +35,31 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+class TextCounts:
+    """The tokens of texts, by way of their words if the tokenizer drops the white space between them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        a, b = self._encoded(["a \t\n\r a", "a"])
+        self.by_word = a.ids == 2 * b.ids
+        self.known, self.held = {"": 0}, 0
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        if not self.by_word:
+            return [len(e) for e in self._encoded(texts)]
+        if self.held > REMEMBERED_CHARS:
+            self.known, self.held = {"": 0}, 0
+        # Other white space stays in the words, since a tokenizer may count some of it.
+        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, map(len, self._encoded(new))))
+        self.held += sum(map(len, new))
+        return [sum(map(self.known.__getitem__, w)) for w in words]
+
+
 def shared_boundary(text: str, start: int, left: list[tuple[int, int]],
                     right: list[tuple[int, int]]) -> int | None:
     """The first place in the overlap where both encodings start a token after white space.
@@ -85,10 +113,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
         spans = lambda s: tokenizer.encode(s, add_special_tokens=False).offsets
+        counts = TextCounts(tokenizer)
         for batch, raw in text_slices(batches, max_bytes=1 << 20):
             texts = [x.decode() for x in raw]
             short = [t for t in texts if len(t) <= chunk]
-            sizes = iter([len(e) for e in tokenizer.encode_batch_fast(short, add_special_tokens=False)])
+            sizes = iter(counts(short))
             n = [next(sizes) if len(t) <= chunk else count_long(spans, t, chunk) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in raw], pa.int64()), pa.array(n, pa.int64())],

@@ -136,3 +136,18 @@ def test_odd_and_empty_tables(odd, empty):
     assert quality.good_documents(odd, None).columns == odd.columns
     scores = [r for r in language_model.score_texts(odd).collect() if r.doc_id == 4]
     assert len(scores) == 2 and scores[0] == scores[1] and scores[0].n_tokens == 4
+
+
+def test_counts_of_words_equal_those_of_whole_texts(corpus, monkeypatch):
+    """Made-up texts with contractions, special strings, combining marks and every kind of white space."""
+    monkeypatch.setattr(token_counts, "REMEMBERED_CHARS", 200)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    draw = random.Random(4)
+    parts = ["it's", "'ll", "<|endoftext|>", "e\u0301", "\u0301", "12,5", "DON'T", "漢字", "...", "\x1c", "ß", "🙂", "İ", "a"]
+    gaps = ["", " ", "  ", "\t", "\n", "\r\n", "\x0b", "\x85", "\xa0", "\u2003"]
+    texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randrange(40))) for _ in range(500)]
+    tokenizer = token_counts.load_tokenizer(path)
+    found = token_counts.count_tokens(corpus([(i, t, "s") for i, t in enumerate(texts)]), path).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {
+        i: len(tokenizer.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+    assert token_counts.TextCounts(tokenizer).by_word
