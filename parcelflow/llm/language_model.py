@@ -1,7 +1,7 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
 Words and an end mark are predicted from the two words before them. The model knows every word above
-a minimum count, so it grows with the corpus; the others share an entry per last letter, which their
+a minimum count, as far as its memory goes, so it grows with the corpus; the others share an entry per last letter, which their
 own corpus counts then split, so the probabilities of all words add up to one. Entries are predicted
 by way of classes, which keeps exact normalisation affordable. All training documents train the
 weights, in partitions.
@@ -27,14 +27,18 @@ MIN_COUNT = 50
 ENDINGS = 32
 #: Words whose counts every task holds in memory; the counts of rarer ones are joined.
 HELD_WORDS = 1 << 18
+#: Words that the model tells apart at most, by falling count. This bounds what the driver and each task hold:
+#: about 400 bytes a word, 100 MB in all.
+MODEL_WORDS = 1 << 18
 SIZE = 32
-NOISE = 4
-BATCH = 2048
-RATE = 0.1
+#: Classes, and entries of each class, that a batch is told apart from.
+NOISE_CLASSES, NOISE_ENTRIES = 64, 16
+BATCH = 8192
+RATE = 0.15
 #: Strength of the pull of weights towards zero.
 PRIOR = 0.01
-#: Corpora with fewer tokens are gone through several times.
-PASS_TOKENS, MAX_PASSES = 1 << 22, 10
+#: How often training goes through each slice of texts.
+PASSES = 1
 #: Rows of weights that are averaged together.
 BLOCK = 4096
 FLUSH_WORDS = 1 << 18
@@ -127,11 +131,17 @@ class Model:
         return sums / np.log(10)
 
 
+def _odds(scores: np.ndarray) -> np.ndarray:
+    """The logistic function."""
+    return 1 / (1 + np.exp(np.minimum(-scores, 50), dtype=np.float32))
+
+
 class Trainer:
     """Noise-contrastive steps on a copy of a model's weights.
 
-    Each class is told from classes drawn by frequency, and each entry from entries of its class
-    drawn alike. Scores are relative to these frequencies, so the draws' own odds cancel out.
+    Each class is told from classes drawn by frequency, and each entry from entries of its class drawn
+    alike. Scores are relative to these frequencies, so the draws' own odds cancel out. A batch shares
+    its draws, which makes all scores products of matrices.
     """
 
     def __init__(self, model: Model, seed: int = 7) -> None:
@@ -146,21 +156,41 @@ class Trainer:
 
     def _step(self, before: np.ndarray, earlier: np.ndarray, entry: np.ndarray) -> None:
         edges, weights, n = self.model.edges, self.model.weights, len(self.model.frequency)
-        number = np.searchsorted(edges, entry, side="right") - 1
-        u = self.draw.random((2, len(entry), NOISE))
-        low, high = self.reach[edges[number]][:, None], self.reach[edges[number + 1]][:, None]
-        others = np.searchsorted(self.reach, low + u[0] * (high - low), side="right") - 1
-        others = np.clip(others, edges[number][:, None], edges[number + 1][:, None] - 1)
-        classes = np.minimum(np.searchsorted(self.reach[edges], u[1] * self.reach[-1], side="right") - 1, len(edges) - 2)
-        rows = np.concatenate([entry[:, None] + 2 * n, others + 2 * n, number[:, None] + 3 * n, classes + 3 * n], 1)
-        context, targets = self.model.contexts(before, earlier), weights[rows]
-        scores = np.matmul(targets, context[:, :, None])[:, :, 0]
-        slope = -1 / (1 + np.exp(np.clip(np.float32(np.log(NOISE)) - scores, -50, 50)))
-        slope[:, [0, NOISE + 1]] += 1
-        back = np.matmul(slope[:, None, :], targets)[:, 0]
+        order = np.argsort(entry)  # classes are runs of entries, so this sorts them too
+        before, earlier, entry = before[order], earlier[order], entry[order]
+        ends = np.searchsorted(entry, edges)
+        context = self.model.contexts(before, earlier)
+        back = np.zeros_like(context)
+        rows, slopes = [before, earlier + n], [back, back]
+
+        def told_apart(targets: np.ndarray, noise: int, starts: np.ndarray) -> None:
+            """Pull tokens towards their own targets; equal targets begin at ``starts``."""
+            own = weights[targets]
+            slope = _odds(np.log(noise) - np.einsum("ij,ij->i", context, own))[:, None]
+            back.__iadd__(slope * own)
+            rows.append(targets[starts])
+            slopes.append(np.add.reduceat(slope * context, starts))
+
+        def pushed_off(some: slice, drawn: np.ndarray) -> None:
+            """Push the tokens in ``some`` away from the targets drawn for them."""
+            noise = weights[drawn]
+            slope = -_odds(context[some] @ noise.T - np.log(len(drawn)))
+            back[some] += slope @ noise
+            rows.append(drawn)
+            slopes.append(slope.T @ context[some])
+
+        present = np.flatnonzero(np.diff(ends))
+        told_apart(np.repeat(np.arange(len(edges) - 1), np.diff(ends)) + 3 * n, NOISE_CLASSES, ends[present])
+        u = self.draw.random(NOISE_CLASSES) * self.reach[-1]
+        pushed_off(slice(None), np.minimum(np.searchsorted(self.reach[edges], u, side="right") - 1, len(edges) - 2) + 3 * n)
+        told_apart(entry + 2 * n, NOISE_ENTRIES, np.flatnonzero(np.diff(entry, prepend=-1)))
+        low, high = self.reach[edges[present]][:, None], self.reach[edges[present + 1]][:, None]
+        drawn = np.searchsorted(self.reach, low + self.draw.random((len(present), NOISE_ENTRIES)) * (high - low), side="right") - 1
+        drawn = np.clip(drawn, edges[present][:, None], edges[present + 1][:, None] - 1) + 2 * n
+        for c, others in zip(present.tolist(), drawn):
+            pushed_off(slice(ends[c], ends[c + 1]), others)
         back[:, -1] = 0
-        self._move(np.concatenate([before, earlier + n, rows.ravel()]),
-                   np.concatenate([back, back, (slope[:, :, None] * context[:, None, :]).reshape(-1, context.shape[1])]))
+        self._move(np.concatenate(rows), np.concatenate(slopes))
 
     def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         order = np.argsort(rows, kind="stable")
@@ -206,14 +236,14 @@ def _before(entry: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return before, earlier
 
 
-def trained(docs: DataFrame, vocabulary: Vocabulary, model: Model, n_tokens: int, text: str = "text") -> Model:
+def trained(docs: DataFrame, vocabulary: Vocabulary, model: Model, n_tokens: int, text: str = "text",
+            passes: int = PASSES) -> Model:
     """``model`` after training on all ``docs``, in partitions whose changes are averaged.
 
     A weight's changes are averaged over the partitions that saw it. There are as many partitions as
-    keep their changes in proportion to the text, and small corpora are gone through several times.
+    keep their changes in proportion to the text. Small corpora gain from several ``passes``.
     """
     n_parts = max(1, int(4 * n_tokens // model.weights.nbytes))
-    passes = int(np.clip(PASS_TOKENS // max(n_tokens, 1), 1, MAX_PASSES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(model)
@@ -249,7 +279,7 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, model: Model, n_tokens: int
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_count: int = MIN_COUNT,
-                n_held: int = HELD_WORDS) -> DataFrame:
+                n_held: int = HELD_WORDS, passes: int = PASSES) -> DataFrame:
     """One row per row of ``docs``: the key, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the
     training documents hold), ``train_tokens``, ``base_score`` (by smoothed counts alone) and
     ``score``, the model's log10 probability of the text.
@@ -260,7 +290,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_co
     training = docs.where(~held_out(docs[key]))
     counts = written(token_counts(training, text), "language-model")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    n_model = counts.where((F.col("word") != END) & (F.col("n") >= min_count)).count()
+    n_model = min(counts.where((F.col("word") != END) & (F.col("n") >= min_count)).count(), MODEL_WORDS)
     held = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(n_held, n_model)).toArrow())
     n_ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
     places = {END: 0} | {w: i for i, w in enumerate(held["word"].to_pylist(), 1)}
@@ -274,7 +304,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_co
               .agg(F.sum(F.col("n") + 1).alias("n")).collect()):
         behind[r["last"][0] % ENDINGS] += r["n"]
     known = frequency[:vocabulary.n_model + 1] + 1.0
-    model = trained(training, vocabulary, Model.new(np.concatenate([known, behind])), n_train, text)
+    model = trained(training, vocabulary, Model.new(np.concatenate([known, behind])), n_train, text, passes)
     base_total = np.log10(n_train + n_distinct + 1)
     entry_total = np.concatenate([np.zeros(vocabulary.n_model + 1), np.log10(behind)])
 

@@ -108,7 +108,7 @@ def test_model_is_normalised_and_beats_word_counts_on_held_out_texts(spark):
     pairs = {"red": "rose", "blue": "sky", "green": "leaf", "old": "mill"}
     rows = [(i, " ".join(f"{a} {pairs[a]}" for a in draw.choices(list(pairs), k=20)) + f" rare{i}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    sums = (language_model.score_texts(docs, n_held=20).where("held_out")
+    sums = (language_model.score_texts(docs, n_held=20, passes=40).where("held_out")
             .agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first())
     assert sums.score > 0.8 * sums.base
     model = language_model.Model.new(np.random.default_rng(1).poisson(3, 40) + 1.0)
@@ -122,7 +122,7 @@ def test_model_uses_two_words_before(spark):
     # Made-up texts in which only the word before the last tells what comes next.
     draw, pairs = random.Random(4), {"red": "rose", "blue": "sky", "green": "leaf", "old": "mill"}
     rows = [(i, " ".join(f"{a} then {pairs[a]}" for a in draw.choices(list(pairs), k=20))) for i in range(400)]
-    sums = (language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out")
+    sums = (language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), passes=40).where("held_out")
             .agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first())
     assert sums.score > 0.4 * sums.base
 
