@@ -19,7 +19,7 @@ from parcelflow.plans import schema
 from parcelflow.plans.sold import type_sold
 from parcelflow.session import run_folder
 from parcelflow.sources import tables
-from parcelflow.sources.reports import write_report
+from parcelflow.sources.reports import read_report, write_report
 
 RESIDENTIAL = "Residential"
 SUMMARY_MEASURES = ("ClosePrice", "LivingArea", "DaysOnMarket")
@@ -83,7 +83,7 @@ def profile_sold_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     write_report(sold_numeric_summary_of(sold), f"{out_dir}/numeric_summary")
     report = sold_missing_report(sold)
     write_report(report, f"{out_dir}/missing_report")
-    return report
+    return read_report(spark, f"{out_dir}/missing_report", report.schema)
 
 
 def listing_missing_report(spark: SparkSession, root: str) -> DataFrame:
