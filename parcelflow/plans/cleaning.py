@@ -37,8 +37,9 @@ def dropped_columns(flagged: DataFrame, protected=schema.PROTECTED_COLUMNS,
     present among ``listed``. A column that is both gets the sparsity reason. Sparse
     columns come first in table order, then listed ones in list order.
     """
-    cols = flagged.columns
     listed_pos = {c: i for i, c in enumerate(listed)}
+    # Columns that stay in any case are neither read nor parsed.
+    cols = [c for c in flagged.columns if c in listed_pos or not (c in protected or c.endswith("_flag"))]
     nulls = counted(flagged, cols, lambda c: f"{ident(c)} IS NULL", "column", "missing", "missing_pct")
     may_be_sparse = F.col("column").isin([c for c in cols if c not in protected and not c.endswith("_flag")])
     listed_position = F.element_at(F.create_map(*[x for c, i in listed_pos.items() for x in (F.lit(c), F.lit(i))]),
