@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from parcelflow.llm import components, decontamination, lines, repeats, simhash
+from parcelflow.llm import decontamination, lines, repeats, simhash
+from parcelflow.operators.components import components
 
 
 def removed_by_brute_force(texts, length):
@@ -39,7 +40,7 @@ def test_a_passage_in_most_texts_is_no_hot_key(spark):
 
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300), (300, 301)]
-    found = dict(components.components(spark.createDataFrame(links, "x long, y long")).collect())
+    found = dict(components(spark.createDataFrame(links, "x long, y long")).collect())
     assert found == {i: 0 for i in range(1, 51)} | {i: 100 for i in range(101, 140)} | {301: 300}
 
 
@@ -60,7 +61,7 @@ def test_links_connect_all_fingerprints_within_the_distance(spark, max_bits):
                 group[root(a)] = root(b)
     signed = lambda m: m - (1 << 64) if m >> 63 else m
     rows = spark.createDataFrame([(signed(m),) for m in marks], "f long")
-    found = dict(components.components(simhash.linked_fingerprints(rows, max_bits)).collect())
+    found = dict(components(simhash.linked_fingerprints(rows, max_bits)).collect())
     sets = lambda of: {frozenset(x) for x in of.values()}
     want, have = defaultdict(set), defaultdict(set)
     for m in marks:
@@ -120,3 +121,40 @@ def test_sites_near_the_threshold_are_counted_exactly(corpus):
     rows = [(i * 1000 + s, f"line {i}", f"site {s}") for i in (90, 99, 100, 101, 130) for s in range(i)]
     found = lines.drop_cross_site_lines(corpus(rows), min_sites=100).where("n_removed > 0").select("doc_id").collect()
     assert {r.doc_id // 1000 for r in found} == {100, 101, 130}
+
+
+def best_share(words, item):
+    """The largest share of equal words over all places of an item's stretches in a text."""
+    width, best = min(20, len(item)), 0.0
+    for a in range(len(words) - width + 1):
+        for b in range(len(item) - width + 1):
+            best = max(best, sum(x == y for x, y in zip(words[a:a + width], item[b:b + width])) / width)
+    return best
+
+
+@pytest.mark.parametrize("seeds", [0, 2_000_000])
+def test_passages_match_comparing_every_place(spark, corpus, monkeypatch, seeds):
+    """Made-up items of every length, copied whole and with one word replaced, joined by a shuffle and by a broadcast."""
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", seeds)
+    draw = random.Random(6)
+    items = {n: [f"i{n}w{draw.randrange(50)}" for _ in range(n)] for n in range(1, 26)}
+    texts, expected = {}, set()
+    for n, words in items.items():
+        changed = [words[:p] + ["other"] + words[p + 1:] for p in range(n)] if n >= decontamination.SPAN else []
+        for copy in [words, *changed]:
+            around = [f"d{draw.randrange(99)}" for _ in range(draw.randrange(1, 30))]
+            expected |= {(len(texts), n)} if n >= decontamination.ROW_WORDS else set()
+            texts[len(texts)] = around + copy + around
+        expected.add((len(texts), n))
+        texts[len(texts)] = words
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = decontamination.contaminated(corpus([(i, " ".join(t), "s") for i, t in texts.items()]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert all(decontamination.MIN_SHARE <= r.share <= best_share(texts[r.doc_id], items[r.item_id]) for r in found)
+
+
+def test_a_long_text_with_many_hits_is_joined_by_a_shuffle(spark, corpus, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 0)
+    benchmark = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    found = decontamination.contaminated(corpus([(1, f"{ITEM} and more. " * 4000, "s")]), benchmark).collect()
+    assert [(r.share, r.word_at) for r in found] == [(1.0, 0)]
