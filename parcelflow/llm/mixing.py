@@ -20,6 +20,8 @@ WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_REPEAT = 2
 SEED = 711
+#: Characters at which a text is halfway from the least to the most preferred length.
+HALFWAY_CHARS = 1000
 #: Steps of the histogram that finds where a ranking is cut; only one step's rows are ever sorted.
 STEPS = 4096
 
@@ -28,6 +30,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def fuller_texts(text: Column) -> Column:
+    """A preference for longer texts, from 1 for an empty one up to 2.
+
+    It stays below 2, so that a source that is wanted twice can still be taken twice as a whole.
+    """
+    length = F.coalesce(F.length(text), F.lit(0))
+    return 1 + length / (length + HALFWAY_CHARS)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
                    max_repeat: float = MAX_REPEAT) -> DataFrame:
     """Words to take from each source, from one row per source with its ``source_size``.
@@ -69,17 +80,18 @@ def _draws(rows: DataFrame, max_repeat: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
-        max_repeat: int = MAX_REPEAT, preference: str | None = None, key: str = "doc_id",
+        max_repeat: int = MAX_REPEAT, preference: Column | str | None = None, key: str = "doc_id",
         text: str = "text", source: str = "source", seed: int = SEED) -> DataFrame:
     """For every row of ``docs``: ``row`` (the whole row), ``size`` in words, ``source_size``,
     ``target`` (both of its source) and ``copies``, how often the mix takes it.
 
-    ``preference`` names a column of positive weights that make some documents of a source likelier
+    ``preference`` is a column of positive weights, or its name, that make some documents of a source likelier
     than others; null counts as 1. Null and blank texts have size 0. A null source is a source.
     The draw depends on the seed, the key and the text alone, so reruns agree, and rows that repeat
     both are taken or left together. An empty table gives an empty result.
     """
-    given = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
+    given = F.lit(1.0) if preference is None else F.col(preference) if isinstance(preference, str) else preference
+    given = F.coalesce(given.cast("double"), F.lit(1.0))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11) + 0.5) / float(1 << 53)
     facts = [F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
              given.alias("preference"), chance.alias("chance")]
@@ -136,5 +148,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def mixture_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's target."""
-    return mix(documents(spark, root)).select(
+    return mix(documents(spark, root), preference=fuller_texts(F.col("text"))).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

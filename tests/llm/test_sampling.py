@@ -92,3 +92,30 @@ def test_mix_keeps_columns_and_handles_odd_rows(odd, empty):
     assert mixing.mixed_documents(odd).columns == odd.columns
     assert mixing.mix(odd).count() == odd.count()
     assert mixing.mixed_documents(empty).count() == 0
+
+
+def test_the_mix_matches_sorting_each_source(corpus):
+    """Which documents are taken, by sorting all of a source by odds and cutting where its words come nearest."""
+    docs = corpus([(i, "word " * (1 + i * i % 90), "abc"[i % 3]) for i in range(900)])
+    liked = mixing.fuller_texts(F.col("text"))
+    draws = docs.select("doc_id", liked.alias("liked"), F.xxhash64(F.lit(mixing.SEED), "doc_id", "text").alias("h")).collect()
+    facts = {r.doc_id: (r.liked, ((r.h % (1 << 64) >> 11) + 0.5) / (1 << 53)) for r in draws}
+    sources = defaultdict(list)
+    for r in mixing.mix(docs, preference=liked).collect():
+        sources[r.row.source].append(r)
+    for rows in sources.values():
+        per_word = rows[0].target / sum(r["size"] * facts[r.row.doc_id][0] for r in rows)
+        ranked, left, want = [], rows[0].target, {}
+        for r in rows:
+            liking, u = facts[r.row.doc_id]
+            wanted = min(2.0, per_word * liking)
+            want[r.row.doc_id] = int(wanted)
+            left -= int(wanted) * r["size"]
+            p = wanted - int(wanted)
+            if wanted < 2:
+                ranked.append((u / (1 - u) / (p / (1 - p)) if p else float("inf"), r.row.doc_id, r["size"]))
+        for _, key, size in sorted(ranked):
+            if size / 2 > left:
+                break
+            want[key], left = want[key] + 1, left - size
+        assert {r.row.doc_id: r["copies"] for r in rows} == want
