@@ -33,7 +33,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source as often as its target weight asks for, repeating documents where needed."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, preference=mixing.fuller_texts(docs["text"]))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
