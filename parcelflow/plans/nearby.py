@@ -1,7 +1,6 @@
 """Estimates from what lies nearby: comparable sales, and school districts of neighbours.
 
-Places are put into cells of a grid, and only places in the same or in touching cells are
-compared, so both jobs are equality joins on cells.
+Homes and sales are put into cells of a grid, and only those in the same or in touching cells are compared.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.text import fill_category, strip_text
 from parcelflow.operators.dedup import latest_per_key
-from parcelflow.operators.materialize import materialized
+from parcelflow.operators.nearest import nearest_places
 from parcelflow.operators.quality import apply_rules
 from parcelflow.plans.listings import current_listings
 from parcelflow.plans.sold import coordinate_rules, flagged_sales, geo_valid_rows
@@ -24,10 +23,6 @@ NEAR_KM = 3.0
 CELL_LAT, CELL_LON = 0.027, 0.037
 WINDOW_DAYS = 365
 
-#: Side of the first search cells in degrees, and how much larger each further round's cells are.
-FIRST_CELL = 0.01
-CELL_GROWTH = 3
-
 
 def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance between two places given in degrees."""
@@ -127,28 +122,9 @@ def with_districts(sales: DataFrame) -> DataFrame:
 def nearest_districts(places: DataFrame, known: DataFrame) -> DataFrame:
     """``Latitude, Longitude, km, district`` of the nearest known place of each place.
 
-    Each round looks into the touching cells of a grid. A place is done when its nearest find is
-    closer than anything outside those cells can be; the others go on with larger cells, so few
-    places ever meet many. With no known place at all the result is empty.
+    With no known place at all the result is empty.
     """
-    known = materialized(known.select(F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"), "district"),
-                         "districts")
-    done, size = None, FIRST_CELL
-    left = materialized(places, "districts")
-    has_known = not known.isEmpty()
-    while has_known and not left.isEmpty():
-        near = (left.withColumn("cell_lat", around(cell("Latitude", size)))
-                .withColumn("cell_lon", around(cell("Longitude", size)))
-                .join(known.withColumns({"cell_lat": cell("lat", size), "cell_lon": cell("lon", size)}),
-                      ["cell_lat", "cell_lon"])
-                .groupBy("Latitude", "Longitude")
-                .agg(F.min(F.struct(distance_km("Latitude", "Longitude", "lat", "lon").alias("km"), "district")).alias("best")))
-        # Nothing outside the cells is nearer than a meridian one cell away.
-        safe = EARTH_KM * F.asin(F.sin(F.radians(F.lit(min(size, 90.0)))) * F.cos(F.radians("Latitude")))
-        sure = materialized(near.where((F.col("best.km") < safe) | F.lit(size > 90)).select(
-            "Latitude", "Longitude", "best.km", "best.district"), "districts")
-        done = sure if done is None else done.unionByName(sure)
-        left = materialized(left.join(sure, ["Latitude", "Longitude"], "left_anti"), "districts")
-        size *= CELL_GROWTH
-    return done if done is not None else places.selectExpr(
-        "Latitude", "Longitude", "CAST(NULL AS DOUBLE) AS km", "CAST(NULL AS STRING) AS district").where("false")
+    near = nearest_places(places, known.select(F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"),
+                                               F.col("district").alias("label")))
+    best = F.min(F.struct(distance_km("Latitude", "Longitude", "lat", "lon").alias("km"), F.col("label").alias("district")))
+    return near.groupBy("Latitude", "Longitude").agg(best.alias("best")).select("Latitude", "Longitude", "best.*")
