@@ -1,16 +1,18 @@
 """Estimates from what lies nearby: comparable sales, and school districts of neighbours.
 
-Homes and sales are put into cells of a grid, and only those in the same or in touching cells are compared.
+Only what lies in the same or in neighbouring tiles is compared.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import fill_category, strip_text
 from parcelflow.operators.dedup import latest_per_key
-from parcelflow.operators.nearest import nearest_places
+from parcelflow.operators.nearest import blocks, nearest_places, places_of
 from parcelflow.operators.quality import apply_rules
 from parcelflow.plans.listings import current_listings
 from parcelflow.plans.sold import coordinate_rules, flagged_sales, geo_valid_rows
@@ -20,7 +22,9 @@ EARTH_KM = 6371.0
 
 NEAR_KM = 3.0
 #: At least NEAR_KM in both directions at every latitude of the state.
-CELL_LAT, CELL_LON = 0.027, 0.037
+REACH_LAT, REACH_LON = 0.027, 0.037
+#: Side of a tile of homes, in reaches.
+TILE = 4
 WINDOW_DAYS = 365
 
 
@@ -36,11 +40,6 @@ def cell(value: str, size: float) -> Column:
     return F.floor(F.col(value) / size)
 
 
-def around(c: Column) -> Column:
-    """A cell number and its two neighbours, one row each."""
-    return F.explode(F.sequence(c - 1, c + 1))
-
-
 # ---------------------------------------------------------------- comparable sales
 
 def comparable_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
@@ -66,27 +65,20 @@ def estimates(homes: DataFrame, sales: DataFrame) -> DataFrame:
     sold = latest_per_key(sales.select("ListingKey", "CloseDate", "ClosePrice", "LivingArea", "PropertySubType",
                                        "Latitude", "Longitude"), "ListingKey", order, count_col=None)
     day = F.unix_date("CloseDate")
-    sold = sold.where(F.col("PropertySubType") != "Unknown").select(
-        F.col("ListingKey").alias("sold_key"), F.col("PropertySubType").alias("kind"), day.alias("sold_day"),
-        F.col("LivingArea").alias("sold_area"), F.col("Latitude").alias("sold_lat"),
-        F.col("Longitude").alias("sold_lon"), (F.col("ClosePrice") / F.col("LivingArea")).alias("ppsf"),
-        cell("Latitude", CELL_LAT).alias("cell_lat"), cell("Longitude", CELL_LON).alias("cell_lon"),
-        F.floor(day / WINDOW_DAYS).alias("period"))
-    # The days that count before a listing touch two periods.
-    period = F.floor((F.unix_date("ListingContractDate") - 1) / WINDOW_DAYS)
-    wanted = (homes.select("ListingKey", "LivingArea", "Latitude", "Longitude",
-                           F.unix_date("ListingContractDate").alias("day"), strip_text("PropertySubType").alias("kind"),
-                           F.explode(F.array(period - 1, period)).alias("period"))
-              .withColumn("cell_lat", around(cell("Latitude", CELL_LAT)))
-              .withColumn("cell_lon", around(cell("Longitude", CELL_LON))))
-    age = F.col("day") - F.col("sold_day")
-    pairs = wanted.join(sold, ["kind", "period", "cell_lat", "cell_lon"]).where(
-        (F.col("sold_key") != F.col("ListingKey")) & age.between(1, WINDOW_DAYS)
-        & (5 * F.abs(F.col("sold_area") - F.col("LivingArea")) <= F.col("LivingArea"))
-        & (distance_km("Latitude", "Longitude", "sold_lat", "sold_lon") <= NEAR_KM))
-    # A home has as many comparables as like homes sold within a short walk in a year.
-    found = pairs.groupBy("ListingKey").agg(F.count(F.lit(1)).alias("comparables"),
-                                            F.percentile("ppsf", 0.5).alias("median_ppsf"))
+    # A sale goes to each tile that a home within reach may lie in. The days for which it counts touch two periods.
+    sold = (sold.where(F.col("PropertySubType") != "Unknown").select(
+        "Latitude", "Longitude", day.alias("day"), F.col("LivingArea").alias("area"), "ListingKey",
+        (F.col("ClosePrice") / F.col("LivingArea")).alias("ppsf"), F.col("PropertySubType").alias("kind"),
+        F.explode(F.array_distinct(F.array(*[F.floor((day + d) / WINDOW_DAYS) for d in (1, WINDOW_DAYS)]))).alias("period"))
+        .withColumn("tile_lat", tiles_around("Latitude", REACH_LAT)).withColumn("tile_lon", tiles_around("Longitude", REACH_LON)))
+    day = F.unix_date("ListingContractDate")
+    wanted = homes.select(
+        "Latitude", "Longitude", day.alias("day"), F.col("LivingArea").alias("area"), "ListingKey",
+        strip_text("PropertySubType").alias("kind"), F.floor(day / WINDOW_DAYS).alias("period"),
+        cell("Latitude", TILE * REACH_LAT).alias("tile_lat"), cell("Longitude", TILE * REACH_LON).alias("tile_lon")).where("kind IS NOT NULL")
+    tile = ["kind", "period", "tile_lat", "tile_lon"]
+    found = wanted.groupBy(*tile).cogroup(sold.groupBy(*tile)).applyInArrow(
+        comparables, "ListingKey long, comparables long, median_ppsf double")
     price = F.col("median_ppsf") * F.col("LivingArea")
     return (homes.select("ListingKey", "LivingArea", "ListPrice").join(found, "ListingKey", "left")
             .select("ListingKey", F.coalesce("comparables", F.lit(0).cast("bigint")).alias("comparables"),
@@ -94,6 +86,45 @@ def estimates(homes: DataFrame, sales: DataFrame) -> DataFrame:
                     F.try_divide(F.col("ListPrice"), price).alias("list_to_estimate")))
 
 
+def tiles_around(value: str, reach: float) -> Column:
+    """The tiles that ``value`` lies in or within reach of, one row each."""
+    first, last = (F.floor((F.col(value) + d) / (TILE * reach)) for d in (-reach, reach))
+    return F.explode(F.sequence(first, last))
+
+
+def comparables(homes: pa.Table, sold: pa.Table) -> pa.Table:
+    """Number and median price per square foot of each home's comparables, for homes that have any.
+
+    Pairs never leave this function: in a dense town they outnumber homes and sales by far. Neighbouring
+    homes of like size and date share a preselection of sales.
+    """
+    found = []
+    if len(homes) and len(sold):
+        sold = sold.sort_by("area")
+        (at, day, area, key), (sold_at, sold_day, sold_area, sold_key) = (
+            (places_of(t), *(t[c].to_numpy() for c in ("day", "area", "ListingKey"))) for t in (homes, sold))
+        ppsf, reach = sold["ppsf"].to_numpy(), 2 * np.sin(NEAR_KM / EARTH_KM / 2)
+        # In widths of what counts as near, late and large enough.
+        widths = np.column_stack([at / reach, day / WINDOW_DAYS, np.log(area) / 0.4])
+        for rows in blocks(widths, 128):
+            low, high = at[rows].min(0), at[rows].max(0)
+            some = slice(*np.searchsorted(sold_area, [0.79 * area[rows].min(), 1.21 * area[rows].max()]))
+            near = (sold_day[some] < day[rows].max()) & (sold_day[some] >= day[rows].min() - WINDOW_DAYS)
+            for i in range(3):
+                near &= (sold_at[some, i] >= low[i] - reach) & (sold_at[some, i] <= high[i] + reach)
+            some = np.flatnonzero(near) + some.start
+            places, days, areas, keys, prices = (x[some] for x in (sold_at, sold_day, sold_area, sold_key, ppsf))
+            for row in rows.tolist():
+                part = slice(*np.searchsorted(areas, [0.79 * area[row], 1.21 * area[row]]))
+                like = ((5 * np.abs(areas[part] - area[row]) <= area[row]) & (days[part] < day[row])
+                        & (days[part] >= day[row] - WINDOW_DAYS) & (keys[part] != key[row]))
+                like &= ((places[part] - at[row]) ** 2).sum(1) <= reach * reach
+                if like.any():
+                    found.append((key[row], np.count_nonzero(like), np.median(prices[part][like])))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else ([], [], []), (pa.int64(), pa.int64(), pa.float64()))],
+                    names=["ListingKey", "comparables", "median_ppsf"])
+
+
 # ---------------------------------------------------------------- school districts
 
 def school_district_by_location(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,26 @@ def test_districts_match_reference_sql(spark, data_root):
     assert diff(got, sql, root) == ""
 
 
+def test_comparables_of_a_dense_town_come_as_one_row_per_home():
+    draw = np.random.default_rng(6)
+
+    def made(n, first_key, last_day):
+        return pa.table({"Latitude": draw.normal(37, 0.02, n), "Longitude": draw.normal(-118, 0.02, n),
+                         "day": draw.integers(0, last_day, n), "area": draw.integers(800, 3000, n).astype(float),
+                         "ListingKey": np.arange(first_key, first_key + n), "ppsf": draw.uniform(100, 900, n)})
+    homes, sold = made(400, 0, 900), made(3000, 300, 900)
+    want, s = {}, sold.to_pandas()
+    for h in homes.to_pandas().itertuples():
+        a = (np.sin(np.radians(s.Latitude - h.Latitude) / 2) ** 2 + np.cos(np.radians(h.Latitude))
+             * np.cos(np.radians(s.Latitude)) * np.sin(np.radians(s.Longitude - h.Longitude) / 2) ** 2)
+        like = s[(2 * 6371 * np.arcsin(np.sqrt(a)) <= 3) & (s.ListingKey != h.ListingKey) & (h.day - s.day).between(1, 365)
+                 & (5 * (s.area - h.area).abs() <= h.area)]
+        if len(like):
+            want[h.ListingKey] = (len(like), like.ppsf.median())
+    found = nearby.comparables(homes, sold).to_pylist()
+    assert {r["ListingKey"]: (r["comparables"], r["median_ppsf"]) for r in found} == want and len(found) == len(want) > 300
+
+
 def test_far_places_and_ties_find_their_district(spark):
     columns = "source_file string, ListingKey int, Latitude double, Longitude double, HighSchoolDistrict string"
     rows = [("f", 1, 33.0, -117.0, " B "), ("f", 2, 33.0, -117.0, "A"), ("f", 3, 42.0, -124.0, None),
