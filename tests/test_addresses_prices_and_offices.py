@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelflow.operators import near_text
 from parcelflow.operators.near_text import near_texts
 from parcelflow.plans import addresses, market, networks, price_sketches
 
@@ -32,6 +33,18 @@ def test_near_texts_match_brute_force(spark, most):
     assert {tuple(r) for r in found if r.a and r.b} == want and len(found) == len(set(found))
 
 
+@pytest.mark.parametrize("crowded", [0, 75, 1000])
+def test_crowded_and_other_keys_give_the_same_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_text, "CROWDED", crowded)
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abc") for _ in range(draw.randrange(1, 9)))
+    left, right = ({(draw.choice("xyy"), word()) for _ in range(200)} for _ in range(2))
+    found = near_texts(spark.createDataFrame(sorted(left), "k string, a string"),
+                       spark.createDataFrame(sorted(right), "k string, b string"), "a", "b", ["k"]).collect()
+    assert sorted(map(tuple, found)) == sorted((k, a, b, edits(a, b)) for k, a in left for j, b in right
+                                               if j == k and 1 <= edits(a, b) <= 2)
+
+
 def test_misspelt_addresses_find_their_listing(spark):
     schema = "ListingKey long, UnparsedAddress string, PostalCode string"
     # Made-up addresses.
