@@ -34,6 +34,12 @@ SIZE = 32
 #: Classes, and entries of each class, that a batch is told apart from.
 NOISE_CLASSES, NOISE_ENTRIES = 64, 16
 BATCH = 8192
+#: Tokens of one class that share the entries drawn for them.
+GROUP = 32
+#: Runs of rows up to this length are summed together.
+SHORT = 16
+#: Scores that are held at once, so that they stay in a processor's cache.
+SCORES = 1 << 18
 RATE = 0.15
 #: Strength of the pull of weights towards zero.
 PRIOR = 0.01
@@ -102,38 +108,64 @@ class Model:
         return cls(frequency / frequency.sum(), edges, weights)
 
     def contexts(self, before: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        found = self.weights[before] + self.weights[earlier + len(self.frequency)]
+        found = self.weights.take(before, 0)
+        found += self.weights.take(earlier + len(self.frequency), 0)
         found[:, -1] = 1
         return found
 
     def log10(self, before: np.ndarray, earlier: np.ndarray, entry: np.ndarray) -> np.ndarray:
         """The log10 probability of each entry after the two entries before it."""
-        n, sums = len(self.frequency), np.zeros(len(entry))
-        logs = np.log(self.frequency).astype(np.float32)
-        class_logs = np.log(np.add.reduceat(self.frequency, self.edges[:-1])).astype(np.float32)
-        number = np.searchsorted(self.edges, entry, side="right") - 1
+        sums = np.zeros(len(entry))
+        logs = np.log2(self.frequency).astype(np.float32)
+        class_logs = np.log2(np.add.reduceat(self.frequency, self.edges[:-1])).astype(np.float32)
+        n, pair = len(self.frequency), before * len(self.frequency) + earlier
+        order = np.argsort(pair)  # equal contexts side by side
+        number = np.searchsorted(self.edges, entry[order], side="right") - 1
 
         def add(rows: np.ndarray, targets: np.ndarray, base: np.ndarray, wanted: np.ndarray) -> None:
-            for part in range(0, len(rows), 4096):
-                some = rows[part:part + 4096]
-                scores = self.contexts(before[some], earlier[some]) @ targets.T
-                scores += base
-                scores -= scores.max(1, keepdims=True)
-                own = scores[np.arange(len(some)), wanted[some]]
-                sums[some] += own - np.log(np.exp(scores, out=scores).sum(1))
-
-        add(np.arange(len(entry)), self.weights[3 * n:], class_logs, number)
-        order = np.argsort(number, kind="stable")
-        ends = np.searchsorted(number[order], np.arange(len(self.edges)))
-        for low, high, start, stop in zip(self.edges, self.edges[1:], ends, ends[1:]):
+            """Add log2 P(wanted) of some tokens. Equal contexts share their scores of all targets."""
+            targets = targets / np.float32(np.log(2))
+            targets[:, -1] += base
+            ones = np.ones(len(targets), np.float32)
+            starts = np.append(np.flatnonzero(np.diff(pair[rows], prepend=-1)), len(rows))
+            step = max(1, SCORES // len(targets))
+            for part in range(0, len(starts) - 1, step):
+                ends = starts[part:part + step + 1]
+                first, some = rows[ends[:-1]], slice(ends[0], ends[-1])
+                scores = self.contexts(before[first], earlier[first]) @ targets.T
+                scores -= scores.max(1)[:, None]
+                context = np.repeat(np.arange(len(first)), np.diff(ends))
+                own = scores[context, wanted[some]]
+                sums[rows[some]] += own - np.log2(np.exp2(scores, out=scores) @ ones)[context]
+
+        add(order, self.weights[3 * n:], class_logs, number)
+        order = order[np.argsort(number, kind="stable")]
+        ends = np.cumsum(np.bincount(number, minlength=len(self.edges) - 1))
+        for low, high, start, stop in zip(self.edges, self.edges[1:], np.append(0, ends), ends):
             if high - low > 1 and stop > start:
-                add(order[start:stop], self.weights[2 * n + low:2 * n + high], logs[low:high], entry - low)
-        return sums / np.log(10)
+                rows = order[start:stop]
+                add(rows, self.weights[2 * n + low:2 * n + high], logs[low:high], entry[rows] - low)
+        return sums * np.log10(2)
 
 
 def _odds(scores: np.ndarray) -> np.ndarray:
-    """The logistic function."""
-    return 1 / (1 + np.exp(np.minimum(-scores, 50), dtype=np.float32))
+    """The logistic function, in place."""
+    np.exp(np.minimum(np.negative(scores, out=scores), 50, out=scores), out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of runs of rows: long runs one by one, the many short ones together, row by row."""
+    sizes = np.diff(np.append(starts, len(values)))
+    totals, ones = values.take(starts, 0), np.ones(sizes.max(), np.float32)
+    for i in np.flatnonzero(sizes > SHORT).tolist():
+        totals[i] = ones[:sizes[i]] @ values[starts[i]:starts[i] + sizes[i]]
+    left = np.flatnonzero((sizes > 1) & (sizes <= SHORT))
+    for k in range(1, SHORT):
+        totals[left] += values.take(starts[left] + k, 0)
+        left = left[sizes[left] > k + 1]
+    return totals
 
 
 class Trainer:
@@ -141,7 +173,8 @@ class Trainer:
 
     Each class is told from classes drawn by frequency, and each entry from entries of its class drawn
     alike. Scores are relative to these frequencies, so the draws' own odds cancel out. A batch shares
-    its draws, which makes all scores products of matrices.
+    its drawn classes, and up to GROUP of its tokens of one class share their drawn entries, which makes all
+    scores products of matrices.
     """
 
     def __init__(self, model: Model, seed: int = 7) -> None:
@@ -165,30 +198,43 @@ class Trainer:
 
         def told_apart(targets: np.ndarray, noise: int, starts: np.ndarray) -> None:
             """Pull tokens towards their own targets; equal targets begin at ``starts``."""
-            own = weights[targets]
-            slope = _odds(np.log(noise) - np.einsum("ij,ij->i", context, own))[:, None]
-            back.__iadd__(slope * own)
+            own = weights.take(targets, 0)
+            slope = _odds(np.float32(np.log(noise)) - np.einsum("ij,ij->i", context, own))[:, None]
+            own *= slope
+            back.__iadd__(own)
             rows.append(targets[starts])
-            slopes.append(np.add.reduceat(slope * context, starts))
-
-        def pushed_off(some: slice, drawn: np.ndarray) -> None:
-            """Push the tokens in ``some`` away from the targets drawn for them."""
-            noise = weights[drawn]
-            slope = -_odds(context[some] @ noise.T - np.log(len(drawn)))
-            back[some] += slope @ noise
-            rows.append(drawn)
-            slopes.append(slope.T @ context[some])
-
-        present = np.flatnonzero(np.diff(ends))
-        told_apart(np.repeat(np.arange(len(edges) - 1), np.diff(ends)) + 3 * n, NOISE_CLASSES, ends[present])
-        u = self.draw.random(NOISE_CLASSES) * self.reach[-1]
-        pushed_off(slice(None), np.minimum(np.searchsorted(self.reach[edges], u, side="right") - 1, len(edges) - 2) + 3 * n)
+            slopes.append(_sums(slope * context, starts))
+
+        def pushed_off(some: np.ndarray, drawn: np.ndarray, weight: np.ndarray | float = -1) -> np.ndarray:
+            """Push the contexts of each group off the targets drawn for it; returns the contexts' own slopes."""
+            noise = weights.take(drawn, 0)
+            slope = some @ noise.swapaxes(1, 2)
+            slope -= np.float32(np.log(drawn.shape[1]))
+            slope = _odds(slope)
+            slope *= weight
+            rows.append(drawn.ravel())
+            slopes.append((slope.swapaxes(1, 2) @ some).reshape(-1, context.shape[1]))
+            return slope @ noise
+
+        held = np.diff(ends)
+        present = np.flatnonzero(held)
+        told_apart(np.repeat(np.arange(len(held)), held) + 3 * n, NOISE_CLASSES, ends[present])
+        u = self.draw.random((1, NOISE_CLASSES)) * self.reach[-1]
+        drawn = np.minimum(np.searchsorted(self.reach[edges], u, side="right") - 1, len(held) - 1)
+        back += pushed_off(context[None], drawn + 3 * n)[0]
+
         told_apart(entry + 2 * n, NOISE_ENTRIES, np.flatnonzero(np.diff(entry, prepend=-1)))
-        low, high = self.reach[edges[present]][:, None], self.reach[edges[present + 1]][:, None]
-        drawn = np.searchsorted(self.reach, low + self.draw.random((len(present), NOISE_ENTRIES)) * (high - low), side="right") - 1
-        drawn = np.clip(drawn, edges[present][:, None], edges[present + 1][:, None] - 1) + 2 * n
-        for c, others in zip(present.tolist(), drawn):
-            pushed_off(slice(ends[c], ends[c + 1]), others)
+        # The tokens of each class in groups of equal size; places past the end of a class weigh nothing.
+        n_groups = -(-held // GROUP)
+        of = np.repeat(np.arange(len(held)), n_groups)
+        first = ends[of] + (np.arange(len(of)) - (np.cumsum(n_groups) - n_groups)[of]) * GROUP
+        places = first[:, None] + np.arange(GROUP)
+        real = places < ends[of + 1][:, None]
+        low, high = self.reach[edges[of]][:, None], self.reach[edges[of + 1]][:, None]
+        drawn = np.searchsorted(self.reach, low + self.draw.random((len(of), NOISE_ENTRIES)) * (high - low), side="right") - 1
+        drawn = np.clip(drawn, edges[of][:, None], edges[of + 1][:, None] - 1)
+        some = context.take(np.minimum(places, len(entry) - 1), 0)
+        back += pushed_off(some, drawn + 2 * n, -real[:, :, None].astype(np.float32))[real]
         back[:, -1] = 0
         self._move(np.concatenate(rows), np.concatenate(slopes))
 
@@ -196,10 +242,12 @@ class Trainer:
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
-        slopes -= PRIOR * self.model.weights[rows]
-        self.squares[rows] += (slopes * slopes).mean(1)
-        self.model.weights[rows] += RATE * slopes / np.sqrt(self.squares[rows] + 1)[:, None]
+        rows, slopes = rows[starts], _sums(slopes.take(order, 0), starts)
+        held = self.model.weights.take(rows, 0)
+        slopes -= PRIOR * held
+        self.squares[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+        slopes *= (RATE / np.sqrt(self.squares[rows] + 1))[:, None]
+        self.model.weights[rows] = held + slopes
 
 
 @dataclass(frozen=True)

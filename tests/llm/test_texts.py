@@ -127,6 +127,43 @@ def test_model_uses_two_words_before(spark):
     assert sums.score > 0.4 * sums.base
 
 
+def test_a_training_step_draws_for_all_classes_together():
+    import sys
+
+    import numpy as np
+    # Made-up tokens that occur equally often, so that each of 200 classes has some in a batch.
+    entry = np.random.default_rng(1).integers(0, 40_000, language_model.BATCH)
+    trainer, calls = language_model.Trainer(language_model.Model.new(np.ones(40_000))), [0]
+
+    def count(frame, event, argument):
+        calls[0] += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        trainer.learn(np.roll(entry, 1), np.roll(entry, 2), entry)
+    finally:
+        sys.setprofile(None)
+    assert len(trainer.model.edges) == 201 and calls[0] < 600
+    assert (trainer.squares[2 * 40_000 + np.unique(entry)] > 0).all()
+
+
+def test_repeated_contexts_score_as_a_sum_over_all_entries():
+    import numpy as np
+    draw = np.random.default_rng(3)
+    model = language_model.Model.new(draw.poisson(3, 40) + 1.0)
+    model.weights[:] = draw.normal(0, 1, model.weights.shape)
+    before, earlier, entry = draw.integers(0, 4, 500), draw.integers(0, 4, 500), draw.integers(0, 40, 500)
+    context, class_sums = model.contexts(before, earlier).astype(float), np.add.reduceat(model.frequency, model.edges[:-1])
+    classes = class_sums * np.exp(context @ model.weights[120:].T)
+    entries = model.frequency * np.exp(context @ model.weights[80:120].T)
+    want = np.zeros(500)
+    for i, e in enumerate(entry):
+        c = np.searchsorted(model.edges, e, side="right") - 1
+        own = entries[i, model.edges[c]:model.edges[c + 1]]
+        want[i] = np.log10(classes[i, c] / classes[i].sum() * entries[i, e] / own.sum())
+    assert model.log10(before, earlier, entry) == pytest.approx(want, abs=1e-4)
+
+
 def test_odd_and_empty_tables(odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     for run in (lambda d: token_counts.count_tokens(d, path), licenses.scan_licenses, language_model.score_texts,
