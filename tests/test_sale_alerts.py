@@ -46,3 +46,16 @@ def test_alerts_of_made_up_rows(spark, scratch):
     found = sale_alerts.run(spark, f"{scratch}/listed", f"{scratch}/sold", f"{scratch}/c", f"{scratch}/o", files_per_trigger=1)
     assert sorted((r.ListingKey, str(r.CloseDate), r.alert_month, r.sale_to_list) for r in found.collect()) == [
         (1, "2024-03-01", "2024-03", 0.9), (2, "None", "2024-05", None)]
+
+
+def test_no_batch_runs_only_to_drop_old_rows(spark, scratch):
+    # Made-up rows: the second file's month lets the first one's rows leave the state.
+    for month in ("201801", "202401"):
+        spark.createDataFrame([(f"listed{month}.csv", 1, "100")], "source_file string, ListingKey long, ListPrice string").write.mode("append").parquet(f"{scratch}/listed")
+        spark.createDataFrame([(f"sold{month}.csv", 1, f"{month[:4]}-01-09", "90")], "source_file string, ListingKey long, CloseDate string, ClosePrice string").write.mode("append").parquet(f"{scratch}/sold")
+    before = {name: spark.conf.get(name) for name in sale_alerts.SETTINGS}
+    query = sale_alerts.start(spark, *(f"{scratch}/{x}" for x in ("listed", "sold", "c", "o")))
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if "addBatch" in p.durationMs] == [4]
+    assert sale_alerts.alerts(spark, f"{scratch}/o").count() == 2
+    assert {name: spark.conf.get(name) for name in sale_alerts.SETTINGS} == before
