@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +36,14 @@ NOISE_CLASSES, NOISE_ENTRIES = 64, 16
 BATCH = 8192
 #: Tokens of one class that share the entries drawn for them.
 GROUP = 32
+#: Groups whose scores and targets are held at once, so that they stay in a processor's cache.
+GROUPS = 64
 #: Runs of rows up to this length are summed together.
 SHORT = 16
 #: Scores that are held at once, so that they stay in a processor's cache.
 SCORES = 1 << 18
+#: Binary logarithms whose powers, and sums of these, 32 bits hold safely.
+REACH = 100
 RATE = 0.15
 #: Strength of the pull of weights towards zero.
 PRIOR = 0.01
@@ -57,9 +61,15 @@ def held_out(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % FOLDS == HELD_OUT_FOLD
 
 
-def tokens(texts: Sequence[bytes]) -> list[list[bytes]]:
-    """The words of each UTF-8 text, A-Z lower-cased, and the end mark."""
-    return [[*t.lower().split(), END] for t in texts]
+def tokens(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of UTF-8 texts (binary, A-Z lower-cased), the number of each token of all texts
+    in a row among them, and where each text starts. Every text ends with the end mark."""
+    # White space at the end of a text leaves an empty word behind it, which is the end mark.
+    ended = pa.array([t + b" " for t in texts], pa.large_binary()).view(pa.large_string())
+    found = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
+    coded = found.flatten().dictionary_encode()
+    lengths = pc.list_value_length(found).to_numpy()
+    return coded.dictionary.view(pa.large_binary()), coded.indices.to_numpy(), np.cumsum(lengths) - lengths
 
 
 def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -72,7 +82,9 @@ def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())],
                                               names=["word", "n"])
         for _, texts in text_slices(batches):
-            seen.update(chain.from_iterable(tokens(texts)))
+            words, number, _ = tokens(texts)
+            for word, n in zip(words.to_numpy(zero_copy_only=False), np.bincount(number).tolist()):
+                seen[word] += n
             if len(seen) > FLUSH_WORDS:
                 yield batch()
                 seen.clear()
@@ -133,7 +145,8 @@ class Model:
                 ends = starts[part:part + step + 1]
                 first, some = rows[ends[:-1]], slice(ends[0], ends[-1])
                 scores = self.contexts(before[first], earlier[first]) @ targets.T
-                scores -= scores.max(1)[:, None]
+                if scores.max() > REACH or scores.min() < -REACH:
+                    scores -= scores.max(1)[:, None]
                 context = np.repeat(np.arange(len(first)), np.diff(ends))
                 own = scores[context, wanted[some]]
                 sums[rows[some]] += own - np.log2(np.exp2(scores, out=scores) @ ones)[context]
@@ -155,16 +168,29 @@ def _odds(scores: np.ndarray) -> np.ndarray:
     return np.reciprocal(scores, out=scores)
 
 
-def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The sums of runs of rows: long runs one by one, the many short ones together, row by row."""
+def _order(keys: np.ndarray) -> np.ndarray:
+    """What sorts keys, equal ones in their order: sorting numbers made of key and place is faster than a stable argsort."""
+    bits = len(keys).bit_length()
+    return np.sort((keys << bits) + np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values start and how long they are, the longest first."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
     sizes = np.diff(np.append(starts, len(values)))
-    totals, ones = values.take(starts, 0), np.ones(sizes.max(), np.float32)
-    for i in np.flatnonzero(sizes > SHORT).tolist():
-        totals[i] = ones[:sizes[i]] @ values[starts[i]:starts[i] + sizes[i]]
-    left = np.flatnonzero((sizes > 1) & (sizes <= SHORT))
+    order = _order(len(values) - sizes)
+    return starts[order], sizes[order]
+
+
+def _sums(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of runs of rows, the longest first: long runs one by one, the many short ones together, row by row."""
+    totals, ones = values.take(starts, 0), np.ones(sizes[0], np.float32)
+    longer = np.searchsorted(-sizes, -np.arange(SHORT + 1)).tolist()  # how many runs are longer than 0, 1, ...
+    n_long = longer[SHORT]
+    for i, (start, size) in enumerate(zip(starts[:n_long].tolist(), sizes[:n_long].tolist())):
+        totals[i] = ones[:size] @ values[start:start + size]
     for k in range(1, SHORT):
-        totals[left] += values.take(starts[left] + k, 0)
-        left = left[sizes[left] > k + 1]
+        totals[n_long:longer[k]] += values.take(starts[n_long:longer[k]] + k, 0)
     return totals
 
 
@@ -196,14 +222,15 @@ class Trainer:
         back = np.zeros_like(context)
         rows, slopes = [before, earlier + n], [back, back]
 
-        def told_apart(targets: np.ndarray, noise: int, starts: np.ndarray) -> None:
-            """Pull tokens towards their own targets; equal targets begin at ``starts``."""
+        def told_apart(targets: np.ndarray, noise: int) -> None:
+            """Pull tokens towards their own targets, which are sorted."""
             own = weights.take(targets, 0)
             slope = _odds(np.float32(np.log(noise)) - np.einsum("ij,ij->i", context, own))[:, None]
             own *= slope
             back.__iadd__(own)
+            starts, sizes = _runs(targets)
             rows.append(targets[starts])
-            slopes.append(_sums(slope * context, starts))
+            slopes.append(_sums(slope * context, starts, sizes))
 
         def pushed_off(some: np.ndarray, drawn: np.ndarray, weight: np.ndarray | float = -1) -> np.ndarray:
             """Push the contexts of each group off the targets drawn for it; returns the contexts' own slopes."""
@@ -217,13 +244,12 @@ class Trainer:
             return slope @ noise
 
         held = np.diff(ends)
-        present = np.flatnonzero(held)
-        told_apart(np.repeat(np.arange(len(held)), held) + 3 * n, NOISE_CLASSES, ends[present])
+        told_apart(np.repeat(np.arange(len(held)), held) + 3 * n, NOISE_CLASSES)
         u = self.draw.random((1, NOISE_CLASSES)) * self.reach[-1]
         drawn = np.minimum(np.searchsorted(self.reach[edges], u, side="right") - 1, len(held) - 1)
         back += pushed_off(context[None], drawn + 3 * n)[0]
 
-        told_apart(entry + 2 * n, NOISE_ENTRIES, np.flatnonzero(np.diff(entry, prepend=-1)))
+        told_apart(entry + 2 * n, NOISE_ENTRIES)
         # The tokens of each class in groups of equal size; places past the end of a class weigh nothing.
         n_groups = -(-held // GROUP)
         of = np.repeat(np.arange(len(held)), n_groups)
@@ -233,48 +259,53 @@ class Trainer:
         low, high = self.reach[edges[of]][:, None], self.reach[edges[of + 1]][:, None]
         drawn = np.searchsorted(self.reach, low + self.draw.random((len(of), NOISE_ENTRIES)) * (high - low), side="right") - 1
         drawn = np.clip(drawn, edges[of][:, None], edges[of + 1][:, None] - 1)
-        some = context.take(np.minimum(places, len(entry) - 1), 0)
-        back += pushed_off(some, drawn + 2 * n, -real[:, :, None].astype(np.float32))[real]
+        places = np.minimum(places, len(entry) - 1)
+        for at in range(0, len(of), GROUPS):
+            part = slice(at, at + GROUPS)
+            kept = real[part]
+            found = pushed_off(context.take(places[part], 0), drawn[part] + 2 * n, -kept[:, :, None].astype(np.float32))[kept]
+            start = first[at]
+            back[start:start + len(found)] += found
         back[:, -1] = 0
         self._move(np.concatenate(rows), np.concatenate(slopes))
 
     def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
+        order = _order(rows)
         rows = rows[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, slopes = rows[starts], _sums(slopes.take(order, 0), starts)
+        starts, sizes = _runs(rows)
+        rows, slopes = rows[starts], _sums(slopes.take(order, 0), starts, sizes)
         held = self.model.weights.take(rows, 0)
         slopes -= PRIOR * held
         self.squares[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
         slopes *= (RATE / np.sqrt(self.squares[rows] + 1))[:, None]
-        self.model.weights[rows] = held + slopes
+        held += slopes
+        whole = np.dtype((np.void, held.strides[0]))  # whole rows are copied faster than their numbers
+        self.model.weights.view(whole)[rows] = held.view(whole)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words by falling frequency after the end mark; the first ``n_model`` have their own entry."""
+    """Words (large binary) by falling frequency after the end mark; the first ``n_model`` have their own entry."""
 
-    places: dict[bytes, int]
+    words: pa.Array
     n_model: int
 
     @property
     def size(self) -> int:
         return 1 + self.n_model + ENDINGS
 
-    def entries_of(self, words: Sequence[bytes]) -> np.ndarray:
+    def entries_of(self, words: pa.Array) -> np.ndarray:
         """The entries of words that have none of their own."""
-        return np.array([w[-1] % ENDINGS for w in words], np.int64) + self.n_model + 1
-
-    def read(self, texts: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of all texts in a row, their places (-1: none) and entries, and the first
-        token of each text."""
-        found = tokens(texts)
-        flat = list(chain.from_iterable(found))
-        place = np.fromiter(map(self.places.get, flat, repeat(-1)), np.int64, len(flat))
+        return np.array([w[-1] % ENDINGS for w in words.to_numpy(zero_copy_only=False)], np.int64) + self.n_model + 1
+
+    def read(self, texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct tokens of some texts; the number among them, the place (-1: none) and the entry of
+        each token of all texts in a row; and the first token of each text."""
+        words, number, starts = tokens(texts)
+        place = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
         entry, other = place.copy(), np.flatnonzero((place < 0) | (place > self.n_model))
-        entry[other] = self.entries_of([flat[i] for i in other.tolist()])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return flat, place, entry, np.cumsum(lengths) - lengths
+        entry[other] = self.entries_of(words.take(pa.array(other)))
+        return words, number, place[number], entry[number], starts
 
 
 def _before(entry: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -296,7 +327,7 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, model: Model, n_tokens: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(model)
         for _, texts in text_slices(batches):
-            _, _, entry, starts = vocabulary.read(texts)
+            *_, entry, starts = vocabulary.read(texts)
             for _ in range(passes):
                 trainer.learn(*_before(entry, starts), entry)
         seen = trainer.squares > 0
@@ -341,11 +372,11 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_co
     n_model = min(counts.where((F.col("word") != END) & (F.col("n") >= min_count)).count(), MODEL_WORDS)
     held = (counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(n_held, n_model)).toArrow())
     n_ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
-    places = {END: 0} | {w: i for i, w in enumerate(held["word"].to_pylist(), 1)}
-    vocabulary = Vocabulary(places, n_model)
+    words = pa.concat_arrays([pa.array([END], pa.large_binary()), *held["word"].cast(pa.large_binary()).chunks])
+    vocabulary = Vocabulary(words, n_model)
     frequency = np.concatenate([[n_ends], held["n"].to_numpy()]).astype(np.int64)
     # What the words behind each shared entry add up to: all words of the ending but the model's own.
-    own = vocabulary.entries_of(list(places)[1:vocabulary.n_model + 1]) - vocabulary.n_model - 1
+    own = vocabulary.entries_of(words[1:n_model + 1]) - vocabulary.n_model - 1
     behind = np.ones(ENDINGS)  # one for all unseen words
     np.subtract.at(behind, own, frequency[1:vocabulary.n_model + 1] + 1.0)
     for r in (counts.where(F.col("word") != END).groupBy(F.substring("word", -1, 1).alias("last"))
@@ -362,22 +393,23 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.append(np.log10(frequency + 1.0), 0.0)  # the last is for tokens without a place
         for batch, texts in text_slices(batches):
-            flat, place, entry, starts = vocabulary.read(texts)
+            distinct, number, place, entry, starts = vocabulary.read(texts)
             shared = entry > vocabulary.n_model
-            sums = [np.ones(len(flat), np.int64), (place >= 0) & (frequency[place] > 0), logs[place] - base_total,
+            sums = [np.ones(len(place), np.int64), (place >= 0) & (frequency[place] > 0), logs[place] - base_total,
                     model.log10(*_before(entry, starts), entry) + shared * logs[place] - entry_total[entry]]
             sums = [np.add.reduceat(x.astype(np.int64 if i < 2 else np.float64), starts) for i, x in enumerate(sums)]
             # One row per text, named by a word that no text can hold, and one per word to look up.
-            ends = np.append(starts[1:], len(flat))
-            rare = [Counter(flat[j] for j in (np.flatnonzero(place[a:b] < 0) + a).tolist())
-                    for a, b in zip(starts, ends)]
-            owner = np.repeat(np.arange(len(texts)), [len(c) for c in rare])
+            rare = np.flatnonzero(place < 0)
+            owner = np.searchsorted(starts, rare, side="right") - 1
+            pairs, n_times = np.unique(owner * len(distinct) + number[rare], return_counts=True)
+            owner, word = np.divmod(pairs, len(distinct))
             rows = pa.array(np.concatenate([np.arange(len(texts)), owner]))
-            words = [b" %d" % h for h in batch.column(1).to_pylist()] + list(chain.from_iterable(rare))
-            times = [0] * len(texts) + [n for c in rare for n in c.values()]
+            names_of_texts = pa.array([b" %d" % h for h in batch.column(1).to_pylist()], pa.large_binary())
+            words = pa.concat_arrays([names_of_texts, distinct.take(pa.array(word))]).cast(pa.binary())
+            times = np.concatenate([np.zeros(len(texts), np.int64), n_times])
             values = [pa.array(np.concatenate([x, np.zeros(len(owner), x.dtype)])) for x in sums]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(words, pa.binary()),
+                [batch.column(0).take(rows), batch.column(1).take(rows), words,
                  pa.array(times, pa.int64()), pa.array([1] * len(texts) + [0] * len(owner), pa.int64()), *values],
                 names=["key", "row", "word", "times", "copies", *names])
 

@@ -147,6 +147,30 @@ def test_a_training_step_draws_for_all_classes_together():
     assert (trainer.squares[2 * 40_000 + np.unique(entry)] > 0).all()
 
 
+def test_each_distinct_word_is_looked_up_once():
+    import pyarrow as pa
+    # Made-up texts with bytes that only some splitters take for white space.
+    draw, parts = random.Random(6), [b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r", b"\x1c", b"\x00", b"A", b"z", b"\xc3\x89", b"\xc2\xa0"]
+    texts = [b"".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3000)] + [b"", b" "]
+    want = [[*t.lower().split(), b""] for t in texts]
+    vocabulary = language_model.Vocabulary(pa.array([b"", b"a", b"z", b"az"], pa.large_binary()), 2)
+    words, number, place, entry, starts = vocabulary.read(texts)
+    words, flat = words.to_pylist(), [w for t in want for w in t]
+    assert len(words) == len(set(flat)) and [words[i] for i in number] == flat
+    assert starts.tolist() == [sum(map(len, want[:i])) for i in range(len(want))]
+    places = {b"": 0, b"a": 1, b"z": 2, b"az": 3}
+    assert place.tolist() == [places.get(w, -1) for w in flat]
+    assert entry.tolist() == [places[w] if places.get(w, 3) < 3 else 3 + w[-1] % 32 for w in flat]
+
+
+def test_extreme_weights_keep_scores_finite_and_normalised():
+    import numpy as np
+    model = language_model.Model.new(np.random.default_rng(1).poisson(3, 40) + 1.0)
+    model.weights[:] = np.random.default_rng(2).normal(0, 12, model.weights.shape)
+    scores = model.log10(np.full(40, 3), np.full(40, 17), np.arange(40))
+    assert np.isfinite(scores).all() and (10 ** scores).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_repeated_contexts_score_as_a_sum_over_all_entries():
     import numpy as np
     draw = np.random.default_rng(3)
